@@ -1,0 +1,20 @@
+"""Reference SQL of the jobs whose results plain SQL can state exactly.
+
+Each ``sql/<job>.sql`` file is a single DuckDB-compatible statement over the raw tables
+registered as views under their own names (``profiles``, ``titles``, ``title_listing``,
+``list_entries``). Tests run it and compare its rows with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """``{job name: SQL text}`` for every job with a reference statement."""
+    folder = resources.files("reelrank.plans") / "sql"
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
+        if entry.name.endswith(".sql")
+    }
