@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import holdout_size
 from reelrank.operators.keys import dense_index
 from reelrank.operators.selection import pair_counts, user_row_counts
+from reelrank.sources.tables import cut_lineage
 
 
 def pair_ranks(ratings: DataFrame, user_col: str = "user_id", item_col: str = "anime_id") -> DataFrame:
@@ -100,7 +101,7 @@ def holdout_indexed(
 ) -> DataFrame:
     """``holdout_split`` with dense member and title indexes fitted on train and test
     together (the whole input), most frequent first."""
-    split = holdout_split(ratings, test_ratio, user_col, item_col, rating_col)
+    split = cut_lineage(holdout_split(ratings, test_ratio, user_col, item_col, rating_col))
     mapping = id_encoding(split, user_col, item_col)
     out = index_ids(split, mapping, "user", user_col, user_index_col)
     out = index_ids(out, mapping, "item", item_col, item_index_col)

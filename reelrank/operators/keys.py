@@ -29,6 +29,11 @@ def file_order_ids(scan: DataFrame, id_col: str, first_cols: list[str] | None =
     were split into tasks. The offsets table has one row per file and is broadcast.
     """
     cols = scan.columns
+    lead = [id_col] + (first_cols or [])
+    rest = [c for c in cols if c not in lead]
+    if len(scan.inputFiles()) <= 1:
+        # One file: the row index is the id, with no offsets to compute.
+        return scan.select(F.col("_metadata.row_index").cast("int").alias(id_col), *cols).select(*lead, *rest)
     pos = scan.select(
         *cols,
         F.col("_metadata.file_path").alias("__file"),
@@ -39,8 +44,6 @@ def file_order_ids(scan: DataFrame, id_col: str, first_cols: list[str] | None =
     numbered = pos.join(F.broadcast(offsets), "__file").withColumn(
         id_col, (F.col("__offset") + F.col("__row")).cast("int")
     )
-    lead = [id_col] + (first_cols or [])
-    rest = [c for c in cols if c not in lead]
     return numbered.select(*lead, *rest)
 
 

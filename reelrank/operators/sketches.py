@@ -40,10 +40,11 @@ def approx_distinct_counts(ratings: DataFrame, user_col: str = "user_id", item_c
 def approx_top_items(ratings: DataFrame, k: int = 500, item_col: str = "anime_id", eps: float = 0.0005) -> DataFrame:
     """Estimated K most popular titles with ``est_popularity`` (ties by id ascending).
 
-    Each task counts its titles and keeps only those holding at least ``eps`` of its rows;
-    the kept counts are summed per title. An estimate undercounts by at most ``eps * N``
-    over ``N`` rows, and every title more than ``2 * eps * N`` above the K-th popularity
-    is returned.
+    Each task counts its titles and sends on only its ``k`` largest counts and those holding
+    at least ``eps`` of its rows; the sent counts are summed per title. An estimate
+    undercounts by at most ``eps * N`` over ``N`` rows, every title more than
+    ``2 * eps * N`` above the K-th popularity is returned, and at least ``min(k, titles)``
+    titles come back. The shuffle carries at most ``k + 1/eps`` rows per task.
     """
 
     def heavy(batches):
@@ -55,7 +56,8 @@ def approx_top_items(ratings: DataFrame, k: int = 500, item_col: str = "anime_id
             for key, c in vc.items():
                 counts[key] = counts.get(key, 0) + int(c)
         floor = eps * rows
-        keep = [(key, c) for key, c in counts.items() if c >= floor]
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        keep = [(key, c) for i, (key, c) in enumerate(ordered) if i < k or c >= floor]
         yield pd.DataFrame(
             {item_col: pd.Series([k_ for k_, _ in keep], dtype="int64"), "__c": pd.Series([c for _, c in keep], dtype="int64")}
         )

@@ -391,6 +391,10 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
+def _entries_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return R.entry_stream(spark, folder, file_glob="list_entries.parquet")
+
+
 def _stream_members(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     return store.replace(members(spark, folder), "stream_member")
 
@@ -400,7 +404,7 @@ def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | No
     store = store or TableStore(spark)
     run = R.new_run_folder(spark, "rating_facts")
     q = R.rating_facts_stream(
-        R.entry_stream(spark, input_path(folder, "list_entries")),
+        _entries_stream(spark, folder),
         _stream_members(spark, folder, store),
         posixpath.join(run, "table"),
         posixpath.join(run, "checkpoint"),
@@ -412,7 +416,7 @@ def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | No
 def _keyed(spark, folder, store, job, build, keys, values) -> DataFrame:
     store = store or TableStore(spark)
     run = R.new_run_folder(spark, job)
-    counts = build(R.entry_stream(spark, input_path(folder, "list_entries")), _stream_members(spark, folder, store))
+    counts = build(_entries_stream(spark, folder), _stream_members(spark, folder, store))
     q = R.keyed_counts_stream(counts, posixpath.join(run, "log"), posixpath.join(run, "checkpoint"))
     R.run_to_end(q)
     return R.current_counts(spark, posixpath.join(run, "log"), keys, values)
@@ -431,7 +435,7 @@ def stream_user_activity(spark: SparkSession, folder: str, store: TableStore | N
 def stream_daily_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Updates per day and status by event time, tolerating rows up to three days late."""
     run = R.new_run_folder(spark, "daily_updates")
-    counts = R.daily_update_counts(R.entry_stream(spark, input_path(folder, "list_entries")))
+    counts = R.daily_update_counts(_entries_stream(spark, folder))
     q = R.keyed_counts_stream(counts, posixpath.join(run, "log"), posixpath.join(run, "checkpoint"))
     R.run_to_end(q)
     return R.current_counts(spark, posixpath.join(run, "log"), ["day", "status"], ["count"])

@@ -150,7 +150,10 @@ def read_tolerant_csv(
     n = len(schema.fields)
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED_FIELD, "")
     fields = F.size(F.split(unquoted, "\\Q" + sep + "\\E", -1))
-    kept = raw.where(F.col(CORRUPT).isNull() | (fields <= F.lit(n)))
+    # Spark refuses a query whose scan would read only the corrupt-record column (a bare
+    # row count, say); this always-true test keeps the first parsed column in the scan.
+    in_scan = F.coalesce(F.length(F.col(schema.fields[0].name)), F.lit(0)) >= 0
+    kept = raw.where((F.col(CORRUPT).isNull() | (fields <= F.lit(n))) & in_scan)
     typed = kept.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *position)
     return typed.select(*(columns or schema.names), *position)
 

@@ -46,13 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable shared storage and return a plan that reads it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return a plan
+    that reads it back.
 
     Used where a result feeds several jobs (cross-validation folds) or where recomputation
-    could differ (sampled range boundaries). Survives executor loss, unlike caching.
+    could differ (sampled range boundaries). Unlike caching it survives executor loss, and
+    unlike an RDD checkpoint it computes the plan only once and stays columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def default_store_root(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,9 +27,14 @@ from reelrank.sources.tables import checkpoint_root
 LATENESS = "3 days"
 
 
-def entry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw list entries arriving as Parquet files under ``source`` (declared schema)."""
+def entry_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+) -> DataFrame:
+    """Raw list entries arriving as Parquet files in the folder ``source`` (declared schema),
+    optionally only files whose names match ``file_glob``."""
     reader = spark.readStream.schema(schemas.LIST_ENTRIES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -87,7 +92,8 @@ def user_activity_counts(entries: DataFrame, members: DataFrame) -> DataFrame:
     return facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_completed"))
 
 
-def utc_date(c) -> F.Column:
+def utc_date(c: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")).cast("date")
 
 
