@@ -47,9 +47,21 @@ def read_delimited(
         .option("sep", sep)
         .option("enforceSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
+        .option("emptyValue", EMPTY_MARK)
         .csv(path)
     )
-    return df.select(*(columns or schema.names))
+    return df.select(*[_empty_text(schema[c]) for c in (columns or schema.names)])
+
+
+# Stands for a quoted empty field ("") while parsing, so it reads as empty text, not null.
+EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _empty_text(field: T.StructField):
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c).alias(field.name)
+    return c
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
