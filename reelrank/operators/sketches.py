@@ -24,17 +24,33 @@ def approx_quartiles(df: DataFrame, col: str, accuracy: int = 10_000) -> DataFra
     return df.agg(*[F.percentile_approx(x, q, accuracy).cast("double").alias(f"p{int(q * 100)}") for q in QUARTILES])
 
 
-def approx_distinct_raters(ratings: DataFrame, item_col: str = "anime_id", user_col: str = "user_id", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct members per title (relative standard deviation ``rsd``)."""
+def approx_distinct_raters(ratings: DataFrame, item_col: str = "anime_id", user_col: str = "user_id", rsd: float = 0.015) -> DataFrame:
+    """Estimated distinct members per title (relative standard deviation ``rsd``). Each
+    title's sketch holds 2^13 registers at the default, a fixed few kilobytes per title."""
     return ratings.groupBy(item_col).agg(F.approx_count_distinct(user_col, rsd).alias("est_raters"))
 
 
-def approx_distinct_counts(ratings: DataFrame, user_col: str = "user_id", item_col: str = "anime_id", rsd: float = 0.005) -> DataFrame:
-    """One row: estimated distinct non-null members and titles."""
-    return ratings.agg(
-        F.approx_count_distinct(user_col, rsd).alias("members"),
-        F.approx_count_distinct(item_col, rsd).alias("titles"),
+def approx_distinct(df: DataFrame, col: str, rsd: float = 0.05, buckets: int = 64) -> DataFrame:
+    """One row, one column ``est``: estimated distinct non-null values of ``col``.
+
+    Values are split into ``buckets`` disjoint hash buckets, each bucket gets its own
+    HyperLogLog++ sketch and the estimates are summed (stochastic averaging), so the relative
+    error of the total is about ``rsd / sqrt(buckets)`` (0.6 percent by default) while each
+    sketch stays small and cheap to update. Only the per-bucket sketches are shuffled, never
+    the distinct values."""
+    # Salted so the bucket does not correlate with the hash the sketch itself uses.
+    bucket = F.pmod(F.xxhash64(F.lit("bucket"), F.col(col)), F.lit(buckets))
+    per_bucket = df.where(F.col(col).isNotNull()).groupBy(bucket.alias("__b")).agg(
+        F.approx_count_distinct(col, rsd).alias("__est")
     )
+    return per_bucket.agg(F.coalesce(F.sum("__est"), F.lit(0)).cast("bigint").alias("est"))
+
+
+def approx_distinct_counts(ratings: DataFrame, user_col: str = "user_id", item_col: str = "anime_id", rsd: float = 0.05) -> DataFrame:
+    """One row: estimated distinct non-null members and titles."""
+    members = approx_distinct(ratings, user_col, rsd).withColumnRenamed("est", "members")
+    titles = approx_distinct(ratings, item_col, rsd)
+    return members.select("members", titles.scalar().alias("titles"))
 
 
 def approx_top_items(ratings: DataFrame, k: int = 500, item_col: str = "anime_id", eps: float = 0.0005) -> DataFrame:

@@ -47,8 +47,15 @@ def known_facts(spark: SparkSession, folder: str) -> DataFrame:
     return facts(spark, folder).where(F.col("user_id").isNotNull())
 
 
+def known_facts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved fact rows written once to the checkpoint folder, for jobs that read them in
+    several branches (popularity, member counts, the rows themselves): the name join with
+    the member table then runs once instead of once per branch."""
+    return cut_lineage(known_facts(spark, folder))
+
+
 def default_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return S.filter_ratings(known_facts(spark, folder), top_popular=DEFAULT_K, min_items=5, max_items=10_000)
+    return S.filter_ratings(known_facts_table(spark, folder), top_popular=DEFAULT_K, min_items=5, max_items=10_000)
 
 
 # ---------------------------------------------------------------- load job
@@ -96,19 +103,19 @@ def filter_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def filter_sampled(spark: SparkSession, folder: str, store: TableStore | None = None, sample_percent: float = 1.0) -> DataFrame:
     """The popularity filter over a 1 percent member sample, stored."""
     store = store or TableStore(spark)
-    rows = S.filter_sampled(known_facts(spark, folder), sample_percent=sample_percent, top_popular=DEFAULT_K)
+    rows = S.filter_sampled(known_facts_table(spark, folder), sample_percent=sample_percent, top_popular=DEFAULT_K)
     return store.replace(rows, "rating_sampled")
 
 
 def filter_preset(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """The shipped filter script: top 100, 1 percent of members, 5 to 100 entries; stored."""
     store = store or TableStore(spark)
-    rows = S.filter_sampled(known_facts(spark, folder), **PRESET).select("anime_id", "user_id", "score")
+    rows = S.filter_sampled(known_facts_table(spark, folder), **PRESET).select("anime_id", "user_id", "score")
     return store.replace(rows, "rating_preset")
 
 
 def user_item_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return S.with_user_counts(known_facts(spark, folder)).select("user_id", "anime_id", "score", "num_items")
+    return S.with_user_counts(known_facts_table(spark, folder)).select("user_id", "anime_id", "score", "num_items")
 
 
 def user_sample(spark: SparkSession, folder: str, sample_percent: float = 1.0) -> DataFrame:
@@ -349,7 +356,7 @@ def write_modes(spark: SparkSession, folder: str, store: TableStore | None = Non
 def store_query_result(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Store the shipped filter's result as a named table and read it back through SQL."""
     store = store or TableStore(spark)
-    rows = S.filter_sampled(known_facts(spark, folder), **PRESET).select("anime_id", "user_id", "score")
+    rows = S.filter_sampled(known_facts_table(spark, folder), **PRESET).select("anime_id", "user_id", "score")
     store.replace(rows, "rating_preset_stored")
     store.register("rating_preset_stored")
     return spark.table("rating_preset_stored")

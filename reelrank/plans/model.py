@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +38,23 @@ class Roles:
     item_index_col: str = "item_index"
 
 
-def als(roles: Roles = Roles(), rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = SEED) -> ALS:
-    """Explicit-score ALS with non-negative factors; unseen members or titles are dropped."""
+def als(
+    roles: Roles = Roles(),
+    rank: int = 10,
+    max_iter: int = 10,
+    reg_param: float = 0.1,
+    seed: int = SEED,
+    num_blocks: int | None = None,
+) -> ALS:
+    """Explicit-score ALS with non-negative factors; unseen members or titles are dropped.
+
+    Members and titles are each split into ``num_blocks`` blocks (default: the session's
+    shuffle partitions), so factor updates spread over the cluster as the data grows."""
+    spark = SparkSession.getActiveSession()
+    blocks = num_blocks or (int(spark.conf.get("spark.sql.shuffle.partitions")) if spark else 10)
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         userCol=roles.user_index_col,
         itemCol=roles.item_index_col,
         ratingCol=roles.rating_col,
