@@ -30,11 +30,14 @@ def exact_quantiles(values: DataFrame, col: str, qs=QUARTILES, names=None) -> Da
     one partition. Columns are named by ``names`` (default ``p25`` style).
     """
     names = names or [f"p{int(round(q * 100))}" for q in qs]
-    v = values.select(F.col(col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    # The tie-breaker spreads a value held by many rows over several range partitions.
+    v = values.select(F.col(col).cast("double").alias("__v"), F.monotonically_increasing_id().alias("__tie")).where(
+        F.col("__v").isNotNull()
+    )
     parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        v.repartitionByRange(parts, "__v")
-        .sortWithinPartitions("__v")
+        v.repartitionByRange(parts, "__v", "__tie")
+        .sortWithinPartitions("__v", "__tie")
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     )

@@ -88,6 +88,49 @@ class LoadSettings:
     def filtered_table(self) -> str:
         return f"{self.rating_table}_filtered"
 
+    @classmethod
+    def from_conf(cls, spark: SparkSession, prefix: str = "spark.reelrank.", **defaults) -> "LoadSettings":
+        """Settings from the session configuration, e.g. ``spark.reelrank.top_popular=100``.
+
+        Keys: ``user_fields``, ``item_fields``, ``rating_fields`` (comma-separated; empty
+        skips the stage), ``do_filter``, ``sample_percent``, ``top_popular``, ``min_items``,
+        ``max_items``, the table names and the column roles. Unset keys keep ``defaults`` or
+        the shipped values."""
+        base = cls(**defaults)
+
+        def get(key, current):
+            value = spark.conf.get(prefix + key, None)
+            return current if value is None else value
+
+        def fields(key, current):
+            value = spark.conf.get(prefix + key, None)
+            if value is None:
+                return current
+            parts = tuple(p.strip() for p in value.split(",") if p.strip())
+            return parts or None
+
+        params = dict(base.filter_params or {"sample_percent": 1.0, "top_popular": 100, "min_items": 5, "max_items": 100})
+        filt = None
+        if str(get("do_filter", "true" if base.filter_params else "false")).lower() in ("true", "yes", "1"):
+            filt = {
+                "sample_percent": float(get("sample_percent", params["sample_percent"])),
+                "top_popular": int(get("top_popular", params["top_popular"])),
+                "min_items": int(get("min_items", params["min_items"])),
+                "max_items": int(get("max_items", params["max_items"])),
+            }
+        return cls(
+            user_fields=fields("user_fields", base.user_fields),
+            item_fields=fields("item_fields", base.item_fields),
+            rating_fields=fields("rating_fields", base.rating_fields),
+            filter_params=filt,
+            user_table=get("user_table", base.user_table),
+            item_table=get("item_table", base.item_table),
+            rating_table=get("rating_table", base.rating_table),
+            user_col=get("user_col", base.user_col),
+            item_col=get("item_col", base.item_col),
+            rating_col=get("rating_col", base.rating_col),
+        )
+
 
 def load_members(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings) -> DataFrame:
     scan = spark.read.schema(schemas.PROFILES).parquet(input_path(folder, "profiles"))

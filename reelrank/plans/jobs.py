@@ -234,7 +234,7 @@ def recommender_run(spark: SparkSession, folder: str, store: TableStore | None =
     """Configured end-to-end run: load stages that are on, the shipped sampled filter
     (stored), then split, index, tune, refit and report test RMSE."""
     store = store or TableStore(spark)
-    s = settings or I.LoadSettings(user_table="run_member", item_table="run_title", rating_table="run_rating")
+    s = settings or I.LoadSettings.from_conf(spark, user_table="run_member", item_table="run_title", rating_table="run_rating")
     roles = M.Roles(user_col=s.user_col, item_col=s.item_col, rating_col=s.rating_col)
     filtered = I.etl_main(spark, folder, store, s)
     if filtered is None:
@@ -325,8 +325,11 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The rating rows ordered by member id (nulls first), then title id: a distributed sort."""
-    return facts(spark, folder).orderBy(F.col("user_id").asc_nulls_first(), F.col("anime_id").asc())
+    """The rating rows ordered by member id (nulls first), then title id: a distributed
+    range sort. A row-position tie-breaker spreads a heavily repeated (member, title) pair
+    over several range partitions; rows equal in both keys may come in any order."""
+    order = [F.col("user_id").asc_nulls_first(), F.col("anime_id").asc(), F.monotonically_increasing_id()]
+    return facts(spark, folder).orderBy(*order).select("user_id", "anime_id", "score")
 
 
 def table_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

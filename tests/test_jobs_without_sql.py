@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import clamp
 from reelrank.plans import jobs
 from reelrank.plans import model as M
+from reelrank.sources.tables import read_input
 
 from conftest import sf_dir
 
@@ -84,5 +85,5 @@ def test_als_fit_factors(spark):
 
 def test_stream_daily_updates_job_runs(spark):
     got = jobs.stream_daily_updates(spark, SMALL).collect()
-    total = jobs.read_input(spark, SMALL, "list_entries").where("updated_at IS NOT NULL").count() if hasattr(jobs, "read_input") else None
+    total = read_input(spark, SMALL, "list_entries").where("updated_at IS NOT NULL").count()
     assert sum(r["count"] for r in got) <= total
