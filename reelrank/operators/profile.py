@@ -201,3 +201,32 @@ def genre_popularity(ratings: DataFrame, listing: DataFrame, item_col="anime_id"
     pairs = genre_tag_rows(listing).select(item_col, "tag").distinct()
     joined = ratings.select(user_col, item_col).join(pairs, item_col)
     return joined.groupBy("tag").agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct(user_col).alias("raters"))
+
+
+def latest_entries(entries: DataFrame, position: list[str]) -> DataFrame:
+    """The current state of each (member name, title) list entry: the row with the latest
+    ``updated_at`` (null counts as oldest), a later arrival winning ties. ``position`` names
+    the columns giving arrival order.
+
+    A ``max_by`` aggregate, combined map-side, rather than a window: a bulk account that
+    lists one title thousands of times adds no hot task."""
+    keyed = entries.where(F.col("user_name").isNotNull() & F.col("anime_id").isNotNull())
+    value_cols = [c for c in entries.columns if c not in ("user_name", "anime_id") and c not in position]
+    order = F.struct(F.col("updated_at"), *[F.col(c) for c in position])
+    latest = keyed.groupBy("user_name", "anime_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("__last"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return latest.select("user_name", "anime_id", *[F.col(f"__last.{c}").alias(c) for c in value_cols], "versions")
+
+
+def title_score_summary(ratings: DataFrame, titles: DataFrame, item_col="anime_id", user_col="user_id", rating_col="score") -> DataFrame:
+    """Per rated title: its catalog title (null when missing from the catalog), rating rows,
+    distinct raters and mean score."""
+    per_title = ratings.groupBy(item_col).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct(user_col).alias("raters"),
+        F.avg(F.col(rating_col).cast("double")).alias("mean_score"),
+    )
+    names = titles.select(item_col, "title")
+    return per_title.join(names, item_col, "left").select(item_col, "title", "ratings", "raters", "mean_score")

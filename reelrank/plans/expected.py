@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose results plain SQL can state exactly.
+"""SQL statements of the expected results of the jobs whose results plain SQL can state.
 
 Each ``sql/<job>.sql`` file is a single DuckDB-compatible statement over the raw tables
 registered as views under their own names (``profiles``, ``titles``, ``title_listing``,
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job with a reference statement."""
+def expected_sql() -> dict[str, str]:
+    """``{job name: SQL text}`` for every job with an expected-result statement."""
     folder = resources.files("reelrank.plans") / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

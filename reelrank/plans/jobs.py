@@ -324,6 +324,19 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return P.genre_popularity(known_facts(spark, folder), read_input(spark, folder, "title_listing"))
 
 
+def latest_list_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every (member name, title) list entry, with how many versions
+    arrived; later updates replace earlier ones and re-delivered copies collapse."""
+    entries = read_input(spark, folder, "list_entries")
+    positioned = entries.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return P.latest_entries(positioned, ["__file", "__row"])
+
+
+def title_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rated title: catalog title, completed ratings, distinct raters and mean score."""
+    return P.title_score_summary(known_facts(spark, folder), read_input(spark, folder, "titles"))
+
+
 def sorted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The rating rows ordered by member id (nulls first), then title id: a distributed
     range sort. A row-position tie-breaker spreads a heavily repeated (member, title) pair

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,10 +48,9 @@ def als(
 ) -> ALS:
     """Explicit-score ALS with non-negative factors; unseen members or titles are dropped.
 
-    Members and titles are each split into ``num_blocks`` blocks (default: the session's
-    shuffle partitions), so factor updates spread over the cluster as the data grows."""
-    spark = SparkSession.getActiveSession()
-    blocks = num_blocks or (int(spark.conf.get("spark.sql.shuffle.partitions")) if spark else 10)
+    Members and titles are each split into ``num_blocks`` blocks (see ``blocks_for``), so
+    factor updates spread over the cluster as the data grows."""
+    blocks = num_blocks or 10
     return ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
@@ -68,6 +67,18 @@ def als(
     )
 
 
+# Rating rows per ALS block: fewer blocks mean fewer, larger factor exchanges per iteration.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def blocks_for(train: DataFrame) -> int:
+    """ALS block count for ``train``: one block per million rating rows, at least 2 and at
+    most the session's shuffle partitions."""
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train.count()
+    return max(2, min(parts, -(-rows // ROWS_PER_BLOCK)))
+
+
 def param_grid(estimator: ALS, ranks=GRID_RANKS, max_iters=GRID_MAX_ITER, regs=GRID_REG):
     """Grid in (rank, maxIter, regParam) order, rank varying slowest."""
     return (
@@ -90,15 +101,17 @@ def cross_validate(
     roles: Roles = Roles(),
     folds: int = 3,
     seed: int = SEED,
-    parallelism: int = 2,
+    parallelism: int | None = None,
     ranks=GRID_RANKS,
     max_iters=GRID_MAX_ITER,
     regs=GRID_REG,
 ) -> CrossValidatorModel:
     """Mean RMSE (unclamped) of every grid setting over the folds; the best setting, the
-    earliest on ties, is refitted on all of ``train``."""
-    est = als(roles, seed=seed)
+    earliest on ties, is refitted on all of ``train``. The grid's fits run ``parallelism``
+    at a time (default: all settings of a fold at once); each fit is itself distributed."""
+    est = als(roles, seed=seed, num_blocks=blocks_for(train))
     grid = param_grid(est, ranks, max_iters, regs)
+    parallelism = parallelism or len(grid)
     evaluator = RegressionEvaluator(metricName="rmse", labelCol=roles.rating_col, predictionCol="prediction")
     cv = CrossValidator(
         estimator=est,
@@ -134,7 +147,7 @@ def cv_report(cv_model: CrossValidatorModel) -> DataFrame:
 
 
 def fit(train: DataFrame, roles: Roles = Roles(), rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = SEED) -> ALSModel:
-    return als(roles, rank, max_iter, reg_param, seed).fit(train)
+    return als(roles, rank, max_iter, reg_param, seed, blocks_for(train)).fit(train)
 
 
 def factor_rows(model: ALSModel) -> DataFrame:

@@ -1,29 +1,29 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB over the raw tables."""
+"""Every job with expected-result SQL returns the same bag of rows as DuckDB over the raw tables."""
 
 import os
 
 import pytest
 
 from reelrank.plans import jobs
-from reelrank.plans.reference import reference_sql
+from reelrank.plans.expected import expected_sql
 
 from conftest import duck_for, sf_dir
 from helpers import bag
 
-SQL = reference_sql()
+SQL = expected_sql()
 LIBRARY_JOBS = sorted(n for n in SQL if hasattr(jobs, n))
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(sf_dir("odd")) else [])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", LIBRARY_JOBS)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     path = sf_dir(folder)
     got = getattr(jobs, name)(spark, path).collect()
     want = duck_for(path).sql(SQL[name]).fetchall()
     assert bag(got) == bag(want)
 
 
-def test_reference_covers_core_jobs():
+def test_expected_sql_covers_core_jobs():
     for name in ("filter_ratings", "holdout_split", "holdout_indexed", "build_rating_facts", "numeric_summary"):
         assert name in LIBRARY_JOBS
