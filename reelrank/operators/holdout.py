@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import holdout_size
 from reelrank.operators.keys import dense_index
 from reelrank.operators.selection import pair_counts, user_row_counts
+from reelrank.operators.skew import balanced_join
 from reelrank.sources.tables import cut_lineage
 
 
@@ -32,7 +33,7 @@ def pair_ranks(ratings: DataFrame, user_col: str = "user_id", item_col: str = "a
 def item_rank_within_user(ratings: DataFrame, user_col: str = "user_id", item_col: str = "anime_id") -> DataFrame:
     """Every row with ``item_rank``."""
     ranks = pair_ranks(ratings, user_col, item_col).drop("__copies")
-    return ratings.join(ranks, [user_col, item_col])
+    return balanced_join(ratings, ranks, [user_col, item_col], "inner", user_col)
 
 
 def holdout_split(
@@ -53,7 +54,7 @@ def holdout_split(
         rows = ratings.select(user_col, item_col, rating_col, "num_items")
     else:
         rows = ratings.select(user_col, item_col, rating_col).join(user_row_counts(ratings, user_col), user_col)
-    joined = rows.join(ranks, [user_col, item_col])
+    joined = balanced_join(rows, ranks, [user_col, item_col], "inner", user_col)
     split = F.when(F.col("item_rank") <= holdout_size("num_items", test_ratio), F.lit("test")).otherwise(F.lit("train"))
     return joined.select(user_col, item_col, rating_col, split.alias("split"))
 

@@ -3,8 +3,9 @@
 Skew. One bulk-import member can hold a large share of all rows, so nothing here runs a
 window over raw rating rows (a window puts a whole member in one task). Per-member and
 per-title measures are aggregated first, which Spark combines map-side before the shuffle,
-and joined back; adaptive execution splits a hot join key over several tasks. Windows run
-only over pre-aggregated (member, title) pairs, at most one row per title a member rated.
+and joined back with ``balanced_join``, which joins the rows of hot members against a
+broadcast of their few partner rows. Windows run only over pre-aggregated (member, title)
+pairs, at most one row per title a member rated.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import SEED, in_member_sample
+from reelrank.operators.skew import balanced_join
 
 
 def item_popularity(ratings: DataFrame, item_col: str = "anime_id") -> DataFrame:
@@ -53,7 +55,7 @@ def user_row_counts(ratings: DataFrame, user_col: str = "user_id") -> DataFrame:
 
 def with_user_counts(ratings: DataFrame, user_col: str = "user_id") -> DataFrame:
     """Every row with ``num_items``, its member's row count (aggregate, then join back)."""
-    return ratings.join(user_row_counts(ratings, user_col), user_col)
+    return balanced_join(ratings, user_row_counts(ratings, user_col), [user_col], "inner", user_col)
 
 
 def activity_band(
@@ -71,7 +73,7 @@ def activity_band(
         counts = counts.where(F.col("num_items") >= int(min_items))
     if max_items is not None:
         counts = counts.where(F.col("num_items") <= int(max_items))
-    return ratings.join(counts, user_col)
+    return balanced_join(ratings, counts, [user_col], "inner", user_col)
 
 
 def filter_ratings(

@@ -15,6 +15,7 @@ from reelrank import schemas
 from reelrank.functions.columns import truncate_score
 from reelrank.operators.keys import file_order_ids
 from reelrank.operators.selection import filter_sampled
+from reelrank.operators.skew import balanced_join
 from reelrank.sources.tables import TableStore, input_path
 
 USER_FIELDS = ("user_name", "user_url")
@@ -52,18 +53,21 @@ def rating_facts(
     item_col: str = "anime_id",
     rating_col: str = "score",
     kept_status: str = KEPT_STATUS,
+    hot_names: list | None = None,
 ) -> DataFrame:
     """Rating fact rows: kept entries, score truncated to int, name resolved to member ids.
 
     Left join on the exact name: an unknown name keeps one row with a null id, a name held
-    by k members gives k rows. Adaptive execution broadcasts the member side when its
-    measured size allows and splits a hot name (a bulk-import account) over several tasks.
+    by k members gives k rows. The entries of hot names (a bulk-import account; found by
+    ``hot_keys`` on large inputs, or given as ``hot_names``) are resolved against a
+    broadcast of their few member rows; the rest take a normal join, which adaptive
+    execution may broadcast when the member table is small.
     """
     kept = kept_entries(entries, ("user_name", item_col, rating_col, "status"), kept_status).select(
         "user_name", F.col(item_col).cast("bigint").alias(item_col), truncate_score(rating_col).alias(rating_col)
     )
     ids = members.select("user_name", F.col(user_col).cast("int").alias(user_col))
-    return kept.join(ids, "user_name", "left").select(user_col, item_col, rating_col)
+    return balanced_join(kept, ids, ["user_name"], "left", "user_name", hot_names).select(user_col, item_col, rating_col)
 
 
 @dataclass
