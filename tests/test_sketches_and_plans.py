@@ -92,39 +92,22 @@ def test_split_windows_run_on_pair_counts(spark):
     assert window_lines and all("__copies" in line or "row_number" in line for line in window_lines)
 
 
-def test_hot_member_name_is_split_over_tasks(spark):
-    """A name holding 40 percent of the entries: adaptive execution splits its join partition."""
+def test_hot_member_name_is_resolved_without_shuffle(spark):
+    """A name holding 40 percent of the entries is resolved against a broadcast of its rows."""
     from reelrank.plans import ingest
 
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    old = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
-    try:
-        n = 20_000
-        entries = spark.range(n).select(
-            F.when(F.col("id") % 5 < 2, F.lit("bulk_account")).otherwise(F.concat(F.lit("m"), (F.col("id") % 997).cast("string"))).alias("user_name"),
-            (F.col("id") % 300).alias("anime_id"),
-            F.lit(7.0).alias("score"),
-            F.lit("completed").alias("status"),
-        )
-        names = entries.select("user_name").distinct()
-        members = names.select(F.abs(F.hash("user_name")).alias("user_id"), "user_name", F.lit("u").alias("user_url"))
-        facts = ingest.rating_facts(entries, members)
-        assert len(facts.collect()) == n
-        plan = facts._jdf.queryExecution().executedPlan().toString()
-        assert "skew=true" in plan
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    n = 20_000
+    # Entries made up for the test, with one bulk account.
+    entries = spark.range(n).select(
+        F.when(F.col("id") % 5 < 2, F.lit("bulk_account")).otherwise(F.concat(F.lit("m"), (F.col("id") % 997).cast("string"))).alias("user_name"),
+        F.col("id").alias("anime_id"),
+        (F.col("id") % 10).cast("double").alias("score"),
+        F.lit("completed").alias("status"),
+    )
+    names = entries.select("user_name").distinct()
+    members = names.select(F.abs(F.hash("user_name")).alias("user_id"), "user_name", F.lit("u").alias("user_url"))
+    split = ingest.rating_facts(entries, members, hot_names=["bulk_account"])
+    plain = ingest.rating_facts(entries, members, hot_names=[])
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "bulk_account" in plan
