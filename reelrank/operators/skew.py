@@ -90,7 +90,9 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
-        keys = hot_keys(left, hot_key) if estimated_bytes(left) >= MIN_SPLIT_BYTES else []
+        # A stream is joined per micro-batch, whose size the stream's trigger bounds.
+        large = not left.isStreaming and estimated_bytes(left) >= MIN_SPLIT_BYTES
+        keys = hot_keys(left, hot_key) if large else []
     else:
         keys = hot
     if not keys:
