@@ -71,9 +71,9 @@ def id_encoding(
     parts = []
     for role, col in (("user", user_col), ("item", item_col)):
         counts = ratings.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-        idx = dense_index(counts, col, "rows", "idx")
-        parts.append(idx.select(F.lit(role).alias("role"), F.col(col).cast("bigint").alias("id"), "rows", "idx"))
-    return parts[0].unionByName(parts[1])
+        parts.append(counts.select(F.lit(role).alias("role"), F.col(col).cast("bigint").alias("id"), "rows"))
+    # Both roles are numbered in one range sort, each from 0.
+    return dense_index(parts[0].unionByName(parts[1]), "id", "rows", "idx", group_col="role").select("role", "id", "rows", "idx")
 
 
 def index_ids(

@@ -74,24 +74,31 @@ def dense_index(
     count_col: str,
     index_col: str,
     num_partitions: int | None = None,
+    group_col: str | None = None,
 ) -> DataFrame:
     """Number the distinct ids of ``counts`` 0..n-1: most frequent first, equal counts by the
     id's decimal text ascending (so 10 precedes 2), as ``StringIndexer`` orders labels.
+    With ``group_col`` each group is numbered from 0 on its own, in one shared sort.
 
-    ``counts`` holds one row per distinct non-null id. It is range-partitioned on the sort
-    key and checkpointed, so partition boundaries cannot move on recomputation; each row's
-    index is its partition's offset plus its position inside the sorted partition.
+    ``counts`` holds one row per distinct non-null id (per group). It is range-partitioned on
+    the sort key and written once, so partition boundaries cannot move on recomputation;
+    each row's index is its segment's offset plus its position inside the sorted partition.
     """
     spark = counts.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = counts.withColumn("__key_text", F.col(id_col).cast("string"))
-    order = [F.col(count_col).desc(), F.col("__key_text").asc()]
+    groups = [F.col(group_col).asc()] if group_col else []
+    order = groups + [F.col(count_col).desc(), F.col("__key_text").asc()]
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     ranged = cut_lineage(ranged)
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    offsets = _running_offsets(sizes, ["__part"], "__n").select("__part", "__first", "__offset")
-    indexed = ranged.join(F.broadcast(offsets), "__part").withColumn(
+    seg = ["__part"] + ([group_col] if group_col else [])
+    sizes = ranged.groupBy(*seg).agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    if group_col:
+        w = Window.partitionBy(group_col).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0))).select(*seg, "__first", "__offset")
+    indexed = ranged.join(F.broadcast(offsets), seg).withColumn(
         index_col, (F.col("__offset") + F.col("__mid") - F.col("__first")).cast("int")
     )
     return indexed.drop("__part", "__mid", "__first", "__offset", "__key_text")
