@@ -33,6 +33,18 @@ def member_dimension(profiles_scan: DataFrame, user_col: str = "user_id", keep_a
     return numbered if keep_all else numbered.select(user_col, "user_name", "user_url")
 
 
+def member_dimension_from_text(
+    spark: SparkSession, path: str, schema=schemas.PROFILES, sep: str = "\t", user_col: str = "user_id"
+) -> DataFrame:
+    """The member dimension from delimited user files (header, declared schema, text kept
+    exactly), numbered in file order: files by path, then lines."""
+    from reelrank.operators.keys import text_file_order_ids
+    from reelrank.sources.delimited import read_delimited
+
+    rows = read_delimited(spark, path, schema, sep, ["user_name", "user_url"], multi_line=False)
+    return text_file_order_ids(rows, user_col)
+
+
 def item_dimension(titles: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     """Catalog columns copied unchanged."""
     return titles.select(*fields)

@@ -109,7 +109,3 @@ class TableStore:
         df.createOrReplaceTempView(view or name)
         return df
 
-
-def fresh_name(prefix: str) -> str:
-    """A table name no earlier run used, for scratch tables of one run."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"

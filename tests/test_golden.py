@@ -159,3 +159,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_ratings):
     one = H.holdout_split(S.filter_ratings(small_ratings.coalesce(1), top_popular=6)).collect()
     many = H.holdout_split(S.filter_ratings(small_ratings.repartition(5), top_popular=6)).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_member_ids_from_split_text_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "text_profiles")
+    os.makedirs(folder, exist_ok=True)
+    # Member names made up for the test; 'NA' is a real name, not a missing value.
+    files = {"b.tsv": ["carol", "alice"], "a.tsv": ["zed", "NA", "bob"] + [f"m{i}" for i in range(40)]}
+    for name, users in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("user_name\tuser_url\n" + "".join(f"{u}\tu/{u}\n" for u in users))
+    schema = schemas.PROFILES.__class__([schemas.PROFILES["user_name"], schemas.PROFILES["user_url"]])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        got = ingest.member_dimension_from_text(spark, folder, schema).orderBy("user_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = files["a.tsv"] + files["b.tsv"]
+    assert [(r.user_id, r.user_name) for r in got] == list(enumerate(expected))
