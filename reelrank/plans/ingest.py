@@ -199,3 +199,50 @@ def bulk_append(shards: list[DataFrame], members: DataFrame, store: TableStore,
     for shard in shards:
         store.append(rating_facts(shard, members), table)
     return store.read(table, schemas.RATINGS)
+
+
+def etl_from_text(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore,
+    settings: LoadSettings | None = None,
+    name_col: str = "user_name",
+    sep: str = "\t",
+    user_file: str = "user.csv",
+    item_file: str = "anime.csv",
+    shard_substring: str = "user_anime",
+) -> DataFrame | None:
+    """The load job over delimited files: ``user_file`` (members, numbered in file order),
+    ``item_file`` (titles) and every file whose name contains ``shard_substring`` (list
+    entries), all with headers; ``name_col`` is the column holding the member name in the
+    user and shard files. Stages, skipping and the stored filter are as in ``etl_main``."""
+    import posixpath
+
+    from reelrank.operators.keys import text_file_order_ids
+    from reelrank.sources.delimited import read_by_header, read_shards
+    from pyspark.sql import types as T
+
+    s = settings or LoadSettings()
+    text = T.StringType()
+    members = None
+    if s.user_fields:
+        fields = [name_col if f == "user_name" else f for f in s.user_fields]
+        schema = T.StructType([T.StructField(f, text) for f in fields])
+        rows = read_by_header(spark, [posixpath.join(data_dir, user_file)], schema, sep).withColumnRenamed(name_col, "user_name")
+        members = store.replace(text_file_order_ids(rows, s.user_col).select(s.user_col, "user_name", "user_url"), s.user_table)
+    if s.item_fields:
+        schema = T.StructType([schemas.TITLES[f] if f in schemas.TITLES.names else T.StructField(f, text) for f in s.item_fields])
+        store.replace(read_by_header(spark, [posixpath.join(data_dir, item_file)], schema, sep), s.item_table)
+    if s.rating_fields:
+        if members is None:
+            members = store.read(s.user_table)
+        types = {"user_name": text, "anime_id": T.LongType(), "score": T.DoubleType(), "status": text}
+        fields = [name_col if f == "user_name" else f for f in s.rating_fields]
+        schema = T.StructType([T.StructField(f, types.get("user_name" if f == name_col else f, text)) for f in fields])
+        entries = read_shards(spark, data_dir, shard_substring, schema, sep).withColumnRenamed(name_col, "user_name")
+        ratings = store.replace(rating_facts(entries, members, s.user_col, s.item_col, s.rating_col), s.rating_table)
+    else:
+        ratings = store.read(s.rating_table)
+    if not s.filter_params:
+        return None
+    return store_filtered(store, s, ratings)

@@ -418,8 +418,8 @@ def _entries_stream(spark: SparkSession, folder: str) -> DataFrame:
     return R.entry_stream(spark, folder, file_glob="list_entries.parquet")
 
 
-def _stream_members(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
-    return store.replace(members(spark, folder), "stream_member")
+def _stream_members(spark: SparkSession, folder: str, store: TableStore, job: str) -> DataFrame:
+    return store.replace(members(spark, folder), f"{job}_member")
 
 
 def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -428,7 +428,7 @@ def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | No
     run = R.new_run_folder(spark, "rating_facts")
     q = R.rating_facts_stream(
         _entries_stream(spark, folder),
-        _stream_members(spark, folder, store),
+        _stream_members(spark, folder, store, "stream_rating_facts"),
         posixpath.join(run, "table"),
         posixpath.join(run, "checkpoint"),
     )
@@ -439,7 +439,7 @@ def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | No
 def _keyed(spark, folder, store, job, build, keys, values) -> DataFrame:
     store = store or TableStore(spark)
     run = R.new_run_folder(spark, job)
-    counts = build(_entries_stream(spark, folder), _stream_members(spark, folder, store))
+    counts = build(_entries_stream(spark, folder), _stream_members(spark, folder, store, f"stream_{job}"))
     q = R.keyed_counts_stream(counts, posixpath.join(run, "log"), posixpath.join(run, "checkpoint"))
     R.run_to_end(q)
     return R.current_counts(spark, posixpath.join(run, "log"), keys, values)

@@ -109,16 +109,24 @@ def read_shards(
     files = [p for p in list_files(spark, folder) if substring in posixpath.basename(p)]
     if not files:
         raise FileNotFoundError(f"no file containing {substring!r} in {folder}")
+    return read_by_header(spark, files, schema, sep)
+
+
+def read_by_header(spark: SparkSession, files: list[str], schema: T.StructType, sep: str = "\t") -> DataFrame:
+    """The columns of ``schema`` from delimited files that may list more columns, in any
+    order. Files are grouped by header line; each group is read with its own column order
+    (declared types by name, other columns as text, the header checked by the reader) and
+    the groups are unioned by name. A file missing a declared column raises."""
     by_header: dict[str, list[str]] = {}
     for p in files:
         by_header.setdefault(header_line(spark, p), []).append(p)
     types = {f.name: f.dataType for f in schema.fields}
     parts = []
     for header, paths in by_header.items():
-        names = header.split(sep)
+        names = [_unquote(n) for n in header.split(sep)]
         missing = [c for c in schema.names if c not in names]
         if missing:
-            raise ValueError(f"shard header {header!r} lacks columns {missing}")
+            raise ValueError(f"header {header!r} lacks columns {missing}")
         file_schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
         parts.append(read_delimited(spark, paths, file_schema, sep, schema.names, multi_line=False))
     out = parts[0]

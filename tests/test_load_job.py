@@ -65,3 +65,26 @@ def test_bulk_append_equals_one_load(spark, scratch_dir):
     got = ingest.bulk_append(shards, jobs.members(spark, SMALL), store, "rating")
     assert got.schema.simpleString() == "struct<user_id:int,anime_id:bigint,score:int>"
     assert bag(got.collect()) == bag(jobs.facts(spark, SMALL).collect())
+
+
+def test_load_job_from_text_files(spark, scratch_dir):
+    """The user, title and shard files of a data folder (made up here) load like the Parquet job."""
+    data = os.path.join(scratch_dir, f"text-{uuid.uuid4().hex}")
+    os.makedirs(data)
+
+    def put(name, text):
+        with open(os.path.join(data, name), "w", encoding="utf-8") as f:
+            f.write(text)
+
+    put("user.csv", "user_id\tuser_url\tlast_online_date\ncarol\tu/carol\t2022\nalice\tu/alice\t\nNA\tu/NA\tNow\n")
+    put("anime.csv", "anime_id\tanime_url\ttitle\tmain_pic\tmembers\n10\ta/10\tTen\tp\t5\n20\ta/20\t\tp\t6\n")
+    put("user_anime000.csv", "user_id\tanime_id\tscore\tstatus\ncarol\t10\t8.0\tcompleted\nalice\t10\t\tcompleted\nNA\t20\t6.9\tcompleted\n")
+    put("user_anime001.csv", "status\tuser_id\tanime_id\tscore\ncompleted\tdave\t20\t3\nwatching\tcarol\t20\t9\n")
+    put("notes.csv", "user_id\nzed\n")
+    store = TableStore(spark, os.path.join(data, "store"))
+    s = ingest.LoadSettings(filter_params=None)
+    assert ingest.etl_from_text(spark, data, store, s, name_col="user_id") is None
+    assert sorted(map(tuple, store.read("member").collect())) == [(0, "carol", "u/carol"), (1, "alice", "u/alice"), (2, "NA", "u/NA")]
+    assert sorted(map(tuple, store.read("title").collect())) == [(10, "a/10", "Ten", "p"), (20, "a/20", None, "p")]
+    got = sorted(map(tuple, store.read("rating").collect()), key=str)
+    assert got == sorted([(0, 10, 8), (2, 20, 6), (None, 20, 3)], key=str)
