@@ -134,3 +134,12 @@ def test_jdbc_ranges_lose_and_double_nothing(spark):
         back = jdbc.read_table(spark, url, "RATING", "user_id", lo, hi, n, properties=DERBY)
         assert 1 <= back.rdd.getNumPartitions() <= n
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_sql_file_runs_with_parameters(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"q-{uuid.uuid4().hex}.sql")
+    _write(path, "SELECT anime_id\nFROM entries_f\nWHERE user_name = :name\n")
+    spark.createDataFrame([("NA", 1), ("x", 2)], "user_name string, anime_id bigint").createOrReplaceTempView("entries_f")
+    from reelrank.sources.sql import run_sql_file
+
+    assert [r.anime_id for r in run_sql_file(spark, path, {"name": "NA"}).collect()] == [1]
