@@ -1,73 +1,68 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A hash join sends every row of a key to one task, so a bulk-import account with a third of
-all ratings would make one task read a third of the data. ``hot_keys`` finds the few keys
-holding at least ``min_share`` of a seeded sample (at most ``1 / min_share`` keys, so the
-list is small by construction); ``balanced_join`` joins the rows of those keys against a
-broadcast copy of their matching rows on the other side, with no shuffle, and joins the
-remaining rows normally. Both parts are split by the same fixed key list, so every row is
-in exactly one of them.
+all ratings would make one task read a third of the data. ``hot_keys`` finds, from a seeded
+sample of about ten million rows, the keys estimated to hold more rows than one task should
+take (at most ``MAX_HOT_KEYS`` of them, so the list is small by construction);
+``balanced_join`` joins the rows of those keys against a broadcast copy of their matching
+rows on the other side, with no shuffle, and joins the remaining rows normally. Both parts
+are split by the same fixed key list, so every row is in exactly one of them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.columns import SEED
 
-# Keys holding at least this share of the sampled rows are treated as hot.
-MIN_SHARE = 0.002
-# Share of rows sampled to find hot keys.
-SAMPLE_FRACTION = 0.01
+# A key estimated to hold this many rows or more is split off from the shuffled join.
+HOT_ROWS = 5_000_000
+# Rows sampled to estimate key sizes.
+SAMPLE_ROWS = 10_000_000
+# Most keys split off; their partner rows are broadcast.
+MAX_HOT_KEYS = 1000
 # Largest number of matching rows on the other side that is broadcast for the hot keys.
 MAX_HOT_PARTNER_ROWS = 2_000_000
-
-
 # Inputs the optimizer estimates below this size are joined plainly: even a key holding all
 # of their rows fits one task.
 MIN_SPLIT_BYTES = 1 << 30
 
+_WIDTHS = {T.IntegerType: 4, T.LongType: 8, T.DoubleType: 8, T.StringType: 20, T.BooleanType: 1, T.TimestampType: 8, T.DateType: 4}
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def estimated_rows(df: DataFrame) -> int:
+    """Row count from the optimizer's statistics, or its size over an estimated row width."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    if stats.rowCount().isDefined():
+        return int(str(stats.rowCount().get()))
+    width = 8 + sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields)
+    return max(1, estimated_bytes(df) // width)
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
-    min_share: float = MIN_SHARE,
-    fraction: float = SAMPLE_FRACTION,
-    min_rows: int = 1_000_000,
+    hot_rows: int = HOT_ROWS,
+    fraction: float | None = None,
+    max_keys: int = MAX_HOT_KEYS,
     seed: int = SEED,
 ) -> list:
-    """Non-null values of ``key`` holding at least ``min_share`` of a ``fraction`` sample of
-    ``df`` and an estimated ``min_rows`` rows in all; below that size a key fits one task
-    anyway. Each task sends on only its own heavy candidates, so the shuffle is tiny."""
+    """Non-null values of ``key`` estimated from a seeded sample to hold ``hot_rows`` rows or
+    more, largest first, at most ``max_keys``. The sample fraction defaults to about
+    ``SAMPLE_ROWS`` rows of ``df``; only the sample is grouped."""
+    if fraction is None:
+        fraction = min(1.0, SAMPLE_ROWS / estimated_rows(df))
     sampled = df.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).sample(False, fraction, seed)
-    key_type = df.schema[key].dataType
-    local_floor = min_share / 2
-
-    def heavy(batches):
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for k, c in pdf["__k"].value_counts().items():
-                counts[k] = counts.get(k, 0) + int(c)
-        keep = [(k, c) for k, c in counts.items() if c >= local_floor * rows]
-        yield pd.DataFrame({"__k": [k for k, _ in keep], "__c": pd.Series([c for _, c in keep], dtype="int64")})
-
-    schema = T.StructType([T.StructField("__k", key_type), T.StructField("__c", T.LongType())])
-    total = sampled.count()
-    if total == 0:
-        return []
-    floor = max(min_share * total, min_rows * fraction)
-    est = sampled.mapInPandas(heavy, schema).groupBy("__k").agg(F.sum("__c").alias("__c"))
-    top = est.where(F.col("__c") >= floor).orderBy(F.col("__c").desc()).limit(int(1 / min_share))
+    floor = max(hot_rows * fraction, 10.0)
+    counted = sampled.groupBy("__k").agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") >= floor)
+    top = counted.orderBy(F.col("__c").desc(), F.col("__k")).limit(int(max_keys))
     return [r["__k"] for r in top.collect()]
 
 

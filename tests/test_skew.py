@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import balanced_join, estimated_bytes, hot_keys
+from reelrank.operators.skew import balanced_join, estimated_bytes, estimated_rows, hot_keys
 
 from helpers import bag
 
@@ -27,8 +27,9 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_bulk_account(skewed):
     rows, _ = skewed
-    assert hot_keys(rows, "user_name", min_rows=100, fraction=0.2) == ["bulk_account"]
-    assert hot_keys(rows, "user_name", min_rows=10**9) == []
+    assert hot_keys(rows, "user_name", hot_rows=1000, fraction=0.2) == ["bulk_account"]
+    assert hot_keys(rows, "user_name", hot_rows=10**9) == []
+    assert hot_keys(rows, "user_name", hot_rows=1000) == ["bulk_account"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -46,6 +47,7 @@ def test_balanced_join_equals_plain_join(skewed, how):
 def test_size_estimate_needs_no_job(skewed):
     rows, _ = skewed
     assert estimated_bytes(rows) > 0
+    assert estimated_rows(rows) > 0
 
 
 @pytest.mark.parametrize("name", ["build_rating_facts", "filter_ratings", "holdout_split", "user_item_counts"])
@@ -60,7 +62,7 @@ def test_jobs_with_hot_members_split_match_sql(spark, monkeypatch, name):
     found = []
 
     def spy(df, key, **kw):
-        keys = hot_keys(df, key, min_rows=50, fraction=0.5)
+        keys = hot_keys(df, key, hot_rows=500, fraction=0.5)
         found.extend(keys)
         return keys
 
