@@ -109,3 +109,9 @@ class TableStore:
         df.createOrReplaceTempView(view or name)
         return df
 
+    def store_query(self, name: str, sql: str, args: dict | None = None) -> DataFrame:
+        """Run ``sql`` (values bound from ``args``), store its result as table ``name``,
+        replacing an earlier one, and register it for SQL under that name."""
+        self.replace(self.spark.sql(sql, args=args or {}), name)
+        return self.register(name)
+

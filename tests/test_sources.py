@@ -143,3 +143,13 @@ def test_sql_file_runs_with_parameters(spark, scratch_dir):
     from reelrank.sources.sql import run_sql_file
 
     assert [r.anime_id for r in run_sql_file(spark, path, {"name": "NA"}).collect()] == [1]
+
+
+def test_store_query_result_is_a_named_table(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, f"sq-{uuid.uuid4().hex}"))
+    spark.createDataFrame([(1, 5), (2, 7), (3, 9)], "anime_id bigint, score int").createOrReplaceTempView("scores_q")
+    out = store.store_query("high_scores", "SELECT anime_id, score FROM scores_q WHERE score > :lo", {"lo": 6})
+    assert out.schema.simpleString() == "struct<anime_id:bigint,score:int>"
+    assert sorted(r.anime_id for r in spark.table("high_scores").collect()) == [2, 3]
+    store.store_query("high_scores", "SELECT anime_id, score FROM scores_q WHERE score > :lo", {"lo": 8})
+    assert [r.anime_id for r in spark.table("high_scores").collect()] == [3]
