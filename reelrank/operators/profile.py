@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import genre_tags
-from reelrank.operators.keys import _running_offsets
 from reelrank.sources.tables import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -23,44 +22,11 @@ def user_activity(ratings: DataFrame, user_col: str = "user_id") -> DataFrame:
 
 def exact_quantiles(values: DataFrame, col: str, qs=QUARTILES, names=None) -> DataFrame:
     """One row of exact quantiles of ``col`` (nulls ignored), interpolated linearly at
-    position ``q * (n - 1)`` of the sorted values; null when there are no values.
-
-    The values are range-partitioned and sorted in parallel; the global position of a value
-    is its partition's offset plus its place in the partition, so no task holds more than
-    one partition. Columns are named by ``names`` (default ``p25`` style).
-    """
+    position ``q * (n - 1)`` of the sorted values; null when there are no values. Columns
+    are named by ``names`` (default ``p25`` style). See ``column_quantiles``."""
     names = names or [f"p{int(round(q * 100))}" for q in qs]
-    # The tie-breaker spreads a value held by many rows over several range partitions.
-    v = values.select(F.col(col).cast("double").alias("__v"), F.monotonically_increasing_id().alias("__tie")).where(
-        F.col("__v").isNotNull()
-    )
-    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        v.repartitionByRange(parts, "__v", "__tie")
-        .sortWithinPartitions("__v", "__tie")
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-    )
-    ranged = cut_lineage(ranged)
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    offsets = _running_offsets(sizes, ["__part"], "__n")
-    total = sizes.agg(F.sum("__n")).scalar()
-    pos = ranged.join(F.broadcast(offsets.select("__part", "__first", "__offset")), "__part").select(
-        "__v", (F.col("__offset") + F.col("__mid") - F.col("__first")).alias("__pos")
-    )
-    aggs = []
-    for q, name in zip(qs, names):
-        at = F.lit(float(q)) * (total - F.lit(1))
-        lo = F.floor(at)
-        frac = at - lo
-        v_lo = F.max(F.when(F.col("__pos") == lo, F.col("__v")))
-        v_hi = F.max(F.when(F.col("__pos") == lo + F.lit(1), F.col("__v")))
-        aggs.append(F.when(frac > 0, v_lo + frac * (v_hi - v_lo)).otherwise(v_lo).alias(name))
-    lo_positions = [F.floor(F.lit(float(q)) * (total - F.lit(1))) for q in qs]
-    wanted = F.lit(False)
-    for lo in lo_positions:
-        wanted = wanted | (F.col("__pos") == lo) | (F.col("__pos") == lo + F.lit(1))
-    return pos.where(wanted).agg(*aggs)
+    long = column_quantiles(values, [col], qs)
+    return long.agg(*[F.max(F.when(F.col("q") == F.lit(float(q)), F.col("value"))).alias(n) for q, n in zip(qs, names)])
 
 
 def activity_quartiles(ratings: DataFrame, user_col: str = "user_id") -> DataFrame:
@@ -77,30 +43,90 @@ def activity_quartiles(ratings: DataFrame, user_col: str = "user_id") -> DataFra
 SUMMARY_STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
+def column_quantiles(df: DataFrame, cols: list[str], qs=QUARTILES) -> DataFrame:
+    """Exact interpolated quantiles of several columns in one distributed sort: rows
+    (column, q, value). Values are stacked as (column, value) pairs, range-sorted with a
+    row-position tie-breaker (so a common value spreads over several partitions) and
+    written once; a value's rank within its column is its segment's offset plus its place
+    in the partition."""
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).cast("double").alias("__v")) for c in cols])).alias("__s")
+    ).select("__s.*").where(F.col("__v").isNotNull()).withColumn("__tie", F.monotonically_increasing_id())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["__col", "__v", "__tie"]
+    ranged = (
+        stacked.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+    )
+    ranged = cut_lineage(ranged)
+    sizes = ranged.groupBy("__part", "__col").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    w = Window.partitionBy("__col").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    totals = sizes.groupBy("__col").agg(F.sum("__n").alias("__total"))
+    pos = ranged.join(F.broadcast(offsets.select("__part", "__col", "__first", "__offset")), ["__part", "__col"]).select(
+        "__col", "__v", (F.col("__offset") + F.col("__mid") - F.col("__first")).alias("__pos")
+    )
+    at = {q: F.lit(float(q)) * (F.col("__total") - F.lit(1)) for q in qs}
+    wanted = F.lit(False)
+    for q in qs:
+        lo = F.floor(at[q])
+        wanted = wanted | (F.col("__pos") == lo) | (F.col("__pos") == lo + F.lit(1))
+    near = pos.join(F.broadcast(totals), "__col").where(wanted)
+    aggs = []
+    for i, q in enumerate(qs):
+        lo = F.floor(at[q])
+        aggs += [
+            F.max(F.when(F.col("__pos") == lo, F.col("__v"))).alias(f"lo{i}"),
+            F.max(F.when(F.col("__pos") == lo + F.lit(1), F.col("__v"))).alias(f"hi{i}"),
+            F.first(at[q] - lo).alias(f"fr{i}"),
+        ]
+    picked = near.groupBy("__col").agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(float(q)).alias("q"),
+                F.when(F.col(f"fr{i}") > 0, F.col(f"lo{i}") + F.col(f"fr{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}")))
+                .otherwise(F.col(f"lo{i}"))
+                .alias("value"),
+            )
+            for i, q in enumerate(qs)
+        ]
+    )
+    return picked.select(F.col("__col").alias("column"), F.inline(rows))
+
+
 def numeric_summary(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Rows ``statistic`` x columns: count, mean, sample std, min, quartiles, max over the
-    non-null values of each column, as doubles. Quartiles are exact (distributed sort) or,
-    with ``exact=False``, ``percentile_approx`` within ``1/accuracy`` rank error.
+    non-null values of each column, as doubles. Quartiles are exact (one distributed sort for
+    all columns) or, with ``exact=False``, ``percentile_approx`` within ``1/accuracy`` rank
+    error. A statistic over no values, or std over one value, is null.
 
-    Each column's statistics are computed as one-row aggregates, turned into long rows
+    The moments of all columns come from one aggregate; everything is turned into long rows
     (statistic, column, value) and pivoted, so no join of results is needed."""
-    longs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        stats = [
-            ("count", F.count(x).cast("double")),
-            ("mean", F.avg(x)),
-            ("std", F.stddev_samp(x)),
-            ("min", F.min(x)),
-            ("max", F.max(x)),
-        ]
-        if exact:
-            quart = exact_quantiles(df, c, QUARTILES, ["q25", "q50", "q75"])
-        else:
-            quart = df.agg(*[F.percentile_approx(x, q, accuracy).alias(f"q{int(q * 100)}") for q in QUARTILES])
-        moments = df.agg(*[e.alias(name) for name, e in stats])
-        longs.append(_to_long(moments, [n for n, _ in stats], c))
-        longs.append(_to_long(quart.select(F.col("q25").alias("25%"), F.col("q50").alias("50%"), F.col("q75").alias("75%")), ["25%", "50%", "75%"], c))
+    stats = {
+        "count": lambda x: F.count(x).cast("double"),
+        "mean": F.avg,
+        "std": F.stddev_samp,
+        "min": F.min,
+        "max": F.max,
+    }
+    moments = df.agg(*[fn(F.col(c).cast("double")).alias(f"{name}|{c}") for c in cols for name, fn in stats.items()])
+    longs = [_to_long(moments, [(f"{name}|{c}", name, c) for c in cols for name in stats])]
+    names = {0.25: "25%", 0.5: "50%", 0.75: "75%"}
+    if exact:
+        quart = column_quantiles(df, cols, QUARTILES).select(
+            F.create_map(*[x for q, n in names.items() for x in (F.lit(q), F.lit(n))])[F.col("q")].alias("statistic"),
+            "column",
+            "value",
+        )
+        longs.append(quart)
+    else:
+        approx = df.agg(
+            *[F.percentile_approx(F.col(c).cast("double"), q, accuracy).alias(f"{names[q]}|{c}") for c in cols for q in QUARTILES]
+        )
+        longs.append(_to_long(approx, [(f"{names[q]}|{c}", names[q], c) for c in cols for q in QUARTILES]))
     long = longs[0]
     for other in longs[1:]:
         long = long.unionByName(other)
@@ -109,9 +135,15 @@ def numeric_summary(df: DataFrame, cols: list[str], exact: bool = True, accuracy
     return wide.orderBy(order).select("statistic", *cols)
 
 
-def _to_long(one_row: DataFrame, names: list[str], column: str) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(n).alias("statistic"), F.col(f"`{n}`").cast("double").alias("value")) for n in names])
-    return one_row.select(F.inline(rows)).select("statistic", F.lit(column).alias("column"), "value")
+def _to_long(one_row: DataFrame, items: list[tuple[str, str, str]]) -> DataFrame:
+    """(source column, statistic, column) triples of a one-row frame as long rows."""
+    rows = F.array(
+        *[
+            F.struct(F.lit(stat).alias("statistic"), F.lit(col).alias("column"), F.col(f"`{src}`").cast("double").alias("value"))
+            for src, stat, col in items
+        ]
+    )
+    return one_row.select(F.inline(rows))
 
 
 def recent_users(members: DataFrame, n: int = 5) -> DataFrame:
