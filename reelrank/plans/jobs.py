@@ -23,7 +23,7 @@ from reelrank.operators import sketches as K
 from reelrank.plans import ingest as I
 from reelrank.plans import model as M
 from reelrank.sources.sql import run_sql
-from reelrank.sources.tables import TableStore, cut_lineage, input_path, read_input
+from reelrank.sources.tables import TableStore, cut_lineage, read_input
 from reelrank.streaming import ratings as R
 
 DEFAULT_K = 500
