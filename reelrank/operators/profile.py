@@ -262,3 +262,11 @@ def title_score_summary(ratings: DataFrame, titles: DataFrame, item_col="anime_i
     )
     names = titles.select(item_col, "title")
     return per_title.join(names, item_col, "left").select(item_col, "title", "ratings", "raters", "mean_score")
+
+
+def member_status_mix(entries: DataFrame) -> DataFrame:
+    """Raw entries per member name and exact status text, with the member's share of its
+    own entries in that status: bulk-import accounts and unusual lists stand out before any
+    filtering. The share's window runs over the grouped rows, at most one per status text."""
+    g = entries.groupBy("user_name", "status").agg(F.count(F.lit(1)).alias("rows"))
+    return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("user_name")))

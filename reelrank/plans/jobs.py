@@ -332,6 +332,11 @@ def latest_list_state(spark: SparkSession, folder: str) -> DataFrame:
     return P.latest_entries(positioned, ["__file", "__row"])
 
 
+def member_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw list entries per member name and exact status, with the share of the member's entries."""
+    return P.member_status_mix(read_input(spark, folder, "list_entries"))
+
+
 def title_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per rated title: catalog title, completed ratings, distinct raters and mean score."""
     return P.title_score_summary(known_facts(spark, folder), read_input(spark, folder, "titles"))
