@@ -15,6 +15,7 @@ from reelrank.plans import ingest
 
 @pytest.fixture(scope="module")
 def profiles_scan(spark, scratch_dir):
+    # Member profiles made up for the test; 'NA' is a member's name, not a missing value.
     rows = [
         ("carol", "u/carol", "2022-03-01", None, None, None, "2020-01-01", 10.0),
         ("alice", "u/alice", "2022-03-03", None, None, None, "2020-01-01", 2.0),
@@ -61,6 +62,7 @@ def test_recent_users_and_summary(profiles_scan):
 
 def test_rating_facts_cleaning(spark, profiles_scan):
     members = ingest.member_dimension(profiles_scan)
+    # List entries made up for the test, with the dirty variants the load must drop.
     entries = spark.createDataFrame(
         [
             ("carol", 10, 8.0, "completed"),

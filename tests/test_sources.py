@@ -66,6 +66,7 @@ def test_shard_missing_column_raises(spark, scratch_dir):
 
 def test_tolerant_csv_skips_long_pads_short(spark, scratch_dir):
     path = os.path.join(scratch_dir, f"tol-{uuid.uuid4().hex}", "AnimeList.csv")
+    # Deliberately broken lines made up for the test: one short, two long (one by an empty field).
     _write(path, 'a,b,c\n1,2,3\n4,5\n6,7,8,9\n"x,y",z,w\n10,11,12,\n')
     schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
     full = sorted(map(tuple, delimited.read_tolerant_csv(spark, path, schema).collect()))
@@ -77,6 +78,7 @@ def test_tolerant_csv_skips_long_pads_short(spark, scratch_dir):
 
 def test_folder_registration_and_previews(spark, scratch_dir):
     folder = os.path.join(scratch_dir, f"dir-{uuid.uuid4().hex}")
+    # Small files made up for the test; the last AnimeList line is deliberately too long.
     _write(os.path.join(folder, "AnimeList.csv"), "id,genre\n1,Action\n2,\n3,a,b\n")
     _write(os.path.join(folder, "user.csv"), "name\nNA\n")
     _write(os.path.join(folder, "AnimeList_cleaned.csv"), "id\n1\n")
