@@ -270,3 +270,35 @@ def member_status_mix(entries: DataFrame) -> DataFrame:
     filtering. The share's window runs over the grouped rows, at most one per status text."""
     g = entries.groupBy("user_name", "status").agg(F.count(F.lit(1)).alias("rows"))
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("user_name")))
+
+
+def title_listing_conflicts(titles: DataFrame, listing: DataFrame) -> DataFrame:
+    """Listed titles whose second export disagrees with the catalog on the title text, the
+    media type or the episode count (nulls compare equal to nulls only). Repeated listing
+    lines count once; ids missing from the catalog are left out."""
+    cat = titles.select(
+        "anime_id",
+        F.col("title").alias("catalog_title"),
+        F.col("media_type").alias("catalog_media_type"),
+        F.col("episodes").alias("catalog_episodes"),
+    )
+    lst = listing.select(
+        "anime_id",
+        F.col("title").alias("listing_title"),
+        F.col("media_type").alias("listing_media_type"),
+        F.col("episodes").alias("listing_episodes"),
+    ).distinct()
+    same = (
+        F.col("catalog_title").eqNullSafe(F.col("listing_title"))
+        & F.col("catalog_media_type").eqNullSafe(F.col("listing_media_type"))
+        & F.col("catalog_episodes").eqNullSafe(F.col("listing_episodes"))
+    )
+    return cat.join(lst, "anime_id").where(~same).select(
+        "anime_id",
+        "catalog_title",
+        "listing_title",
+        "catalog_media_type",
+        "listing_media_type",
+        "catalog_episodes",
+        "listing_episodes",
+    )

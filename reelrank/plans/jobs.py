@@ -337,6 +337,11 @@ def member_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     return P.member_status_mix(read_input(spark, folder, "list_entries"))
 
 
+def title_listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose second export disagrees with the catalog on title, media type or episodes."""
+    return P.title_listing_conflicts(read_input(spark, folder, "titles"), read_input(spark, folder, "title_listing"))
+
+
 def title_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per rated title: catalog title, completed ratings, distinct raters and mean score."""
     return P.title_score_summary(known_facts(spark, folder), read_input(spark, folder, "titles"))
