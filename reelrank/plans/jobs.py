@@ -23,7 +23,7 @@ from reelrank.operators import sketches as K
 from reelrank.plans import ingest as I
 from reelrank.plans import model as M
 from reelrank.sources.sql import run_sql
-from reelrank.sources.tables import TableStore, cut_lineage, read_input
+from reelrank.sources.tables import TableStore, cut_lineage, input_path, read_input
 from reelrank.streaming import ratings as R
 
 DEFAULT_K = 500
@@ -425,6 +425,13 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _entries_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw entries as a stream: the table's folder when it is one, else the single
+    ``list_entries.parquet`` file of ``folder``."""
+    path = input_path(folder, "list_entries")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        return R.entry_stream(spark, path)
     return R.entry_stream(spark, folder, file_glob="list_entries.parquet")
 
 
