@@ -111,3 +111,15 @@ def test_hot_member_name_is_resolved_without_shuffle(spark):
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "bulk_account" in plan
+
+
+def test_member_sample_filters_before_any_shuffle(spark):
+    df = S.filter_sampled(jobs.known_facts(spark, sf_dir("sf0.01")), sample_percent=50.0, top_popular=100)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    md5_lines = [i for i, line in enumerate(plan.splitlines()) if "md5" in line]
+    assert md5_lines, "the hash sample is not in the plan"
+    # the sample predicate sits below the member-count aggregation, next to the scan
+    lines = plan.splitlines()
+    assert any("Filter" in lines[i] for i in md5_lines)
+    agg = [i for i, line in enumerate(lines) if "HashAggregate" in line and "count" in line]
+    assert agg and max(md5_lines) > min(agg)
