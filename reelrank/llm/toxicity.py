@@ -1,7 +1,8 @@
 """Toxicity by nearest labelled examples under TF-IDF cosine.
 
-Terms that labelled examples use differently by class form the vocabulary; their document
-frequencies are counted over the whole table. The examples are held in an inverted index whose
+Terms are words and, since insults are inflected and compounded, the beginnings of words. Those
+that labelled examples use differently by class form the vocabulary; their document frequencies
+are counted over the whole table. The examples are held in an inverted index whose
 postings are split into blocks of neighbouring examples with the highest weight of each term
 per block. A text visits blocks in the order of what they could score at most and stops when
 no block left can hold a nearer example, so the nearest ones are exact. They vote in proportion
@@ -22,8 +23,9 @@ from reelrank.sources.tables import cut_lineage
 
 EXAMPLES = 20_000
 TERMS = 4096
-LEAST_EXAMPLES = 4
-LEAST_CHI2 = 20.0
+LEAST_EXAMPLES = 6
+LEAST_CHI2 = 40.0
+BEGINNINGS = (4, 5, 6, 7)
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 BLOCK = 64
@@ -32,11 +34,17 @@ WORD = re.compile(r"\w+")
 SCHEMA = "doc_id bigint, score double, predicted int, evidence array<bigint>"
 
 
+def word_terms(word: str) -> list[str]:
+    """The word, and its beginnings marked by a hyphen."""
+    return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
+
+
 def _term_counts():
     def step(labels, bodies):
         seen = {0: Counter(), 1: Counter()}
         for label, text in zip(labels, bodies):
-            seen[label].update(set(WORD.findall((text or "").lower())))
+            words = set(WORD.findall((text or "").lower()))
+            seen[label].update({t for w in words for t in word_terms(w)})
         terms = list(seen[0].keys() | seen[1].keys())
         return {"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]}
 
@@ -63,10 +71,17 @@ def term_vectors(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     number = {t: i for i, t in enumerate(vocabulary)}
 
     def make():
+        known: dict[str, list[int]] = {}
+
         def step(ids, bodies):
             out = {"doc_id": ids, "terms": [], "counts": []}
             for text in bodies:
-                found = Counter(number[w] for w in WORD.findall((text or "").lower()) if w in number)
+                words = WORD.findall((text or "").lower())
+                if len(known) > 500_000:
+                    known.clear()
+                for w in set(words).difference(known):
+                    known[w] = [number[t] for t in word_terms(w) if t in number]
+                found = Counter(t for w in words for t in known[w])
                 terms = sorted(found)
                 out["terms"].append(terms)
                 out["counts"].append([found[t] for t in terms])
