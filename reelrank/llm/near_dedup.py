@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
 from reelrank.llm.frames import map_batches, table, texts
+from reelrank.llm.hashing import GOLDEN, MULTIPLIERS, mix
 from reelrank.sources.tables import cut_lineage
 
 WORDS = 5
@@ -33,17 +34,6 @@ ROWS = 7
 WORD = re.compile(r"\w+")
 CELLS = 1_500_000
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """A bijective 64-bit hash of each element."""
-    x = (x ^ (x >> np.uint64(30))) * _MIX[0]
-    x = (x ^ (x >> np.uint64(27))) * _MIX[1]
-    return x ^ (x >> np.uint64(31))
-
-
 class Shingler:
     """Distinct hashed word runs of texts; words are hashed once per task."""
 
@@ -62,7 +52,7 @@ class Shingler:
         n = max(len(h) - self.words + 1, min(len(h), 1))
         run = np.full(n, len(h) if n == 1 else self.words, np.uint64)
         for j in range(min(self.words, len(h))):
-            run = mix(run * _GOLDEN + h[j : j + n])
+            run = mix(run * GOLDEN + h[j : j + n])
         return np.unique(run)
 
 
@@ -93,7 +83,7 @@ def _regions(elements: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarr
         return elements, np.ones(len(elements))
     units = np.ceil(weights).astype(np.int64)
     level = np.arange(units.sum()) - np.repeat(np.cumsum(units) - units, units)
-    return np.repeat(elements, units) + level.astype(np.uint64) * _MIX[0], np.minimum(np.repeat(weights, units) - level, 1)
+    return np.repeat(elements, units) + level.astype(np.uint64) * MULTIPLIERS[0], np.minimum(np.repeat(weights, units) - level, 1)
 
 
 def _throw(element, height, owner, mass, size: int, ranks: float) -> np.ndarray:
@@ -109,13 +99,13 @@ def _throw(element, height, owner, mass, size: int, ranks: float) -> np.ndarray:
         mean = float(np.mean(reach[owner[live]] - at[live]))
         throws = max(1, min(int(mean) + 1, CELLS // live.size + 1))
         number = step[live, None] + np.arange(throws, dtype=np.uint64)
-        dart = mix(element[live, None] + (number + np.uint64(1)) * _GOLDEN)
+        dart = mix(element[live, None] + (number + np.uint64(1)) * GOLDEN)
         rank = at[live, None] + np.cumsum(-np.log((dart >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54), axis=1)
         at[live] = rank[:, -1]
         step[live] += np.uint64(throws)
         # All darts count, also those past the reach: an earlier one always wins.
         hit = np.nonzero(rank <= reach[owner[live], None])
-        face = mix(dart[hit] ^ _GOLDEN)
+        face = mix(dart[hit] ^ GOLDEN)
         low = (face >> np.uint64(40)).astype(float) * 2.0**-24 < height[live[hit[0]]]
         cell = owner[live[hit[0]]] * size + (face & np.uint64(0xFFFFF)).astype(np.int64) % size
         scaled = np.minimum(rank[hit] * 2.0**24, 2.0**40 - 1).astype(np.uint64)
@@ -137,9 +127,9 @@ def _throw(element, height, owner, mass, size: int, ranks: float) -> np.ndarray:
 def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per row and band; keys of different bands do not meet."""
     parts = signatures.reshape(len(signatures), bands, rows)
-    key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * _GOLDEN, parts.shape[:2])
+    key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * GOLDEN, parts.shape[:2])
     for j in range(rows):
-        key = mix(key * _MIX[1] + parts[:, :, j])
+        key = mix(key * MULTIPLIERS[1] + parts[:, :, j])
     return key.view(np.int64) if key.flags.c_contiguous else np.ascontiguousarray(key).view(np.int64)
 
 
