@@ -4,9 +4,9 @@ Terms are words and, since insults are inflected and compounded, the beginnings
 that labelled examples use differently by class form the vocabulary; their document frequencies
 are counted over the whole table. The examples are held in an inverted index whose
 postings are split into blocks of neighbouring examples with the highest weight of each term
-per block. A text visits blocks in the order of what they could score at most and stops when
-no block left can hold a nearer example, so the nearest ones are exact. They vote in proportion
-to their cosine, and the votes are calibrated on the examples, each scored without itself.
+per block. A text is first compared with the blocks that could score highest, then with every
+block that could still hold a nearer example and with no other, so the nearest ones are exact. They vote in proportion
+to their cosine, and the votes are calibrated on some thousand of the examples, each scored without itself.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from reelrank.llm.frames import bounded_sample, fold, map_batches, table, texts
 from reelrank.sources.tables import cut_lineage
 
 EXAMPLES = 20_000
-TERMS = 4096
+TERMS = 512
+CALIBRATED = 3000
 LEAST_EXAMPLES = 6
 LEAST_CHI2 = 40.0
 BEGINNINGS = (4, 5, 6, 7)
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 BLOCK = 64
+FIRST_BLOCKS = 4
 WORD = re.compile(r"\w+")
 
 SCHEMA = "doc_id bigint, score double, predicted int, evidence array<bigint>"
@@ -111,8 +113,7 @@ class ExampleIndex:
         self.highest = np.zeros((len(posts), self.blocks))
         for t, rows in enumerate(self.rows):
             np.maximum.at(self.highest[t], rows // block, self.weights[t])
-        edges = np.arange(self.blocks + 1) * block
-        self.cuts = [np.searchsorted(rows, edges) for rows in self.rows]
+        self.block_of = [rows // block for rows in self.rows]
 
     def weigh(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         terms = np.asarray(terms, np.int64)
@@ -128,24 +129,25 @@ class ExampleIndex:
         bound = np.zeros(self.blocks)
         for t, w in zip(terms, q):
             bound += w * self.highest[t]
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            full = len(rows) == k
-            if bound[b] <= 0 or full and bound[b] < scores[-1]:
-                break
-            if full and bound[b] == scores[-1] and b * self.block > rows[-1]:
-                continue
-            dots = np.zeros(self.block)
-            for t, w in zip(terms, q):
-                s, e = self.cuts[t][b], self.cuts[t][b + 1]
-                dots[self.rows[t][s:e] - b * self.block] += w * self.weights[t][s:e]
-            new = np.nonzero(dots > 0)[0]
-            rows, scores = np.concatenate([rows, new + b * self.block]), np.concatenate([scores, dots[new]])
-            if without is not None:
-                rows, scores = rows[self.ids[rows] != without], scores[self.ids[rows] != without]
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        rows, scores = self._best(terms, q, first, k, without)
+        more = bound >= scores[-1] if len(rows) == k else bound > 0
+        return (rows, scores) if (first | ~more).all() else self._best(terms, q, first | more, k, without)
+
+    def _best(self, terms, q, blocks: np.ndarray, k: int, without: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest rows of the marked blocks."""
+        dots = np.zeros(len(self.ids))
+        for t, w in zip(terms, q):
+            here = blocks[self.block_of[t]]
+            dots[self.rows[t][here]] += w * self.weights[t][here]
+        rows = np.nonzero(dots > 0)[0]
+        if without is not None:
+            rows = rows[self.ids[rows] != without]
+        if len(rows) > k:
+            rows = rows[dots[rows] >= np.partition(dots[rows], len(rows) - k)[len(rows) - k]]
+        rows = rows[np.lexsort((rows, -dots[rows]))[:k]]
+        return rows, dots[rows]
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         return float(scores @ self.labels[rows] / scores.sum())
@@ -187,7 +189,7 @@ def score_toxicity(
     index = ExampleIndex(*([known[c][i] for i in some] for c in ("doc_id", "label")), [(known["terms"][i], known["counts"][i]) for i in some], idf)
     base = (sum(none) + 0.5 * any(none)) / (len(none) + 1)
     votes, labels = [], []
-    for i in some:
+    for i in some[:: -(-len(some) // CALIBRATED) or 1]:
         rows, scores = index.nearest(known["terms"][i], known["counts"][i], neighbours, known["doc_id"][i])
         if len(rows):
             votes.append(index.vote(rows, scores))
