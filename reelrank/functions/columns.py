@@ -70,10 +70,18 @@ def rmse(label: str | Column, prediction: str | Column) -> Column:
     return F.sqrt(F.avg(squared_error(label, prediction)))
 
 
+def utc_wall_time(c: str | Column) -> Column:
+    """A timestamp's date and time in UTC, without a zone, counted from the epoch: hours that a
+    session's zone skips or repeats do not matter."""
+    seconds = F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+
+
 def utc_text(c: str | Column) -> Column:
     """Timestamp as its UTC value written 'YYYY-MM-DD HH:MM:SS.ffffff', whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    fraction = F.lpad(F.pmod(F.unix_micros(_col(c)), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(utc_wall_time(c).cast("string"), 1, 19), F.lit("."), fraction)
 
 
 _KEPT_TYPES = (

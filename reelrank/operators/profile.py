@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import genre_tags
+from reelrank.operators.skew import balanced_join
 from reelrank.sources.tables import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -113,7 +114,8 @@ def numeric_summary(df: DataFrame, cols: list[str], exact: bool = True, accuracy
         "max": F.max,
     }
     moments = df.agg(*[fn(F.col(c).cast("double")).alias(f"{name}|{c}") for c in cols for name, fn in stats.items()])
-    longs = [_to_long(moments, [(f"{name}|{c}", name, c) for c in cols for name in stats])]
+    fixed = df.sparkSession.createDataFrame([(s, cols[0], None) for s in SUMMARY_STATS], "statistic string, column string, value double")
+    longs = [fixed, _to_long(moments, [(f"{name}|{c}", name, c) for c in cols for name in stats])]
     names = {0.25: "25%", 0.5: "50%", 0.75: "75%"}
     if exact:
         quart = column_quantiles(df, cols, QUARTILES).select(
@@ -130,7 +132,7 @@ def numeric_summary(df: DataFrame, cols: list[str], exact: bool = True, accuracy
     long = longs[0]
     for other in longs[1:]:
         long = long.unionByName(other)
-    wide = long.groupBy("statistic").pivot("column", list(cols)).agg(F.first("value"))
+    wide = long.groupBy("statistic").pivot("column", list(cols)).agg(F.max("value"))
     order = F.array_position(F.array(*[F.lit(s) for s in SUMMARY_STATS]), F.col("statistic"))
     return wide.orderBy(order).select("statistic", *cols)
 
@@ -200,7 +202,7 @@ def duplicate_profiles(profiles: DataFrame, key: str = "user_name") -> DataFrame
 
 def unmatched_names(kept_entries: DataFrame, profiles: DataFrame, key: str = "user_name") -> DataFrame:
     """Entries whose name matches no profile exactly (anti-join)."""
-    return kept_entries.join(profiles.select(key), key, "left_anti")
+    return balanced_join(kept_entries, profiles.select(key), [key], "left_anti", key)
 
 
 def rows_per_name(entries: DataFrame, key: str = "user_name") -> DataFrame:
@@ -209,10 +211,8 @@ def rows_per_name(entries: DataFrame, key: str = "user_name") -> DataFrame:
 
 def orphan_title_ratings(ratings: DataFrame, titles: DataFrame, item_col="anime_id", user_col="user_id") -> DataFrame:
     """Ratings of titles missing from the catalog, per title: rows and distinct raters."""
-    orphans = ratings.join(titles.select(item_col), item_col, "left_anti")
-    return orphans.groupBy(item_col).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(user_col).alias("raters")
-    )
+    per_title = ratings.groupBy(item_col).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(user_col).alias("raters"))
+    return per_title.join(titles.select(item_col), item_col, "left_anti")
 
 
 def genre_tag_rows(listing: DataFrame, sep: str = ", ", missing: str = "NONE") -> DataFrame:
@@ -231,8 +231,9 @@ def genre_popularity(ratings: DataFrame, listing: DataFrame, item_col="anime_id"
     """Per tag: rating rows (each counted once per distinct tag of its title) and distinct
     raters. Repeated listing lines count once; unlisted titles count nowhere."""
     pairs = genre_tag_rows(listing).select(item_col, "tag").distinct()
-    joined = ratings.select(user_col, item_col).join(pairs, item_col)
-    return joined.groupBy("tag").agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct(user_col).alias("raters"))
+    rated = ratings.groupBy(user_col, item_col).agg(F.count(F.lit(1)).alias("__rows"))
+    joined = balanced_join(rated, pairs, [item_col], "inner", item_col)
+    return joined.groupBy("tag").agg(F.sum("__rows").alias("ratings"), F.count_distinct(user_col).alias("raters"))
 
 
 def latest_entries(entries: DataFrame, position: list[str]) -> DataFrame:
@@ -254,14 +255,16 @@ def latest_entries(entries: DataFrame, position: list[str]) -> DataFrame:
 
 def title_score_summary(ratings: DataFrame, titles: DataFrame, item_col="anime_id", user_col="user_id", rating_col="score") -> DataFrame:
     """Per rated title: its catalog title (null when missing from the catalog), rating rows,
-    distinct raters and mean score."""
+    distinct raters, rows with a score and their mean score (0 means not scored)."""
+    scored = F.when(F.col(rating_col) > 0, F.col(rating_col).cast("double"))
     per_title = ratings.groupBy(item_col).agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct(user_col).alias("raters"),
-        F.avg(F.col(rating_col).cast("double")).alias("mean_score"),
+        F.count(scored).alias("scored"),
+        F.avg(scored).alias("mean_score"),
     )
     names = titles.select(item_col, "title")
-    return per_title.join(names, item_col, "left").select(item_col, "title", "ratings", "raters", "mean_score")
+    return per_title.join(names, item_col, "left").select(item_col, "title", "ratings", "raters", "scored", "mean_score")
 
 
 def member_status_mix(entries: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Skew. One bulk-import member can hold a large share of all rows, so nothing here runs a
 window over raw rating rows (a window puts a whole member in one task). Per-member and
 per-title measures are aggregated first, which Spark combines map-side before the shuffle,
-and joined back with ``balanced_join``, which joins the rows of hot members against a
-broadcast of their few partner rows. Windows run only over pre-aggregated (member, title)
+and joined back with ``balanced_join``, which spreads the rows of hot members over
+several tasks. Windows run only over pre-aggregated (member, title)
 pairs, at most one row per title a member rated.
 """
 

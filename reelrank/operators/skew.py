@@ -1,101 +1,41 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A hash join sends every row of a key to one task, so a bulk-import account with a third of
-all ratings would make one task read a third of the data. ``hot_keys`` finds, from a seeded
-sample of about ten million rows, the keys estimated to hold more rows than one task should
-take (at most ``MAX_HOT_KEYS`` of them, so the list is small by construction);
-``balanced_join`` joins the rows of those keys against a broadcast copy of their matching
-rows on the other side, with no shuffle, and joins the remaining rows normally. Both parts
-are split by the same fixed key list, so every row is in exactly one of them.
+all ratings would make one task read a third of the data. ``balanced_join`` counts the rows of
+each key first, combined before the shuffle. A key with more rows than an even share of a
+shuffle partition is spread over as many salts as it has such shares, and only its partner
+rows are repeated, once for each salt. There are always fewer such keys than partitions, so
+their list is small at any size, and the same plan runs for every input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelrank.functions.columns import SEED
 
-# A key estimated to hold this many rows or more is split off from the shuffled join.
-HOT_ROWS = 5_000_000
-# Rows sampled to estimate key sizes.
-SAMPLE_ROWS = 10_000_000
-# Most keys split off; their partner rows are broadcast.
-MAX_HOT_KEYS = 1000
-# Largest number of matching rows on the other side that is broadcast for the hot keys.
-MAX_HOT_PARTNER_ROWS = 2_000_000
-# Inputs the optimizer estimates below this size are joined plainly: even a key holding all
-# of their rows fits one task.
-MIN_SPLIT_BYTES = 1 << 30
+def key_salts(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``(__key, __salts)`` of the keys with more rows than ``1 / partitions`` of ``df``: into
+    how many parts of at most that size their rows split. Fewer than ``partitions`` rows."""
+    counts = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
+    share = df.agg(F.count(F.lit(1)) / F.lit(float(partitions))).scalar()
+    return counts.where(F.col("__rows") > share).select("__key", F.ceil(F.col("__rows") / share).cast("int").alias("__salts"))
 
-_WIDTHS = {T.IntegerType: 4, T.LongType: 8, T.DoubleType: 8, T.StringType: 20, T.BooleanType: 1, T.TimestampType: 8, T.DateType: 4}
 
+def balanced_join(left: DataFrame, right: DataFrame, on: list[str], how: str, hot_key: str) -> DataFrame:
+    """``left.join(right, on, how)`` for ``how`` in inner, left, left_semi and left_anti, with
+    the rows of large ``hot_key`` values (one of ``on``) spread over several tasks.
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def estimated_rows(df: DataFrame) -> int:
-    """Row count from the optimizer's statistics, or its size over an estimated row width."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    if stats.rowCount().isDefined():
-        return int(str(stats.rowCount().get()))
-    width = 8 + sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields)
-    return max(1, estimated_bytes(df) // width)
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    hot_rows: int = HOT_ROWS,
-    fraction: float | None = None,
-    max_keys: int = MAX_HOT_KEYS,
-    seed: int = SEED,
-) -> list:
-    """Non-null values of ``key`` estimated from a seeded sample to hold ``hot_rows`` rows or
-    more, largest first, at most ``max_keys``. The sample fraction defaults to about
-    ``SAMPLE_ROWS`` rows of ``df``; only the sample is grouped."""
-    if fraction is None:
-        fraction = min(1.0, SAMPLE_ROWS / estimated_rows(df))
-    sampled = df.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).sample(False, fraction, seed)
-    floor = max(hot_rows * fraction, 10.0)
-    counted = sampled.groupBy("__k").agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") >= floor)
-    top = counted.orderBy(F.col("__c").desc(), F.col("__k")).limit(int(max_keys))
-    return [r["__k"] for r in top.collect()]
-
-
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    how: str,
-    hot_key: str,
-    hot: list | None = None,
-    max_partner_rows: int = MAX_HOT_PARTNER_ROWS,
-) -> DataFrame:
-    """``left.join(right, on, how)`` for ``how`` in inner, left, left_semi and left_anti,
-    with the rows of hot ``hot_key`` values joined against a broadcast of their partners.
-
-    ``hot`` defaults to ``hot_keys(left, hot_key)`` for inputs estimated at
-    ``MIN_SPLIT_BYTES`` or more, and to none below that. When the partners of the hot keys
-    exceed ``max_partner_rows`` the plain join is used (adaptive execution still splits
-    skewed partitions)."""
+    A row's salt is a hash of its values, so a task that runs again deals its rows the same way.
+    A stream is joined plainly: its micro-batches are bounded by the trigger."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if hot is None:
-        # A stream is joined per micro-batch, whose size the stream's trigger bounds.
-        large = not left.isStreaming and estimated_bytes(left) >= MIN_SPLIT_BYTES
-        keys = hot_keys(left, hot_key) if large else []
-    else:
-        keys = hot
-    if not keys:
-        return left.join(right, on, how)
-    is_hot = F.col(hot_key).isin(keys)
-    partners = right.where(is_hot)
-    if partners.count() > max_partner_rows:
+    if left.isStreaming:
         return left.join(right, on, how)
-    hot_part = left.where(is_hot).join(F.broadcast(partners), on, how)
-    cold_part = left.where(~is_hot | F.col(hot_key).isNull()).join(right.where(~is_hot | F.col(hot_key).isNull()), on, how)
-    return hot_part.unionByName(cold_part)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.broadcast(key_salts(left, hot_key, partitions))
+    same = F.col(hot_key).eqNullSafe(F.col("__key"))
+    number = F.coalesce("__salts", F.lit(1))
+    dealt = left.join(salts, same, "left").select(*left.columns, F.pmod(F.xxhash64(*left.columns), number).cast("int").alias("__salt"))
+    repeated = right.join(salts, same, "left").select(*right.columns, F.explode(F.sequence(F.lit(0), number - 1)).alias("__salt"))
+    return dealt.join(repeated, [*on, "__salt"], how).drop("__salt")

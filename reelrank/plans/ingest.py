@@ -65,21 +65,18 @@ def rating_facts(
     item_col: str = "anime_id",
     rating_col: str = "score",
     kept_status: str = KEPT_STATUS,
-    hot_names: list | None = None,
 ) -> DataFrame:
     """Rating fact rows: kept entries, score truncated to int, name resolved to member ids.
 
     Left join on the exact name: an unknown name keeps one row with a null id, a name held
-    by k members gives k rows. The entries of hot names (a bulk-import account; found by
-    ``hot_keys`` on large inputs, or given as ``hot_names``) are resolved against a
-    broadcast of their few member rows; the rest take a normal join, which adaptive
-    execution may broadcast when the member table is small.
+    by k members gives k rows. The entries of a bulk-import account are spread over several
+    tasks (see ``balanced_join``).
     """
     kept = kept_entries(entries, ("user_name", item_col, rating_col, "status"), kept_status).select(
         "user_name", F.col(item_col).cast("bigint").alias(item_col), truncate_score(rating_col).alias(rating_col)
     )
     ids = members.select("user_name", F.col(user_col).cast("int").alias(user_col))
-    return balanced_join(kept, ids, ["user_name"], "left", "user_name", hot_names).select(user_col, item_col, rating_col)
+    return balanced_join(kept, ids, ["user_name"], "left", "user_name").select(user_col, item_col, rating_col)
 
 
 @dataclass
@@ -156,11 +153,12 @@ def load_members(spark: SparkSession, folder: str, store: TableStore, s: LoadSet
 
 def load_items(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings) -> DataFrame:
     titles = spark.read.schema(schemas.TITLES).parquet(input_path(folder, "titles"))
-    return store.replace(item_dimension(titles, s.item_fields), s.item_table)
+    return store.replace(item_dimension(titles, s.item_fields).withColumnRenamed("anime_id", s.item_col), s.item_table)
 
 
 def load_ratings(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings, members: DataFrame) -> DataFrame:
     entries = spark.read.schema(schemas.LIST_ENTRIES).parquet(input_path(folder, "list_entries"))
+    entries = entries.withColumnsRenamed({"anime_id": s.item_col, "score": s.rating_col})
     facts = rating_facts(entries, members, s.user_col, s.item_col, s.rating_col)
     return store.replace(facts, s.rating_table)
 

@@ -242,7 +242,7 @@ def recommender_run(spark: SparkSession, folder: str, store: TableStore | None =
     split = cut_lineage(H.holdout_indexed(filtered, 0.2, s.user_col, s.item_col, s.rating_col))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    if train.isEmpty():
+    if M.usable_folds(M.with_folds(train, roles, 3))[1] < 2:  # nothing to tune on
         counts = test.agg(F.count(F.lit(1)).alias("test_rows"))
         return counts.select(
             F.lit(None).cast("int").alias("best_rank"),

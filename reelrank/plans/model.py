@@ -96,6 +96,20 @@ def with_folds(train: DataFrame, roles: Roles, folds: int, seed: int = SEED) ->
     return train.withColumn("fold", F.pmod(h, F.lit(folds)).cast("int"))
 
 
+class FoldRmse(RegressionEvaluator):
+    """RMSE of a fold; a fold without a row that can be scored counts as 0 for every setting."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        return 0.0 if dataset.isEmpty() else super()._evaluate(dataset)
+
+
+def usable_folds(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the folds that have any numbered from 0, and how many these are."""
+    used = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    number = F.array_position(F.array(*[F.lit(f) for f in used]), F.col("fold")) - 1
+    return rows.withColumn("fold", number.cast("int")), len(used)
+
+
 def cross_validate(
     train: DataFrame,
     roles: Roles = Roles(),
@@ -108,11 +122,16 @@ def cross_validate(
 ) -> CrossValidatorModel:
     """Mean RMSE (unclamped) of every grid setting over the folds; the best setting, the
     earliest on ties, is refitted on all of ``train``. The grid's fits run ``parallelism``
-    at a time (default: all settings of a fold at once); each fit is itself distributed."""
+    at a time (default: all settings of a fold at once); each fit is itself distributed. Folds
+    that a small table leaves empty are left out; with a single fold nothing can be tuned, and
+    a ValueError says so."""
+    rows, folds = usable_folds(with_folds(train, roles, folds, seed))
+    if folds < 2:
+        raise ValueError("cross-validation needs training rows in at least two folds")
     est = als(roles, seed=seed, num_blocks=blocks_for(train))
     grid = param_grid(est, ranks, max_iters, regs)
     parallelism = parallelism or len(grid)
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol=roles.rating_col, predictionCol="prediction")
+    evaluator = FoldRmse(metricName="rmse", labelCol=roles.rating_col, predictionCol="prediction")
     cv = CrossValidator(
         estimator=est,
         estimatorParamMaps=grid,
@@ -122,7 +141,7 @@ def cross_validate(
         parallelism=parallelism,
         foldCol="fold",
     )
-    return cv.fit(with_folds(train, roles, folds, seed))
+    return cv.fit(rows)
 
 
 def best_setting(cv_model: CrossValidatorModel) -> tuple[int, int, float]:

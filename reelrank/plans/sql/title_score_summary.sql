@@ -1,4 +1,4 @@
--- Per rated title: catalog title, rating rows, distinct raters and mean score.
+-- Per rated title: catalog title, rating rows, distinct raters, scored rows and their mean score.
 WITH members AS (
     SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS user_id, user_name, user_url, last_online_date, days_watched
     FROM profiles
@@ -9,6 +9,7 @@ facts AS (
     WHERE e.status = 'completed' AND e.user_name IS NOT NULL AND e.anime_id IS NOT NULL AND e.score IS NOT NULL
 ),
 known AS (SELECT * FROM facts WHERE user_id IS NOT NULL)
-SELECT k.anime_id, t.title, count(*) AS ratings, count(DISTINCT k.user_id) AS raters, avg(CAST(k.score AS DOUBLE)) AS mean_score
+SELECT k.anime_id, t.title, count(*) AS ratings, count(DISTINCT k.user_id) AS raters, 
+    count(*) FILTER (k.score > 0) AS scored, avg(CAST(k.score AS DOUBLE)) FILTER (k.score > 0) AS mean_score
 FROM known k LEFT JOIN titles t ON k.anime_id = t.anime_id
 GROUP BY k.anime_id, t.title

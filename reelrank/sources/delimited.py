@@ -21,12 +21,14 @@ TEXT_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "columnPruning": "false",
     "mode": "FAILFAST",
 }
 
 CORRUPT = "_corrupt_record"
-# A quoted field, with doubled quotes inside it.
-QUOTED_FIELD = '"([^"]|"")*"'
+# A quoted field; one with doubled quotes inside reads as several next to each other.
+QUOTED_FIELD = '"[^"]*"'
 
 
 def read_delimited(
@@ -128,7 +130,7 @@ def read_by_header(spark: SparkSession, files: list[str], schema: T.StructType,
         if missing:
             raise ValueError(f"header {header!r} lacks columns {missing}")
         file_schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
-        parts.append(read_delimited(spark, paths, file_schema, sep, schema.names, multi_line=False))
+        parts.append(read_delimited(spark, paths, file_schema, sep, schema.names))
     out = parts[0]
     for other in parts[1:]:
         out = out.unionByName(other)
@@ -280,6 +282,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
+        .option("timestampFormat", TEXT_OPTIONS["timestampFormat"])
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import schemas
+from reelrank.functions.columns import utc_wall_time
 from reelrank.plans.ingest import rating_facts
 from reelrank.sources.tables import checkpoint_root
 
@@ -94,7 +95,7 @@ def user_activity_counts(entries: DataFrame, members: DataFrame) -> DataFrame:
 
 def utc_date(c: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")).cast("date")
+    return utc_wall_time(c).cast("date")
 
 
 def daily_update_counts(entries: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -1,18 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-RAW_TABLES = ("profiles", "titles", "title_listing", "list_entries")
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -37,11 +28,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir(spark):
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con

@@ -1,9 +1,27 @@
-"""Comparison helpers: bags of rows with floats rounded and time zones dropped."""
+"""Test tables, and comparison of bags of rows with floats rounded and time zones dropped."""
 
 import datetime
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+RAW_TABLES = ("profiles", "titles", "title_listing", "list_entries")
+
+
+def sf_dir(name: str) -> str:
+    return os.path.join(DATA_ROOT, name)
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
 
 def norm(v):
     if isinstance(v, float):

@@ -7,7 +7,7 @@ import pytest
 from reelrank.plans import jobs
 from reelrank.plans.expected import expected_sql
 
-from conftest import duck_for, sf_dir
+from helpers import duck_for, sf_dir
 from helpers import bag
 
 SQL = expected_sql()

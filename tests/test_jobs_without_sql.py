@@ -11,7 +11,7 @@ from reelrank.plans import jobs
 from reelrank.plans import model as M
 from reelrank.sources.tables import read_input
 
-from conftest import sf_dir
+from helpers import sf_dir
 
 SMALL = sf_dir("sf0.001")
 

@@ -6,7 +6,7 @@ import uuid
 from reelrank.plans import ingest, jobs
 from reelrank.sources.tables import TableStore, read_input
 
-from conftest import sf_dir
+from helpers import sf_dir
 from helpers import bag
 
 SMALL = sf_dir("sf0.001")

@@ -13,7 +13,7 @@ from reelrank.operators import sketches as K
 from reelrank.plans import jobs
 from reelrank.sources.tables import read_input
 
-from conftest import sf_dir
+from helpers import sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -92,27 +92,6 @@ def test_split_windows_run_on_pair_counts(spark):
     assert window_lines and all("__copies" in line or "row_number" in line for line in window_lines)
 
 
-def test_hot_member_name_is_resolved_without_shuffle(spark):
-    """A name holding 40 percent of the entries is resolved against a broadcast of its rows."""
-    from reelrank.plans import ingest
-
-    n = 20_000
-    # Entries made up for the test, with one bulk account.
-    entries = spark.range(n).select(
-        F.when(F.col("id") % 5 < 2, F.lit("bulk_account")).otherwise(F.concat(F.lit("m"), (F.col("id") % 997).cast("string"))).alias("user_name"),
-        F.col("id").alias("anime_id"),
-        (F.col("id") % 10).cast("double").alias("score"),
-        F.lit("completed").alias("status"),
-    )
-    names = entries.select("user_name").distinct()
-    members = names.select(F.abs(F.hash("user_name")).alias("user_id"), "user_name", F.lit("u").alias("user_url"))
-    split = ingest.rating_facts(entries, members, hot_names=["bulk_account"])
-    plain = ingest.rating_facts(entries, members, hot_names=[])
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "bulk_account" in plan
-
-
 def test_member_sample_filters_before_any_shuffle(spark):
     df = S.filter_sampled(jobs.known_facts(spark, sf_dir("sf0.01")), sample_percent=50.0, top_popular=100)
     plan = df._jdf.queryExecution().executedPlan().toString()

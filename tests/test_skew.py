@@ -1,9 +1,9 @@
-"""Balanced joins: hot keys found from a sample, and the split join equals the plain one."""
+"""Balanced joins: hot keys are spread over tasks, and the result equals the plain join."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import balanced_join, estimated_bytes, estimated_rows, hot_keys
+from reelrank.operators.skew import balanced_join, key_salts
 
 from helpers import bag
 
@@ -25,51 +25,31 @@ def skewed(spark):
     return rows, members
 
 
-def test_hot_keys_finds_the_bulk_account(skewed):
+def test_only_the_bulk_account_is_spread(skewed):
     rows, _ = skewed
-    assert hot_keys(rows, "user_name", hot_rows=1000, fraction=0.2) == ["bulk_account"]
-    assert hot_keys(rows, "user_name", hot_rows=10**9) == []
-    assert hot_keys(rows, "user_name", hot_rows=1000) == ["bulk_account"]
+    assert [tuple(r) for r in key_salts(rows, "user_name", 8).collect()] == [("bulk_account", 4)]
+    assert key_salts(rows.where("false"), "user_name", 8).count() == 0
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_plain_join(skewed, how):
     rows, members = skewed
     members = members.cache()
-    got = balanced_join(rows, members, ["user_name"], how, "user_name", hot=["bulk_account", "m3"])
+    got = balanced_join(rows, members, ["user_name"], how, "user_name")
     want = rows.join(members, ["user_name"], how)
     assert got.columns == want.columns
     assert bag(got.collect()) == bag(want.collect())
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
 
 
-def test_size_estimate_needs_no_job(skewed):
-    rows, _ = skewed
-    assert estimated_bytes(rows) > 0
-    assert estimated_rows(rows) > 0
-
-
-@pytest.mark.parametrize("name", ["build_rating_facts", "filter_ratings", "holdout_split", "user_item_counts"])
-def test_jobs_with_hot_members_split_match_sql(spark, monkeypatch, name):
-    """Force the hot-key path on small tables: the bulk account is split off and results stay exact."""
-    from reelrank.operators import skew
-    from reelrank.plans import jobs
-    from reelrank.plans.expected import expected_sql
-
-    from conftest import duck_for, sf_dir
-
-    found = []
-
-    def spy(df, key, **kw):
-        keys = hot_keys(df, key, hot_rows=500, fraction=0.5)
-        found.extend(keys)
-        return keys
-
-    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
-    monkeypatch.setattr(skew, "hot_keys", spy)
-    folder = sf_dir("sf0.01")
-    got = getattr(jobs, name)(spark, folder).collect()
-    want = duck_for(folder).sql(expected_sql()[name]).fetchall()
-    assert found, "no hot key was found"
-    assert bag(got) == bag(want)
+def test_rows_of_the_bulk_account_fall_in_several_tasks(spark, skewed):
+    rows, members = skewed
+    wide = rows.withColumn("place", F.monotonically_increasing_id())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = balanced_join(wide, members, ["user_name"], "inner", "user_name").withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in got.where("user_name = 'bulk_account'").groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and sum(sizes) == 12_000

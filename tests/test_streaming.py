@@ -11,7 +11,7 @@ from reelrank import schemas
 from reelrank.plans import ingest
 from reelrank.streaming import ratings as R
 
-from conftest import sf_dir
+from helpers import sf_dir
 from helpers import bag
 
 
