@@ -32,7 +32,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHED_NODES = 2_000_000
 BATCH = 128
 
-SCHEMA = "doc_id bigint, sample int, pieces bigint, log_prob double, inclusion double, ids_crc32 bigint"
+SCHEMA = "doc_id bigint, sample int, pieces bigint, log_prob double, log_inclusion double, ids_crc32 bigint"
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -183,7 +183,7 @@ def _below(mass: np.ndarray, value: np.ndarray, u: np.ndarray) -> np.ndarray:
 
 def sample_segmentations(lattice: Lattice, bodies: list[str], keys: list[int], samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` distinct segmentations in the order drawn: edges, log
-    probability, and the probability of being among the drawn ones given the first value left
+    probability, and the log probability of being among the drawn ones given the first value left
     out. Texts with fewer segmentations get all of them."""
     salt = mix(np.array([k & 0xFFFFFFFFFFFFFFFF for k in keys], np.uint64) ^ GOLDEN)
     found = [_Search(int(s), w) for s, w in zip(salt, lattice.nodes(bodies))]
@@ -235,10 +235,15 @@ def sample_segmentations(lattice: Lattice, bodies: list[str], keys: list[int], s
     out = []
     for f in found:
         limit = max((o[0] for o in f.open), default=-np.inf)
-        out.append([(edge, p, float(-np.expm1(-np.exp(min(p - limit, 700.0))))) for _, _, edge, p in f.paths])
+        out.append([(edge, p, _log_inclusion(p - limit)) for _, _, edge, p in f.paths])
     return out
 
 
+def _log_inclusion(above: float) -> float:
+    """Log probability that a Gumbel value exceeds one that lies ``above`` below its location."""
+    return float(above if above < -30 else np.log(-np.expm1(-np.exp(min(above, 700.0)))))
+
+
 def _branch(lattice: Lattice, f: _Search):
     """Take the best open step: choose among its edges not taken yet, and leave the rest open."""
     best = max(f.open)
@@ -273,7 +278,7 @@ def segment_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES, model: str | None = None, with_ids: bool = False
 ) -> DataFrame:
     """Up to ``samples`` distinct segmentations per row: their number in the order drawn, number
-    of pieces, log probability, inclusion probability and a checksum of the ids; with
+    of pieces, log probability, log inclusion probability and a checksum of the ids; with
     ``with_ids`` also the ids, which ``Pieces.decode`` turns back into the text.
 
     The noise is seeded by the row's id: repeated rows get the same samples. A null or empty
@@ -289,9 +294,9 @@ def segment_texts(
                 some = ids[at : at + BATCH]
                 drawn = sample_segmentations(lattice, [t or "" for t in bodies[at : at + BATCH]], [i or 0 for i in some], samples)
                 for i, paths in zip(some, drawn):
-                    for number, (edges, log_prob, inclusion) in enumerate(paths, 1):
+                    for number, (edges, log_prob, log_inclusion) in enumerate(paths, 1):
                         found = piece_ids(lattice, edges)
-                        values = (i, number, len(found), log_prob, inclusion, zlib.crc32(found.astype("<u4").tobytes()))
+                        values = (i, number, len(found), log_prob, log_inclusion, zlib.crc32(found.astype("<u4").tobytes()))
                         for column, value in zip(out.values(), values):
                             column.append(value)
                         if with_ids:
