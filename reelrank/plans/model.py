@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.functions.columns import SEED, clamp, rmse
 
@@ -25,8 +24,11 @@ GRID_RANKS = (1, 5, 10)
 GRID_MAX_ITER = (10,)
 GRID_REG = (0.05, 0.1)
 
-# Largest item-factor matrix (bytes) that recommend_top_n ships to every task.
-MAX_ITEM_FACTOR_BYTES = 256 * 1024 * 1024
+# Members and titles that top_n_for_members scores against each other in one group: 64 MB of
+# scores in double precision.
+MEMBER_BLOCK = 4096
+TITLE_BLOCK = 2048
+TOP_N = "user_id int, rank int, anime_id bigint, prediction float"
 
 
 @dataclass
@@ -201,94 +203,69 @@ def top_n_for_members(
     train: DataFrame,
     n: int = 10,
     roles: Roles = Roles(),
-    max_item_bytes: int = MAX_ITEM_FACTOR_BYTES,
+    member_block: int = MEMBER_BLOCK,
+    title_block: int = TITLE_BLOCK,
 ) -> DataFrame:
     """For every member in ``train``: the ``n`` titles present in train that the member has
     no train row for, by predicted score descending, ties by title id ascending.
 
-    Item factors are shipped to every task when their size is within ``max_item_bytes``
-    (checked before collecting); member batches are then scored with one matrix product
-    each in ``mapInPandas``. Larger catalogs use MLlib's blocked ``recommendForAllUsers``
-    with room for each member's rated titles, which orders exact ties arbitrarily.
+    Members and titles are cut into blocks of their dense indexes. Each pair of blocks is one
+    group, which yields its members' best ``n`` titles of that block; the best of these are
+    the result. A group's size depends on the block sizes alone, not on the tables.
     """
-    spark = train.sparkSession
-    items = model.itemFactors
-    rank = model.rank
-    n_items = items.count()
-    item_ids = train.select(F.col(roles.item_index_col).alias("id"), F.col(roles.item_col).alias("anime_id")).distinct()
-    if n_items * rank * 4 > max_item_bytes:
-        return _top_n_blocked(model, train, n, roles, item_ids)
-
-    rated = train.groupBy(roles.user_index_col, roles.user_col).agg(
-        F.collect_set(F.col(roles.item_index_col)).alias("rated")
+    user, item = F.col(roles.user_index_col), F.col(roles.item_index_col)
+    ends = train.agg(F.max(user), F.max(item)).first()
+    if ends[0] is None:
+        return train.sparkSession.createDataFrame([], TOP_N)
+    member_blocks, title_blocks = int(ends[0]) // member_block + 1, int(ends[1]) // title_block + 1
+    block = [F.floor(user / member_block).cast("int").alias("mb"), F.floor(item / title_block).cast("int").alias("tb")]
+
+    members = train.select(user.cast("int").alias("id"), F.col(roles.user_col).cast("int").alias("user_id")).distinct()
+    members = members.join(model.userFactors, "id").select(
+        F.floor(F.col("id") / member_block).cast("int").alias("mb"),
+        F.explode(F.sequence(F.lit(0), F.lit(title_blocks - 1))).alias("tb"),
+        "id", "user_id", "features", F.lit(None).cast("int").alias("rated"),
     )
-    users = model.userFactors.join(rated, model.userFactors["id"] == rated[roles.user_index_col]).select(
-        F.col(roles.user_col).cast("int").alias("user_id"), "features", "rated"
+    rated = train.select(*block, user.cast("int").alias("id"), item.cast("int").alias("rated")).distinct()
+    titles = train.select(item.cast("int").alias("id"), F.col(roles.item_col).cast("bigint").alias("anime_id")).distinct()
+    titles = titles.join(model.itemFactors, "id").select(
+        F.explode(F.sequence(F.lit(0), F.lit(member_blocks - 1))).alias("mb"),
+        F.floor(F.col("id") / title_block).cast("int").alias("tb"),
+        "id", "anime_id", "features",
     )
-    item_pdf = items.join(item_ids, "id").select("id", "anime_id", "features").toPandas()
-    idx = item_pdf["id"].to_numpy()
-    anime = item_pdf["anime_id"].to_numpy().astype("int64")
-    mat = np.stack(item_pdf["features"].to_numpy()).astype("float32") if len(item_pdf) else np.zeros((0, rank), "float32")
-    bc = spark.sparkContext.broadcast((idx, anime, mat))
-
-    def score(batches):
-        ids, anime_ids, factors = bc.value
-        pos_of = {int(v): i for i, v in enumerate(ids)}
-        for pdf in batches:
-            out_u, out_r, out_a, out_p = [], [], [], []
-            if len(pdf) and len(ids):
-                u = np.stack(pdf["features"].to_numpy()).astype("float32")
-                preds = (u @ factors.T).astype("float32")
-                for row, (uid, rated_items) in enumerate(zip(pdf["user_id"].to_numpy(), pdf["rated"])):
-                    keep = np.ones(len(ids), dtype=bool)
-                    for it in rated_items:
-                        p = pos_of.get(int(it))
-                        if p is not None:
-                            keep[p] = False
-                    cand = np.nonzero(keep)[0]
-                    if cand.size == 0:
-                        continue
-                    order = np.lexsort((anime_ids[cand], -preds[row, cand]))[:n]
-                    chosen = cand[order]
-                    out_u.extend([int(uid)] * len(chosen))
-                    out_r.extend(range(1, len(chosen) + 1))
-                    out_a.extend(anime_ids[chosen].tolist())
-                    out_p.extend(preds[row, chosen].tolist())
-            yield pd.DataFrame(
-                {
-                    "user_id": pd.Series(out_u, dtype="int32"),
-                    "rank": pd.Series(out_r, dtype="int32"),
-                    "anime_id": pd.Series(out_a, dtype="int64"),
-                    "prediction": pd.Series(out_p, dtype="float32"),
-                }
-            )
-
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.IntegerType()),
-            T.StructField("rank", T.IntegerType()),
-            T.StructField("anime_id", T.LongType()),
-            T.StructField("prediction", T.FloatType()),
-        ]
-    )
-    return users.mapInPandas(score, schema)
-
 
-def _top_n_blocked(model: ALSModel, train: DataFrame, n: int, roles: Roles, item_ids: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    rated_pairs = train.select(
-        F.col(roles.user_index_col).alias("uid"), F.col(roles.item_index_col).alias("iid")
-    ).distinct()
-    most_rated = rated_pairs.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(int(n + most_rated))
-    flat = recs.select(F.col(roles.user_index_col).alias("uid"), F.explode("recommendations").alias("r")).select(
-        "uid", F.col(f"r.{roles.item_index_col}").alias("iid"), F.col("r.rating").alias("prediction")
-    )
-    fresh = flat.join(rated_pairs, ["uid", "iid"], "left_anti").join(item_ids.withColumnRenamed("id", "iid"), "iid")
-    w = Window.partitionBy("uid").orderBy(F.col("prediction").desc(), F.col("anime_id").asc())
-    users = train.select(F.col(roles.user_index_col).alias("uid"), F.col(roles.user_col).alias("user_id")).distinct()
-    ranked = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return ranked.join(users, "uid").select(
-        F.col("user_id").cast("int"), "rank", F.col("anime_id").cast("bigint"), F.col("prediction").cast("float")
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return best_of_block(left, right, n)
+
+    left = members.unionByName(rated, allowMissingColumns=True).groupBy("mb", "tb")
+    found = left.cogroup(titles.groupBy("mb", "tb")).applyInPandas(best, "user_id int, anime_id bigint, prediction float")
+    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "anime_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("user_id", "rank", "anime_id", "prediction")
+
+
+def best_of_block(left: pd.DataFrame, titles: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The best ``n`` of ``titles`` for each member of a block. ``left`` holds a row with
+    factors for each member and a row with ``rated`` for each title the member has rated."""
+    is_member = left["rated"].isna()
+    members = left[is_member].sort_values("id")
+    if members.empty or titles.empty:
+        return pd.DataFrame({"user_id": [], "anime_id": [], "prediction": []})
+    rated = left[~is_member]
+    rated = rated[rated["id"].isin(members["id"]) & rated["rated"].isin(titles["id"])]
+    titles = titles.sort_values("anime_id")
+    row = np.searchsorted(members["id"], rated["id"])
+    column = pd.Index(titles["id"]).get_indexer(rated["rated"].astype("int64"))
+    # Summed in double precision, so that titles with equal factors tie in every block.
+    scores = (np.stack(members["features"]).astype(float) @ np.stack(titles["features"]).astype(float).T).astype("float32")
+    scores[row, column] = -np.inf
+    first = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+    chosen = np.take_along_axis(scores, first, axis=1)
+    at, _ = kept = np.nonzero(chosen > -np.inf)
+    return pd.DataFrame(
+        {
+            "user_id": members["user_id"].to_numpy()[at],
+            "anime_id": titles["anime_id"].to_numpy()[first[kept]],
+            "prediction": chosen[kept],
+        }
     )

@@ -75,5 +75,28 @@ def test_top_n_excludes_rated_and_orders(planted):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         preds = [r.prediction for r in rows]
         assert preds == sorted(preds, reverse=True)
-    blocked = M.top_n_for_members(model, sub, n=10, max_item_bytes=0).collect()
-    assert {(r.user_id, r.rank) for r in blocked} == {(r.user_id, r.rank) for r in recs}
+
+
+@pytest.mark.parametrize("member_block,title_block", [(4096, 2048), (7, 11), (1, 50), (200, 3)])
+def test_top_n_equals_brute_force_for_any_block_size(planted, member_block, title_block):
+    """Titles that are copies of each other tie and come by title id."""
+    train, _ = planted
+    sub = train.where("user_id < 20")
+    model = M.fit(sub, rank=2, max_iter=5, reg_param=0.05)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    rows = sub.collect()
+    title = {r.item_index: r.anime_id for r in rows}
+    rated = {(r.user_index, r.item_index) for r in rows}
+    want = {}
+    for user_id, u in {(r.user_id, r.user_index) for r in rows}:
+        scored = [(-np.float32(users[u] @ items[i]), title[i]) for i in title if (u, i) not in rated]
+        want.update({(user_id, k): a for k, (_, a) in enumerate(sorted(scored)[:6], 1)})
+    got = M.top_n_for_members(model, sub, 6, member_block=member_block, title_block=title_block).collect()
+    assert {(r.user_id, r.rank): r.anime_id for r in got} == want and len(got) == len(want)
+
+
+def test_top_n_of_no_rows_is_empty(planted):
+    train, _ = planted
+    model = M.fit(train.where("user_id < 5"), rank=1, max_iter=1)
+    assert M.top_n_for_members(model, train.where("false")).collect() == []
