@@ -193,9 +193,10 @@ def etl_main(spark: SparkSession, folder: str, store: TableStore, settings: Load
 
 def bulk_append(shards: list[DataFrame], members: DataFrame, store: TableStore, table: str) -> DataFrame:
     """Load rating shards one at a time: each is cleaned and resolved like ``rating_facts``
-    and appended; the first append creates the table with the declared column types."""
-    for shard in shards:
-        store.append(rating_facts(shard, members), table)
+    and appended to the table that the first shard creates. A rerun starts the table anew."""
+    for i, shard in enumerate(shards):
+        write = store.append if i else store.replace
+        write(rating_facts(shard, members), table)
     return store.read(table, schemas.RATINGS)
 
 

@@ -424,58 +424,67 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _entries_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw entries as a stream: the table's folder when it is one, else the single
-    ``list_entries.parquet`` file of ``folder``."""
+FILES_PER_TRIGGER = 1000
+
+
+def _entries_stream(
+    spark: SparkSession, folder: str, store: TableStore, job: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> tuple[DataFrame, str]:
+    """The raw entries as a stream, and the folder that keeps the job's progress over them.
+    The entries are the table's folder when it is one, to which files may be added, else the
+    single ``list_entries.parquet`` file of ``folder``; a file that was replaced is a new source."""
     path = input_path(folder, "list_entries")
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
-        return R.entry_stream(spark, path)
-    return R.entry_stream(spark, folder, file_glob="list_entries.parquet")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    source = status.getPath().toString()
+    if status.isDirectory():
+        entries = R.entry_stream(spark, path, files_per_trigger)
+    else:
+        entries = R.entry_stream(spark, folder, files_per_trigger, "list_entries.parquet")
+        source += f"|{status.getLen()}|{status.getModificationTime()}"
+    return entries, R.progress_folder(store.root, job, source)
 
 
 def _stream_members(spark: SparkSession, folder: str, store: TableStore, job: str) -> DataFrame:
     return store.replace(members(spark, folder), f"{job}_member")
 
 
-def stream_rating_facts(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Append cleaned, resolved entries to a rating table as they arrive; returns the table."""
+def stream_rating_facts(
+    spark: SparkSession, folder: str, store: TableStore | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Append cleaned, resolved entries to a rating table as they arrive; returns the table.
+    A later call, also after a stop, takes up only entries that have not been appended."""
     store = store or TableStore(spark)
-    run = R.new_run_folder(spark, "rating_facts")
-    q = R.rating_facts_stream(
-        _entries_stream(spark, folder),
-        _stream_members(spark, folder, store, "stream_rating_facts"),
-        posixpath.join(run, "table"),
-        posixpath.join(run, "checkpoint"),
-    )
-    R.run_to_end(q)
-    return spark.read.schema(schemas.RATINGS).parquet(posixpath.join(run, "table"))
+    entries, run = _entries_stream(spark, folder, store, "rating_facts", files_per_trigger)
+    table = posixpath.join(run, "table")
+    known = _stream_members(spark, folder, store, "stream_rating_facts")
+    R.run_to_end(R.rating_facts_stream(entries, known, table, posixpath.join(run, "checkpoint")))
+    return spark.read.schema(schemas.RATINGS).parquet(table)
 
 
-def _keyed(spark, folder, store, job, build, keys, values) -> DataFrame:
-    store = store or TableStore(spark)
-    run = R.new_run_folder(spark, job)
-    counts = build(_entries_stream(spark, folder), _stream_members(spark, folder, store, f"stream_{job}"))
-    q = R.keyed_counts_stream(counts, posixpath.join(run, "log"), posixpath.join(run, "checkpoint"))
-    R.run_to_end(q)
-    return R.current_counts(spark, posixpath.join(run, "log"), keys, values)
+def _run_counts(spark: SparkSession, counts: DataFrame, run: str, keys: list[str], values: list[str]) -> DataFrame:
+    log = posixpath.join(run, "log")
+    R.run_to_end(R.keyed_counts_stream(counts, log, posixpath.join(run, "checkpoint")))
+    return R.current_counts(spark, log, keys, values)
 
 
 def stream_item_popularity(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Title popularity kept current as entries arrive."""
-    return _keyed(spark, folder, store, "item_popularity", R.item_popularity_counts, ["anime_id"], ["popularity"])
+    store = store or TableStore(spark)
+    entries, run = _entries_stream(spark, folder, store, "item_popularity")
+    counts = R.item_popularity_counts(entries, _stream_members(spark, folder, store, "stream_item_popularity"))
+    return _run_counts(spark, counts, run, ["anime_id"], ["popularity"])
 
 
 def stream_user_activity(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Completed ratings per member kept current as entries arrive."""
-    return _keyed(spark, folder, store, "user_activity", R.user_activity_counts, ["user_id"], ["n_completed"])
+    store = store or TableStore(spark)
+    entries, run = _entries_stream(spark, folder, store, "user_activity")
+    counts = R.user_activity_counts(entries, _stream_members(spark, folder, store, "stream_user_activity"))
+    return _run_counts(spark, counts, run, ["user_id"], ["n_completed"])
 
 
-def stream_daily_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_updates(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Updates per day and status by event time, tolerating rows up to three days late."""
-    run = R.new_run_folder(spark, "daily_updates")
-    counts = R.daily_update_counts(_entries_stream(spark, folder))
-    q = R.keyed_counts_stream(counts, posixpath.join(run, "log"), posixpath.join(run, "checkpoint"))
-    R.run_to_end(q)
-    return R.current_counts(spark, posixpath.join(run, "log"), ["day", "status"], ["count"])
+    entries, run = _entries_stream(spark, folder, store or TableStore(spark), "daily_updates")
+    return _run_counts(spark, R.daily_update_counts(entries), run, ["day", "status"], ["count"])

@@ -264,12 +264,20 @@ def text_order_preview(keyed: DataFrame, n: int) -> DataFrame:
 
 def file_order_preview(scan: DataFrame, n: int = 10) -> DataFrame:
     """First ``n`` rows of a Parquet scan in file order (files by path, then row index),
-    with the 1-based ``pos`` first. A bounded top-n."""
-    cols = scan.columns
-    keyed = scan.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    order = [F.col("__file"), F.col("__row")]
-    top = keyed.orderBy(*order).limit(int(n))
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *cols)
+    with the 1-based ``pos`` first. Only the first files that together hold ``n`` rows are
+    scanned; row counts come from their footers."""
+    reader = scan.sparkSession.read.schema(scan.schema)
+    chosen, rows = [], 0
+    for path in sorted(scan.inputFiles()):
+        chosen.append(path)
+        rows += reader.parquet(path).count()
+        if rows >= n:
+            break
+    first = reader.parquet(*chosen) if chosen else scan
+    order = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    keyed = first.where(F.col("_metadata.row_index") < n).select("*", order[0].alias("__file"), order[1].alias("__row"))
+    top = keyed.orderBy("__file", "__row").limit(int(n))
+    return top.select(F.row_number().over(Window.orderBy("__file", "__row")).cast("int").alias("pos"), *scan.columns)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False, mode: str = "errorifexists") -> None:

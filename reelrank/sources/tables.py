@@ -1,8 +1,9 @@
 """Raw Parquet inputs and the table store the jobs write to.
 
 Raw inputs are read with declared schemas. Stored tables are Parquet folders under a store
-root on shared storage; each write is a Spark job commit, so a reader sees a complete table
-or none, never a partial one.
+root on shared storage. A table's folder holds one subfolder for each time it was replaced,
+and readers take the latest one that Spark has marked complete: during a reload, or after one
+that was stopped, they see the old table.
 """
 
 from __future__ import annotations
@@ -67,42 +68,60 @@ def default_store_root(spark: SparkSession) -> str:
 class TableStore:
     """Named Parquet tables under one root folder.
 
-    ``replace`` overwrites, ``append`` adds (creating the table on first use) and ``create``
-    fails when the table exists and leaves it unchanged. ``register`` exposes a stored table
-    as a temporary view so SQL can name it.
+    ``replace`` writes a new version and switches readers over when it is complete, ``append``
+    adds to the current version (creating the table on first use) and ``create`` fails when
+    the table exists and leaves it unchanged. Earlier versions stay for jobs that still read
+    them; all but the latest can be deleted when none does. ``register`` exposes a stored
+    table as a temporary view so SQL can name it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or default_store_root(spark)
 
-    def path(self, name: str) -> str:
-        return posixpath.join(self.root, name)
-
-    def _write(self, df: DataFrame, name: str, mode: str) -> DataFrame:
-        df.write.mode(mode).parquet(self.path(name))
+    def _versions(self, name: str) -> list[tuple[str, bool]]:
+        """The table's version folders in order, each with whether it is complete."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = jpath(posixpath.join(self.root, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        found = sorted(f.getPath().toString() for f in fs.listStatus(folder) if f.getPath().getName().startswith("version-"))
+        return [(path, fs.exists(jpath(path, "_SUCCESS"))) for path in found]
+
+    def path(self, name: str) -> str | None:
+        """Folder of the current version of a table; None when there is no such table."""
+        return next((path for path, complete in reversed(self._versions(name)) if complete), None)
+
+    def _next_path(self, name: str) -> str:
+        versions = self._versions(name)
+        number = int(posixpath.basename(versions[-1][0]).split("-")[1]) + 1 if versions else 1
+        return posixpath.join(self.root, name, f"version-{number:08d}-{uuid.uuid4().hex[:8]}")
+
+    def _write(self, df: DataFrame, name: str, mode: str, path: str) -> DataFrame:
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode(mode).parquet(path)
         return self.read(name)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        return self._write(df, name, "overwrite")
+        return self._write(df, name, "errorifexists", self._next_path(name))
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        return self._write(df, name, "append")
+        return self._write(df, name, "append", self.path(name) or self._next_path(name))
 
     def create(self, df: DataFrame, name: str) -> DataFrame:
-        return self._write(df, name, "errorifexists")
+        return self._write(df, name, "errorifexists", self.path(name) or self._next_path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return self.path(name) is not None
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        path = self.path(name)
+        if path is None:
+            raise FileNotFoundError(f"no stored table {name} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(path)
 
     def register(self, name: str, view: str | None = None) -> DataFrame:
         df = self.read(name)

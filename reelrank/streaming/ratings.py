@@ -13,8 +13,8 @@ and restarted any number of times without losing or repeating rows:
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank import schemas
 from reelrank.functions.columns import utc_wall_time
 from reelrank.plans.ingest import rating_facts
-from reelrank.sources.tables import checkpoint_root
 
 LATENESS = "3 days"
 
@@ -41,9 +40,10 @@ def entry_stream(
     return reader.parquet(source)
 
 
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job's sink and checkpoint, under the shared checkpoint root."""
-    return posixpath.join(checkpoint_root(spark), "streams", f"{job}-{uuid.uuid4().hex[:12]}")
+def progress_folder(root: str, job: str, source: str) -> str:
+    """The folder under ``root`` that keeps one job's results and progress over one source.
+    It is the same on every call, so a job that was stopped goes on where it was."""
+    return posixpath.join(root, "_streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:

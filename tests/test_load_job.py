@@ -62,7 +62,8 @@ def test_bulk_append_equals_one_load(spark, scratch_dir):
     entries = read_input(spark, SMALL, "list_entries")
     shards = [entries.where(f"pmod(hash(anime_id, user_name, score, status), 3) = {i}") for i in range(3)]
     store = TableStore(spark, os.path.join(scratch_dir, f"bulk-{uuid.uuid4().hex}"))
-    got = ingest.bulk_append(shards, jobs.members(spark, SMALL), store, "rating")
+    for _ in range(2):
+        got = ingest.bulk_append(shards, jobs.members(spark, SMALL), store, "rating")
     assert got.schema.simpleString() == "struct<user_id:int,anime_id:bigint,score:int>"
     assert bag(got.collect()) == bag(jobs.facts(spark, SMALL).collect())
 

@@ -113,6 +113,29 @@ def test_store_modes(spark, scratch_dir):
     assert store.read("t").count() == 3
 
 
+def test_readers_keep_the_old_table_until_a_reload_is_complete(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, f"store-{uuid.uuid4().hex}"))
+    reader = store.replace(spark.range(5), "t")
+    stopped = spark.range(0, 8, 1, 4).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace(stopped, "t")
+    assert store.read("t").count() == 5
+    assert store.replace(store.read("t").union(spark.range(1)), "t").count() == 6
+    assert reader.count() == 5
+    assert store.exists("t") and not store.exists("other")
+
+
+def test_preview_scans_only_the_first_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, f"preview-{uuid.uuid4().hex}")
+    for i in range(4):
+        spark.range(4 * i, 4 * i + 4 * (i != 1)).coalesce(1).write.parquet(os.path.join(folder, f"part={i}"))
+    scan = spark.read.schema("id bigint").option("recursiveFileLookup", "true").parquet(folder)
+    top = delimited.file_order_preview(scan, 6)
+    assert sorted(map(tuple, top.collect())) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 8), (6, 9)]
+    assert len(top.inputFiles()) < len(scan.inputFiles())
+    assert delimited.file_order_preview(scan, 100).count() == 12
+
+
 def test_jdbc_round_trip_keeps_values(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     # Text values made up for the test: quotes, backslashes, tabs, Unicode and marker names.

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.plans import ingest
+from reelrank.plans import ingest, jobs
+from reelrank.sources.tables import TableStore
 from reelrank.streaming import ratings as R
 
 from helpers import sf_dir
@@ -103,3 +104,29 @@ def test_daily_counts_within_lateness_bounds(spark, arrivals, scratch_dir):
     for key, n in every.items():
         assert on_time.get(key, 0) <= got.get(key, 0) <= n
     assert set(got) <= set(every)
+
+
+def test_jobs_go_on_where_they_stopped(spark, arrivals, scratch_dir):
+    """Each call takes up only what arrived since the last one, also after a stop between batches."""
+    data = os.path.join(scratch_dir, f"data-{uuid.uuid4().hex}")
+    inbox = os.path.join(data, "list_entries.parquet")
+    os.makedirs(data)
+    os.symlink(os.path.join(sf_dir("sf0.001"), "profiles.parquet"), os.path.join(data, "profiles.parquet"))
+    _arrive(spark, arrivals, inbox, 0)
+    _arrive(spark, arrivals, inbox, 1)
+
+    def store():
+        return TableStore(spark, os.path.join(data, "store"))
+
+    # One file a batch, stopped after the first.
+    entries, run = jobs._entries_stream(spark, data, store(), "rating_facts", 1)
+    table, progress = os.path.join(run, "table"), os.path.join(run, "checkpoint")
+    query = R.rating_facts_stream(entries, jobs.members(spark, data), table, progress, available_now=False)
+    while not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
+    _arrive(spark, arrivals, inbox, 2)
+    want = bag(jobs.facts(spark, data).collect())
+    assert 0 < spark.read.parquet(table).count() < len(want)
+    for _ in range(2):
+        assert bag(jobs.stream_rating_facts(spark, data, store(), 1).collect()) == want
