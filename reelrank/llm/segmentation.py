@@ -17,6 +17,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
 import sentencepiece
@@ -42,7 +44,7 @@ def model_bytes(path: str | None = None) -> bytes:
 
 
 class Pieces:
-    """The vocabulary: hashed pieces by length with their weights, and decoding."""
+    """The vocabulary: hashed pieces and their beginnings by length, weights, and decoding."""
 
     def __init__(self, model: bytes):
         m = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -51,23 +53,28 @@ class Pieces:
         self.first_byte = next((i for i in range(size) if m.is_byte(i)), None)
         plain = [i for i in range(size) if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))]
         self.raw = [b""] * size
-        by_length: dict[int, list[tuple[int, int]]] = {}
+        starts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for n in sorted({len(names[i]) for i in plain}):
+            ids = np.array([i for i in plain if len(names[i]) == n], np.int32)
+            codes = np.frombuffer("".join(names[i] for i in ids).encode("utf-32-le"), "<u4").reshape(-1, n)
+            key = np.zeros(len(ids), np.uint64)
+            for size in range(1, n + 1):
+                key = mix(key * GOLDEN + codes[:, size - 1].astype(np.uint64))
+                starts.setdefault(size, []).append((key, ids if size == n else np.full(len(ids), -1, np.int32)))
         for i in plain:
             self.raw[i] = names[i].encode()
-            codes = np.array([ord(c) for c in names[i]], np.uint64)
-            key = np.zeros(1, np.uint64)
-            for c in codes:
-                key = mix(key * GOLDEN + c)
-            by_length.setdefault(len(codes), []).append((int(key[0]), i))
         if self.first_byte is not None:
             for b in range(256):
                 self.raw[self.first_byte + b] = bytes([b])
+        # Beginnings of pieces by length, with the piece's id where they are a whole one, else -1.
         self.by_length = {}
-        for n, found in by_length.items():
-            found.sort()
-            self.by_length[n] = np.array([k for k, _ in found], np.uint64), np.array([i for _, i in found], np.int32)
+        for size, found in starts.items():
+            keys, ids = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((-ids, keys))
+            keys, first = np.unique(keys[order], return_index=True)
+            self.by_length[size] = keys, ids[order][first]
         self.longest = max(self.by_length)
-        self.weight = -np.log(np.arange(1, size + 1))
+        self.weight = -np.log(np.arange(1, len(names) + 1))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids stand for."""
@@ -75,6 +82,19 @@ class Pieces:
         return text[1:] if text.startswith(" ") else text
 
 
+def _in_bytes(codes: np.ndarray) -> np.ndarray:
+    """Number of UTF-8 bytes of each character."""
+    return 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
+
+
+def _extended(held: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
+    """``held`` with ``new`` behind its first ``used`` entries; where it is too short, it grows by half."""
+    if used + len(new) > len(held):
+        held = np.concatenate([held[:used], np.zeros(used // 2 + len(new), held.dtype)])
+    held[used : used + len(new)] = new
+    return held
+
+
 class Lattice:
     """Lattices of words. A node is a place in a word; its edges are the pieces that start there,
     with the share each has of all ways to finish the word."""
@@ -84,65 +104,97 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.words: dict[str, int] = {}
+        self.words: dict[str, int] = defaultdict(count().__next__)  # numbered as they come
+        self.start = np.zeros(0, np.int64)  # first node of each word
+        self.size, self.edges = 0, 0  # nodes and edges in use
         self.rest = np.zeros(0, np.int32)  # characters from the node to the end of its word
-        self.edge = np.zeros(1, np.int64)  # first edge of each node
+        self.first, self.last = np.zeros(0, np.int64), np.zeros(0, np.int64)  # edges of each node
         self.piece, self.length = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.log_share, self.up_to = np.zeros(0), np.zeros(0)
 
     def add(self, words: list[str]) -> None:
-        """Build the lattices of new words. Characters outside the vocabulary are edges of their
+        """Build the lattices of the words numbered last. Characters outside the vocabulary are edges of their
         own, numbered below zero; they are written in bytes."""
         sizes = np.array([len(w) for w in words])
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         n = len(codes)
         rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)
-        width = min(self.pieces.longest, int(rest.max()))
-        weight, piece = np.full((n, width), -np.inf), np.full((n, width), -1, np.int32)
-        key, at = np.zeros(n, np.uint64), np.arange(n)
-        for size in range(1, width + 1):
-            at = at[rest[at] >= size]
-            key[at] = mix(key[at] * GOLDEN + codes[at + size - 1])
-            keys, ids = self.pieces.by_length.get(size, (np.zeros(0, np.uint64), np.zeros(0, np.int32)))
-            if len(keys):
-                place = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
-                hit = keys[place] == key[at]
-                piece[at[hit], size - 1] = ids[place[hit]]
-                weight[at[hit], size - 1] = self.pieces.weight[ids[place[hit]]]
-        new = np.nonzero(piece[:, 0] < 0)[0]
-        in_bytes = 1 + (codes[new] > 0x7F).astype(int) + (codes[new] > 0x7FF) + (codes[new] > 0xFFFF)
-        piece[new, 0] = -1 - codes[new].astype(np.int32)
-        weight[new, 0] = in_bytes * self.pieces.weight[self.pieces.first_byte or 0]
-        total = np.zeros(n + width + 1)
+        node, length, piece = self._edges(codes, rest)
+        weight = self.pieces.weight[np.maximum(piece, 0)]
+        new = np.nonzero(piece < 0)[0]
+        weight[new] = _in_bytes(-1 - piece[new]) * self.pieces.weight[self.pieces.first_byte or 0]
+
+        # Ways to finish a word, summed from its end: nodes with the same rest go together.
         by_rest = np.argsort(rest, kind="stable")
+        place = np.empty(n, np.int64)
+        place[by_rest] = np.arange(n)
+        order = np.argsort(place[node], kind="stable")
+        several = np.bincount(node, minlength=n)[by_rest]
+        first = np.concatenate([[0], np.cumsum(several)])
+        after = np.where(length == rest[node], n, node + length)[order]
+        total, ways = np.zeros(n + 1), weight[order]
         cuts = np.searchsorted(rest[by_rest], np.arange(1, rest.max() + 2))
-        for r, (s, e) in enumerate(zip(cuts, cuts[1:]), 1):
-            nodes, most = by_rest[s:e], min(r, width)
-            # A word's end is the next word's first node, so what follows it counts as nothing.
-            later = np.where(np.arange(1, most + 1) < r, total[nodes[:, None] + np.arange(1, most + 1)], 0)
-            weight[nodes, :most] += later
-            top = weight[nodes, :most].max(axis=1)
-            total[nodes] = top + np.log(np.exp(weight[nodes, :most] - top[:, None]).sum(axis=1))
-        share = weight - total[:n, None]
-        node, size = np.nonzero(weight > -np.inf)
-        base = len(self.rest)
-        self.words.update(zip(words, (base + np.cumsum(sizes) - sizes).tolist()))
-        self.rest = np.concatenate([self.rest, rest.astype(np.int32)])
-        self.edge = np.concatenate([self.edge, self.edge[-1] + np.cumsum(np.bincount(node, minlength=n))])
-        self.piece = np.concatenate([self.piece, piece[node, size]])
-        self.length = np.concatenate([self.length, (size + 1).astype(np.int32)])
-        self.log_share = np.concatenate([self.log_share, share[node, size]])
-        self.up_to = np.concatenate([self.up_to, np.cumsum(np.exp(share), axis=1)[node, size]])
+        for s, e in zip(cuts, cuts[1:]):
+            if s == e:
+                continue
+            at = slice(first[s], first[e])
+            ways[at] += total[after[at]]
+            begins = first[s:e] - first[s]
+            top = np.maximum.reduceat(ways[at], begins)
+            total[by_rest[s:e]] = top + np.log(np.add.reduceat(np.exp(ways[at] - np.repeat(top, several[s:e])), begins))
+        share = ways - np.repeat(total[by_rest], several)
+        up_to = np.exp(share)
+        at, ends = first[:-1][several > 1] + 1, first[1:][several > 1]
+        while at.size:
+            up_to[at] += up_to[at - 1]
+            more = at + 1 < ends
+            at, ends = at[more] + 1, ends[more]
+
+        self.start = _extended(self.start, len(self.words) - len(words), self.size + np.cumsum(sizes) - sizes)
+        self.rest = _extended(self.rest, self.size, rest)
+        self.first = _extended(self.first, self.size, self.edges + first[place])
+        self.last = _extended(self.last, self.size, self.edges + first[place + 1] - 1)
+        self.piece = _extended(self.piece, self.edges, piece[order])
+        self.length = _extended(self.length, self.edges, length[order])
+        self.log_share = _extended(self.log_share, self.edges, share)
+        self.up_to = _extended(self.up_to, self.edges, up_to)
+        self.size += n
+        self.edges += len(node)
+
+    def _edges(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Node, length and piece of every edge, by length and node. A node is followed only as
+        long as its characters begin a piece."""
+        key, at = np.zeros(len(codes), np.uint64), np.arange(len(codes))
+        nodes, lengths, pieces = [], [], []
+        for size in range(1, self.pieces.longest + 1):
+            at = at[rest[at] >= size]
+            if not at.size:
+                break
+            key[at] = mix(key[at] * GOLDEN + codes[at + size - 1])
+            keys, ids = self.pieces.by_length[size]
+            place = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
+            known = keys[place] == key[at]
+            piece = np.where(known, ids[place], -1)
+            edge = piece >= 0
+            if size == 1:
+                piece = np.where(edge, piece, -1 - codes[at].astype(np.int32))
+                edge[:] = True
+            nodes.append(at[edge])
+            lengths.append(np.full(len(nodes[-1]), size, np.int32))
+            pieces.append(piece[edge].astype(np.int32))
+            at = at[known]
+        return np.concatenate(nodes), np.concatenate(lengths), np.concatenate(pieces)
 
     def nodes(self, bodies: list[str]) -> list[np.ndarray]:
         """First nodes of the words of each text."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in bodies]
-        if len(self.rest) > CACHED_NODES:
+        if self.size > CACHED_NODES:
             self.clear()
-        new = list(set().union(*split).difference(self.words))
-        if new:
-            self.add(new)
-        return [np.array([self.words[w] for w in words], np.int64) for words in split]
+        known = len(self.words)
+        numbers = [np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)) for words in split]
+        if len(self.words) > known:
+            self.add(list(islice(self.words, known, None)))
+        return [self.start[n] for n in numbers]
 
     def walk(self, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Draw a way from each start to the end of its word: which start, node and edge, in order."""
@@ -150,7 +202,7 @@ class Lattice:
         of, nodes, edges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         while live.size:
             n = node[live]
-            u, e, last = uniform(keys[live] + step), self.edge[n], self.edge[n + 1] - 1
+            u, e, last = uniform(keys[live] + step), self.first[n], self.last[n]
             open_ = np.nonzero((self.up_to[e] < u) & (e < last))[0]
             while open_.size:
                 e[open_] += 1
@@ -212,7 +264,7 @@ def sample_segmentations(lattice: Lattice, bodies: list[str], keys: list[int], s
         before = before - np.repeat(before[np.minimum(begins, max(len(before) - 1, 0))] if len(before) else np.zeros(len(begins)), sizes) + np.repeat(kept, sizes)
         with np.errstate(divide="ignore"):
             mass = before + np.log(-np.expm1(np.minimum(share, 0)))
-        mass[lattice.edge[nodes + 1] - lattice.edge[nodes] == 1] = -np.inf
+        mass[lattice.first[nodes] == lattice.last[nodes]] = -np.inf
         key = np.repeat(np.array([f.key for f, *_ in todo], np.uint64), sizes) + np.uint64(number + 101)
         value = _below(mass, np.repeat([f.value for f, *_ in todo], sizes), uniform(mix(key) + np.arange(len(edges)).astype(np.uint64) - np.repeat(begins, sizes).astype(np.uint64)))
         next_todo = []
@@ -251,7 +303,7 @@ def _branch(lattice: Lattice, f: _Search):
     f.value, path, t, before, taken = best
     words, nodes, edges, _ = f.paths[path]
     node = nodes[t]
-    choices = np.array([e for e in range(lattice.edge[node], lattice.edge[node + 1]) if e not in taken])
+    choices = np.array([e for e in range(lattice.first[node], lattice.last[node] + 1) if e not in taken])
     u = uniform(np.array([f.key + np.uint64(len(f.paths) * 7919 + 13), f.key + np.uint64(len(f.paths) * 7919 + 17)]))
     share = np.exp(lattice.log_share[choices] - lattice.log_share[choices].max())
     edge = int(choices[min(np.searchsorted(np.cumsum(share) / share.sum(), u[0]), len(choices) - 1)])
@@ -269,9 +321,16 @@ def piece_ids(lattice: Lattice, edges: np.ndarray) -> np.ndarray:
     ids = lattice.piece[edges]
     if (ids >= 0).all():
         return ids
-    first = lattice.pieces.first_byte
-    parts = [[i] if i >= 0 else [0] if first is None else [first + b for b in chr(-1 - i).encode("utf-8", "replace")] for i in ids.tolist()]
-    return np.array([i for p in parts for i in p], np.int32)
+    new, first = ids < 0, lattice.pieces.first_byte
+    if first is None:
+        return np.where(new, 0, ids)
+    codes = -1 - ids[new]
+    repeats = np.ones(len(ids), np.int64)
+    repeats[new] = _in_bytes(codes)
+    out = np.repeat(ids, repeats)
+    raw = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+    out[np.repeat(new, repeats)] = first + np.frombuffer(raw, np.uint8).astype(np.int32)
+    return out
 
 
 def segment_texts(
