@@ -236,6 +236,29 @@ def genre_popularity(ratings: DataFrame, listing: DataFrame, item_col="anime_id"
     return joined.groupBy("tag").agg(F.sum("__rows").alias("ratings"), F.count_distinct(user_col).alias("raters"))
 
 
+def genre_score_profile(ratings: DataFrame, listing: DataFrame, item_col="anime_id", user_col="user_id", rating_col="score") -> DataFrame:
+    """Per tag and activity band: rating rows, those with a score (0 means not scored) and their
+    mean. Bands 1 to 4 are the quartiles of rows per member, upper bounds included; rows
+    without a member count towards the quartiles only.
+
+    Rows shrink to (member, title) pairs, then to (title, band), before tags multiply them."""
+    scored = F.when(F.col(rating_col) != 0, F.col(rating_col))
+    measures = [F.count(F.lit(1)).alias("ratings"), F.count(scored).alias("scored_ratings"), F.sum(scored).alias("__total")]
+    pairs = ratings.where(F.col(user_col).isNotNull()).groupBy(user_col, item_col).agg(*measures)
+    bounds = activity_quartiles(ratings, user_col).select(F.struct("p25", "p50", "p75")).scalar()
+    activity = user_activity(ratings, user_col).withColumn("__bounds", bounds)
+    above = [(F.col("n_completed") > F.col(f"__bounds.{q}")).cast("int") for q in ("p25", "p50", "p75")]
+    bands = activity.select(user_col, (F.lit(1) + above[0] + above[1] + above[2]).alias("band"))
+
+    def summed(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("ratings", "scored_ratings", "__total")])
+
+    per_title = summed(pairs.join(bands, user_col), item_col, "band")
+    tags = genre_tag_rows(listing).select(item_col, "tag").distinct()
+    per_tag = summed(per_title.join(tags, item_col), "tag", "band")
+    return per_tag.select("tag", "band", "ratings", "scored_ratings", F.try_divide(F.col("__total").cast("double"), "scored_ratings").alias("mean_score"))
+
+
 def latest_entries(entries: DataFrame, position: list[str]) -> DataFrame:
     """The current state of each (member name, title) list entry: the row with the latest
     ``updated_at`` (null counts as oldest), a later arrival winning ties. ``position`` names

@@ -128,6 +128,10 @@ def filter_sampled(
     return banded.select(user_col, item_col, rating_col, "num_items")
 
 
-def row_sample(ratings: DataFrame, sample_percent: float, seed: int = SEED) -> DataFrame:
-    """Bernoulli sample of single rows, each kept with probability ``sample_percent / 100``."""
-    return ratings.sample(withReplacement=False, fraction=float(sample_percent) / 100.0, seed=seed)
+def row_sample(ratings: DataFrame, sample_percent: float, row_key: list[str], seed: int = SEED) -> DataFrame:
+    """Sample of single rows, each kept with probability ``sample_percent / 100``.
+
+    ``row_key`` names columns that tell all rows apart. Its seeded hash decides, so the same
+    rows stay however they are ordered or partitioned."""
+    part = F.pmod(F.xxhash64(F.lit(int(seed)), *row_key), F.lit(1 << 32))
+    return ratings.where(part < F.lit(float(sample_percent) / 100.0 * (1 << 32)))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def expected_sql() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job with an expected-result statement."""
-    folder = resources.files("reelrank.plans") / "sql"
+def expected_sql(package: str = "reelrank.plans") -> dict[str, str]:
+    """``{job name: SQL text}`` for every job with an expected-result statement, from the
+    ``sql`` folder of ``package``."""
+    folder = resources.files(package) / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)

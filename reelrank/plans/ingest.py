@@ -65,24 +65,29 @@ def rating_facts(
     item_col: str = "anime_id",
     rating_col: str = "score",
     kept_status: str = KEPT_STATUS,
+    rating_fields: tuple = (),
+    carried: tuple = (),
 ) -> DataFrame:
     """Rating fact rows: kept entries, score truncated to int, name resolved to member ids.
+    ``rating_fields`` are further loaded columns that must be set in a kept entry;
+    ``carried`` are columns of the entries to keep beside the three of a fact.
 
     Left join on the exact name: an unknown name keeps one row with a null id, a name held
     by k members gives k rows. The entries of a bulk-import account are spread over several
     tasks (see ``balanced_join``).
     """
-    kept = kept_entries(entries, ("user_name", item_col, rating_col, "status"), kept_status).select(
-        "user_name", F.col(item_col).cast("bigint").alias(item_col), truncate_score(rating_col).alias(rating_col)
+    kept = kept_entries(entries, ("user_name", item_col, rating_col, "status", *rating_fields), kept_status).select(
+        "user_name", F.col(item_col).cast("bigint").alias(item_col), truncate_score(rating_col).alias(rating_col), *carried
     )
     ids = members.select("user_name", F.col(user_col).cast("int").alias(user_col))
-    return balanced_join(kept, ids, ["user_name"], "left", "user_name").select(user_col, item_col, rating_col)
+    return balanced_join(kept, ids, ["user_name"], "left", "user_name").select(user_col, item_col, rating_col, *carried)
 
 
 @dataclass
 class LoadSettings:
-    """Stage switches and names of the load job. A stage whose field list is empty, or the
-    filter without parameters, is skipped."""
+    """Stage switches, loaded columns and names of the load job. A stage whose field list is
+    empty, or the filter without parameters, is skipped. An entry is loaded only when all of
+    ``rating_fields`` are set."""
 
     user_fields: tuple | None = USER_FIELDS
     item_fields: tuple | None = ITEM_FIELDS
@@ -145,10 +150,15 @@ class LoadSettings:
         )
 
 
+def _member_columns(s: LoadSettings, name_col: str = "user_name") -> list[str]:
+    """Columns of the member table: the id, the name, and the other loaded fields."""
+    return [s.user_col, "user_name", *[f for f in s.user_fields if f != name_col and f != "user_name"]]
+
+
 def load_members(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings) -> DataFrame:
     scan = spark.read.schema(schemas.PROFILES).parquet(input_path(folder, "profiles"))
-    dim = member_dimension(scan, s.user_col)
-    return store.replace(dim, s.user_table)
+    dim = member_dimension(scan, s.user_col, keep_all=True)
+    return store.replace(dim.select(*_member_columns(s)), s.user_table)
 
 
 def load_items(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings) -> DataFrame:
@@ -158,8 +168,9 @@ def load_items(spark: SparkSession, folder: str, store: TableStore, s: LoadSetti
 
 def load_ratings(spark: SparkSession, folder: str, store: TableStore, s: LoadSettings, members: DataFrame) -> DataFrame:
     entries = spark.read.schema(schemas.LIST_ENTRIES).parquet(input_path(folder, "list_entries"))
-    entries = entries.withColumnsRenamed({"anime_id": s.item_col, "score": s.rating_col})
-    facts = rating_facts(entries, members, s.user_col, s.item_col, s.rating_col)
+    roles = {"anime_id": s.item_col, "score": s.rating_col}
+    fields = tuple(roles.get(f, f) for f in s.rating_fields)
+    facts = rating_facts(entries.withColumnsRenamed(roles), members, s.user_col, s.item_col, s.rating_col, rating_fields=fields)
     return store.replace(facts, s.rating_table)
 
 
@@ -214,7 +225,8 @@ def etl_from_text(
     """The load job over delimited files: ``user_file`` (members, numbered in file order),
     ``item_file`` (titles) and every file whose name contains ``shard_substring`` (list
     entries), all with headers; ``name_col`` is the column holding the member name in the
-    user and shard files. Stages, skipping and the stored filter are as in ``etl_main``."""
+    user and shard files. The settings name columns as these headers do. Empty text in a list
+    entry counts as missing. Stages, skipping and the stored filter are as in ``etl_main``."""
     import posixpath
 
     from reelrank.operators.keys import text_file_order_ids
@@ -225,21 +237,26 @@ def etl_from_text(
     text = T.StringType()
     members = None
     if s.user_fields:
-        fields = [name_col if f == "user_name" else f for f in s.user_fields]
+        fields = dict.fromkeys([name_col, *[f for f in s.user_fields if f != "user_name"]])
         schema = T.StructType([T.StructField(f, text) for f in fields])
         rows = read_by_header(spark, [posixpath.join(data_dir, user_file)], schema, sep).withColumnRenamed(name_col, "user_name")
-        members = store.replace(text_file_order_ids(rows, s.user_col).select(s.user_col, "user_name", "user_url"), s.user_table)
+        members = store.replace(text_file_order_ids(rows, s.user_col).select(*_member_columns(s, name_col)), s.user_table)
     if s.item_fields:
-        schema = T.StructType([schemas.TITLES[f] if f in schemas.TITLES.names else T.StructField(f, text) for f in s.item_fields])
+        types = {f.name: f.dataType for f in schemas.TITLES} | {s.item_col: T.LongType()}
+        schema = T.StructType([T.StructField(f, types.get(f, text)) for f in s.item_fields])
         store.replace(read_by_header(spark, [posixpath.join(data_dir, item_file)], schema, sep), s.item_table)
     if s.rating_fields:
         if members is None:
             members = store.read(s.user_table)
-        types = {"user_name": text, "anime_id": T.LongType(), "score": T.DoubleType(), "status": text}
-        fields = [name_col if f == "user_name" else f for f in s.rating_fields]
-        schema = T.StructType([T.StructField(f, types.get("user_name" if f == name_col else f, text)) for f in fields])
-        entries = read_shards(spark, data_dir, shard_substring, schema, sep).withColumnRenamed(name_col, "user_name")
-        ratings = store.replace(rating_facts(entries, members, s.user_col, s.item_col, s.rating_col), s.rating_table)
+        types = {f.name: f.dataType for f in schemas.LIST_ENTRIES} | {s.item_col: T.LongType(), s.rating_col: T.DoubleType()}
+        others = [f for f in s.rating_fields if f not in ("user_name", name_col)]
+        fields = dict.fromkeys([name_col, s.item_col, s.rating_col, "status", *others])
+        schema = T.StructType([T.StructField(f, text if f == name_col else types.get(f, text)) for f in fields])
+        entries = read_shards(spark, data_dir, shard_substring, schema, sep)
+        filled = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == text else F.col(f.name) for f in schema]
+        entries = entries.select(*filled).withColumnRenamed(name_col, "user_name")
+        facts = rating_facts(entries, members, s.user_col, s.item_col, s.rating_col, rating_fields=tuple(others))
+        ratings = store.replace(facts, s.rating_table)
     else:
         ratings = store.read(s.rating_table)
     if not s.filter_params:

@@ -123,7 +123,12 @@ def user_sample(spark: SparkSession, folder: str, sample_percent: float = 1.0) -
 
 
 def row_sample(spark: SparkSession, folder: str, sample_percent: float = 1.0) -> DataFrame:
-    return S.row_sample(facts(spark, folder), sample_percent)
+    """Single rating rows, chosen by their entry's place in its file and their member id."""
+    entries = read_input(spark, folder, "list_entries").select(
+        "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")
+    )
+    rows = I.rating_facts(entries, members(spark, folder), carried=("__file", "__row"))
+    return S.row_sample(rows, sample_percent, ["__file", "__row", "user_id"]).drop("__file", "__row")
 
 
 # ---------------------------------------------------------------- split and index
@@ -324,6 +329,11 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return P.genre_popularity(known_facts(spark, folder), read_input(spark, folder, "title_listing"))
 
 
+def genre_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean score per genre tag and member activity band."""
+    return P.genre_score_profile(cut_lineage(facts(spark, folder)), read_input(spark, folder, "title_listing"))
+
+
 def latest_list_state(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every (member name, title) list entry, with how many versions
     arrived; later updates replace earlier ones and re-delivered copies collapse."""

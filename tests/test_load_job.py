@@ -89,3 +89,38 @@ def test_load_job_from_text_files(spark, scratch_dir):
     assert sorted(map(tuple, store.read("title").collect())) == [(10, "a/10", "Ten", "p"), (20, "a/20", None, "p")]
     got = sorted(map(tuple, store.read("rating").collect()), key=str)
     assert got == sorted([(0, 10, 8), (2, 20, 6), (None, 20, 3)], key=str)
+
+
+def test_text_load_with_chosen_columns(spark, scratch_dir):
+    """Settings name the columns as the files' headers do (made-up rows); an entry that lacks a
+    loaded column is left out, and a second run changes nothing."""
+    data = os.path.join(scratch_dir, f"text-{uuid.uuid4().hex}")
+    os.makedirs(data)
+    files = {
+        "user.csv": "who\tplace\tuser_url\ncarol\tRome\tu/carol\nalice\t\tu/alice\n",
+        "anime.csv": "media_type\titem\ttitle\nTV\t10\tTen\n",
+        "user_anime0.csv": "who\titem\tstars\tstatus\tnotes\n"
+        "carol\t10\t8.7\tcompleted\tgood\ncarol\t10\t5\tcompleted\t\nalice\t10\t4\tcompleted\t\"\"\nalice\t10\t9\tdropped\tx\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(data, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    store = TableStore(spark, os.path.join(data, "store"))
+    s = ingest.LoadSettings(
+        user_fields=("who", "place"), item_fields=("item", "title"), rating_fields=("who", "item", "stars", "status", "notes"),
+        filter_params=None, user_col="who", item_col="item", rating_col="stars",
+    )
+    for _ in range(2):
+        ingest.etl_from_text(spark, data, store, s, name_col="who")
+        assert store.read("member").columns == ["who", "user_name", "place"]
+        assert list(map(tuple, store.read("title").collect())) == [(10, "Ten")]
+        assert [r.asDict() for r in store.read("rating").collect()] == [{"who": 0, "item": 10, "stars": 8}]
+
+
+def test_parquet_load_with_chosen_columns(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, f"etl-{uuid.uuid4().hex}"))
+    s = ingest.LoadSettings(user_fields=("user_name", "location"), rating_fields=(*ingest.RATING_FIELDS, "notes"), filter_params=None)
+    ingest.etl_main(spark, SMALL, store, s)
+    assert store.read("member").columns == ["user_id", "user_name", "location"]
+    noted = read_input(spark, SMALL, "list_entries").where("notes IS NOT NULL")
+    assert bag(store.read("rating").collect()) == bag(ingest.rating_facts(noted, jobs.members(spark, SMALL)).collect())
