@@ -1,18 +1,20 @@
 """Toxicity by nearest labelled examples under TF-IDF cosine.
 
-Terms are words and, since insults are inflected and compounded, the beginnings of words. Those
-that labelled examples use differently by class form the vocabulary; their document frequencies
-are counted over the whole table. The examples are held in an inverted index whose
-postings are split into blocks of neighbouring examples with the highest weight of each term
-per block. A text is first compared with the blocks that could score highest, then with every
-block that could still hold a nearer example and with no other, so the nearest ones are exact. They vote in proportion
-to their cosine, and the votes are calibrated on some thousand of the examples, each scored without itself.
+Terms are words and, since insults are inflected and compounded, the beginnings of words. Every
+term of the examples counts; its document frequency is taken over the whole table, and its
+weight grows with how differently toxic and clean examples use it (the phi coefficient, which
+does not depend on the number of examples). A text is compared with every example: terms that
+many examples share are held as a dense matrix, the others as an inverted index. The nearest
+examples vote in proportion to their cosine, and the votes are calibrated on some thousand of
+the examples, each scored without itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +24,13 @@ from reelrank.llm.frames import bounded_sample, fold, map_batches, table, texts
 from reelrank.sources.tables import cut_lineage
 
 EXAMPLES = 20_000
-TERMS = 512
 CALIBRATED = 3000
-LEAST_EXAMPLES = 6
-LEAST_CHI2 = 40.0
+LEAST_PHI = 1e-6  # terms that both classes use alike still count a little
 BEGINNINGS = (4, 5, 6, 7)
 NEIGHBOURS = 15
 THRESHOLD = 0.3
-BLOCK = 64
-FIRST_BLOCKS = 4
+COMMON = 0.05
+BATCH = 64
 WORD = re.compile(r"\w+")
 
 SCHEMA = "doc_id bigint, score double, predicted int, evidence array<bigint>"
@@ -41,6 +41,11 @@ def word_terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
 
 
+def term_key(term: str) -> int:
+    """64-bit key of a term."""
+    return int.from_bytes(blake2b(term.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _term_counts():
     def step(labels, bodies):
         seen = {0: Counter(), 1: Counter()}
@@ -48,46 +53,85 @@ def _term_counts():
             words = set(WORD.findall((text or "").lower()))
             seen[label].update({t for w in words for t in word_terms(w)})
         terms = list(seen[0].keys() | seen[1].keys())
-        return {"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]}
+        return {"term": [term_key(t) for t in terms], "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]}
 
     return step
 
 
-def telling_terms(examples: DataFrame, terms: int = TERMS, least: int = LEAST_EXAMPLES, chi2: float = LEAST_CHI2) -> list[str]:
-    """The terms whose presence depends most on the label (chi-square), at most ``terms``."""
+def example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all terms of the examples, in order, and how strongly each depends on the label
+    (phi coefficient, 0 to 1). Without examples of both classes there are none."""
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     pos, neg = float(sizes.get(1, 0)), float(sizes.get(0, 0))
     if not pos or not neg:
-        return []
-    counts = map_batches(examples.select("label", "text"), _term_counts, "term string, clean bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t")).where(F.col("c") + F.col("t") >= least)
-    used, unused = F.col("c") + F.col("t"), F.lit(pos + neg) - F.col("c") - F.col("t")
-    cross = F.col("t") * (F.lit(neg) - F.col("c")) - F.col("c") * (F.lit(pos) - F.col("t"))
-    value = F.lit(pos + neg) * cross * cross / (used * F.greatest(unused, F.lit(1.0)) * F.lit(pos) * F.lit(neg))
-    best = counts.select("term", value.alias("chi2")).where(F.col("chi2") >= chi2).orderBy(F.desc("chi2"), "term").limit(terms)
-    return sorted(r["term"] for r in best.collect())
+        return np.zeros(0, np.int64), np.zeros(0)
+    counts = map_batches(examples.select("label", "text"), _term_counts, "term bigint, clean bigint, toxic bigint")
+    found = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    keys, clean, toxic = (found[c].to_numpy() for c in ("term", "clean", "toxic"))
+    used = (clean + toxic).astype(float)
+    phi = np.abs(toxic * neg - clean * pos) / np.sqrt(used * np.maximum(pos + neg - used, 1) * pos * neg)
+    order = np.argsort(keys)
+    return keys[order], phi[order]
+
+
+class TermNumbers:
+    """Numbers of the known terms of a word, remembered between calls."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.known = keys, {}
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > 500_000:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        terms = [word_terms(w) for w in new]
+        keys = np.array([term_key(t) for ts in terms for t in ts], np.int64)
+        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        place = iter(np.where(self.keys[place] == keys, place, -1).tolist() if len(self.keys) else [-1] * len(keys))
+        for w, ts in zip(new, terms):
+            self.known[w] = [n for n in (next(place) for _ in ts) if n >= 0]
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The terms in the whole text, in order, and how often each occurs."""
+        words = Counter(WORD.findall((text or "").lower()))
+        self.learn(words.keys())
+        found: dict[int, int] = {}
+        for w, n in words.items():
+            for t in self.known[w]:
+                found[t] = found.get(t, 0) + n
+        terms, counts = np.fromiter(found, np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
+        order = np.argsort(terms)
+        return terms[order], counts[order]
+
+
+def document_frequencies(docs: DataFrame, keys) -> DataFrame:
+    """``term, docs``: in how many rows of ``docs (doc_id, text)`` each term occurs; ``keys`` is
+    the broadcast array of term keys."""
+
+    def make():
+        numbers = TermNumbers(keys.value)
+
+        def step(ids, bodies):
+            seen = np.zeros(len(keys.value), np.int64)
+            for text in bodies:
+                seen[numbers.vector(text)[0]] += 1
+            terms = np.nonzero(seen)[0]
+            return {"term": terms, "docs": seen[terms]}
+
+        return step
 
+    return map_batches(docs, make, "term int, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs"))
 
-def term_vectors(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per row of ``docs (doc_id, text)``: the vocabulary terms in its whole text and how often."""
-    number = {t: i for i, t in enumerate(vocabulary)}
+
+def term_vectors(docs: DataFrame, keys) -> DataFrame:
+    """Per row of ``docs (doc_id, text)``: the known terms in its whole text and how often."""
 
     def make():
-        known: dict[str, list[int]] = {}
+        numbers = TermNumbers(keys.value)
 
         def step(ids, bodies):
-            out = {"doc_id": ids, "terms": [], "counts": []}
-            for text in bodies:
-                words = WORD.findall((text or "").lower())
-                if len(known) > 500_000:
-                    known.clear()
-                for w in set(words).difference(known):
-                    known[w] = [number[t] for t in word_terms(w) if t in number]
-                found = Counter(t for w in words for t in known[w])
-                terms = sorted(found)
-                out["terms"].append(terms)
-                out["counts"].append([found[t] for t in terms])
-            return out
+            found = [numbers.vector(text) for text in bodies]
+            return {"doc_id": ids, "terms": [t for t, _ in found], "counts": [c for _, c in found]}
 
         return step
 
@@ -95,59 +139,71 @@ def term_vectors(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 class ExampleIndex:
-    """Block-max inverted index over labelled example vectors."""
-
-    def __init__(self, ids, labels, vectors, idf, block: int = BLOCK):
-        order = sorted(range(len(ids)), key=lambda i: ids[i])
-        self.ids = np.array([ids[i] for i in order], np.int64)
-        self.labels = np.array([labels[i] for i in order], float)
-        self.idf, self.block = np.asarray(idf, float), block
-        self.blocks = -(-len(ids) // block)
-        posts: list[list[tuple[int, float]]] = [[] for _ in self.idf]
+    """Weighted vectors of labelled examples, by term."""
+
+    def __init__(self, ids, labels, vectors, weights):
+        order = np.argsort(np.asarray(ids, np.int64), kind="stable")
+        self.ids, self.labels = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order]
+        self.term_weights = np.asarray(weights, float)
+        sizes = np.zeros(len(self.term_weights), np.int64)
+        for terms, _ in vectors:
+            sizes[terms] += 1
+        self.start = np.concatenate([[0], np.cumsum(sizes)])
+        self.rows, self.values = np.zeros(self.start[-1], np.int32), np.zeros(self.start[-1], np.float32)
+        free = self.start[:-1].copy()
         for row, i in enumerate(order):
-            terms, weights = self.weigh(*vectors[i])
-            for t, w in zip(terms, weights):
-                posts[t].append((row, w))
-        self.rows = [np.array([r for r, _ in p], np.int64) for p in posts]
-        self.weights = [np.array([w for _, w in p]) for p in posts]
-        self.highest = np.zeros((len(posts), self.blocks))
-        for t, rows in enumerate(self.rows):
-            np.maximum.at(self.highest[t], rows // block, self.weights[t])
-        self.block_of = [rows // block for rows in self.rows]
+            terms, w = self.weigh(*vectors[i])
+            self.rows[free[terms]], self.values[free[terms]] = row, w
+            free[terms] += 1
 
     def weigh(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         terms = np.asarray(terms, np.int64)
-        w = (1 + np.log(np.asarray(counts, float))) * self.idf[terms]
+        w = (1 + np.log(np.asarray(counts, float))) * self.term_weights[terms]
         return terms, w / np.sqrt((w * w).sum()) if len(w) else w
 
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each term in the matrix of common terms, or -1, and that matrix. It is built
+        where it is used, so it is never sent."""
+        terms = np.nonzero(np.diff(self.start) > COMMON * len(self.ids))[0]
+        place, matrix = np.full(len(self.term_weights), -1), np.zeros((len(terms), len(self.ids)), np.float32)
+        place[terms] = np.arange(len(terms))
+        for i, t in enumerate(terms):
+            at = slice(self.start[t], self.start[t + 1])
+            matrix[i, self.rows[at]] = self.values[at]
+        return place, matrix
+
+    def cosines(self, vectors) -> np.ndarray:
+        """Cosines of each vector with every example, to six decimals."""
+        place, matrix = self.common
+        dense, rest = np.zeros((len(vectors), len(matrix)), np.float32), np.zeros((len(vectors), len(self.ids)), np.float32)
+        for i, v in enumerate(vectors):
+            terms, q = self.weigh(*v)
+            often = place[terms] >= 0
+            dense[i, place[terms[often]]] = q[often]
+            terms, q = terms[~often], q[~often].astype(np.float32)
+            sizes = self.start[terms + 1] - self.start[terms]
+            at = np.repeat(self.start[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rest[i] = np.bincount(self.rows[at], self.values[at] * np.repeat(q, sizes), len(self.ids))
+        return np.round(dense @ matrix + rest, 6)
+
+    def nearest_of(self, vectors, k: int, without=None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the rows and cosines of the ``k`` nearest examples that share a term,
+        nearest first, ties by example id; ``without`` names an example to leave out for each."""
+        out = []
+        for s in range(0, len(vectors), BATCH):
+            for i, dots in enumerate(self.cosines(vectors[s : s + BATCH]), s):
+                if without is not None:
+                    dots[self.ids == without[i]] = 0
+                least = np.partition(dots, len(dots) - k)[len(dots) - k] if len(dots) > k else 0
+                rows = np.nonzero((dots >= least) & (dots > 0))[0]
+                rows = rows[np.lexsort((rows, -dots[rows]))[:k]]
+                out.append((rows, dots[rows].astype(float)))
+        return out
+
     def nearest(self, terms, counts, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples that share a term, nearest first, ties
-        by example id; ``without`` leaves out one example."""
-        terms, q = self.weigh(terms, counts)
-        if not len(terms) or not self.blocks:
-            return np.zeros(0, np.int64), np.zeros(0)
-        bound = np.zeros(self.blocks)
-        for t, w in zip(terms, q):
-            bound += w * self.highest[t]
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
-        rows, scores = self._best(terms, q, first, k, without)
-        more = bound >= scores[-1] if len(rows) == k else bound > 0
-        return (rows, scores) if (first | ~more).all() else self._best(terms, q, first | more, k, without)
-
-    def _best(self, terms, q, blocks: np.ndarray, k: int, without: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest rows of the marked blocks."""
-        dots = np.zeros(len(self.ids))
-        for t, w in zip(terms, q):
-            here = blocks[self.block_of[t]]
-            dots[self.rows[t][here]] += w * self.weights[t][here]
-        rows = np.nonzero(dots > 0)[0]
-        if without is not None:
-            rows = rows[self.ids[rows] != without]
-        if len(rows) > k:
-            rows = rows[dots[rows] >= np.partition(dots[rows], len(rows) - k)[len(rows) - k]]
-        rows = rows[np.lexsort((rows, -dots[rows]))[:k]]
-        return rows, dots[rows]
+        """``nearest_of`` for one vector."""
+        return self.nearest_of([(terms, counts)], k, None if without is None else [without])[0]
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         return float(scores @ self.labels[rows] / scores.sum())
@@ -171,46 +227,64 @@ def score_toxicity(
     (1 from 0.3 on) and ``evidence`` (ids of the nearest examples).
 
     ``examples (doc_id, text, label)`` must be bounded: their term vectors are sent to every
-    task. Null and empty texts, and texts without a telling term, get the share of toxic
-    ones among such examples. Without examples of both classes every score is that share, or
-    0 without any example. Repeated rows score alike; an empty table gives an empty result."""
-    examples = cut_lineage(examples)
-    vocabulary = telling_terms(examples)
-    vectors = cut_lineage(term_vectors(texts(docs, id_col, text_col), vocabulary))
-    total = vectors.count()
-    found = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = [float(np.log((1 + total) / (1 + found.get(t, 0)))) + 1 for t in range(len(vocabulary))]
-    known = term_vectors(examples.select("doc_id", "text"), vocabulary).join(
+    task. Null and empty texts, and texts that share no term with an example, get the share of
+    toxic ones among the examples without words. Without examples of both classes every score is
+    the share of toxic ones, or 0 without any example. Repeated rows score alike; an empty table
+    gives an empty result."""
+    context = docs.sparkSession.sparkContext
+    examples, docs = cut_lineage(examples), texts(docs, id_col, text_col)
+    keys, phi = example_terms(examples)
+    shared_keys = context.broadcast(keys)
+    frequency = np.zeros(len(keys))
+    if len(keys):
+        found = document_frequencies(docs, shared_keys).toArrow()
+        frequency[found["term"].to_numpy()] = found["docs"].to_numpy()
+    idf = np.log((1 + docs.count()) / (1 + frequency)) + 1
+
+    known = term_vectors(examples.select("doc_id", "text"), shared_keys).join(
         F.broadcast(examples.select("doc_id", "label")), "doc_id"
-    ).toArrow().to_pydict()
-
-    some = [i for i, terms in enumerate(known["terms"]) if terms]
-    none = [known["label"][i] for i, terms in enumerate(known["terms"]) if not terms]
-    index = ExampleIndex(*([known[c][i] for i in some] for c in ("doc_id", "label")), [(known["terms"][i], known["counts"][i]) for i in some], idf)
-    base = (sum(none) + 0.5 * any(none)) / (len(none) + 1)
-    votes, labels = [], []
-    for i in some[:: -(-len(some) // CALIBRATED) or 1]:
-        rows, scores = index.nearest(known["terms"][i], known["counts"][i], neighbours, known["doc_id"][i])
-        if len(rows):
-            votes.append(index.vote(rows, scores))
-            labels.append(known["label"][i])
-    slope, offset = _calibrate(np.array(votes), np.array(labels, float)) if votes else (0.0, 0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    ).toArrow()
+    ids, labels = known["doc_id"].to_numpy(), known["label"].to_numpy()
+    terms, counts = known["terms"].to_numpy(), known["counts"].to_numpy()
+    filled = np.array([len(t) > 0 for t in terms], bool)
+    some, none = np.nonzero(filled)[0], labels[~filled]
+    base = float((none.sum() + 0.5 * none.any()) / (len(none) + 1))
+    index = ExampleIndex(ids[some], labels[some], [(terms[i], counts[i]) for i in some], idf * (phi + LEAST_PHI))
+    del known, terms, counts
+    shared = context.broadcast(index)
+
+    def votes():
+        numbers = TermNumbers(shared_keys.value)
+
+        def step(ids, bodies, labels):
+            near = shared.value.nearest_of([numbers.vector(t) for t in bodies], neighbours, ids)
+            found = [(shared.value.vote(*n), label) for n, label in zip(near, labels) if len(n[0])]
+            return {"vote": [v for v, _ in found], "label": [y for _, y in found]}
+
+        return step
+
+    slope, offset = 0.0, 0.0
+    if len(some):
+        sample = bounded_sample(examples.select("doc_id", "text", "label"), "doc_id", CALIBRATED)
+        own = map_batches(sample, votes, "vote double, label int").orderBy("vote", "label").toArrow()
+        slope, offset = _calibrate(own["vote"].to_numpy(), own["label"].to_numpy().astype(float))
 
     def make():
-        def step(ids, terms, counts):
+        numbers = TermNumbers(shared_keys.value)
+
+        def step(ids, bodies):
             out = {"doc_id": ids, "score": [], "predicted": [], "evidence": []}
-            for t, c in zip(terms, counts):
-                rows, scores = shared.value.nearest(t, c, neighbours)
-                p = float(1 / (1 + np.exp(-slope * shared.value.vote(rows, scores) - offset))) if len(rows) else base
-                out["score"].append(p)
-                out["predicted"].append(int(p >= THRESHOLD))
-                out["evidence"].append(shared.value.ids[rows].tolist())
+            for s in range(0, len(ids), BATCH):
+                for rows, scores in shared.value.nearest_of([numbers.vector(t) for t in bodies[s : s + BATCH]], neighbours):
+                    p = float(1 / (1 + np.exp(-slope * shared.value.vote(rows, scores) - offset))) if len(rows) else base
+                    out["score"].append(p)
+                    out["predicted"].append(int(p >= THRESHOLD))
+                    out["evidence"].append(shared.value.ids[rows].tolist())
             return out
 
         return step
 
-    return map_batches(vectors, make, SCHEMA)
+    return map_batches(docs, make, SCHEMA)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, rows: int = EXAMPLES, held_out: int = 2, folds: int = 4) -> DataFrame:

@@ -214,6 +214,13 @@ def test_classifiers_on_rows_they_have_not_seen(spark, labelled):
     assert toxicity.score_toxicity(frame(spark, ODD), known.selectExpr("doc_id", "text", "toxic AS label")).where("predicted = 0").count() == len(ODD)
 
 
+def test_few_examples_are_enough_to_find_an_insult(spark, labelled):
+    known, new = labelled.where("doc_id < 30").selectExpr("doc_id", "text", "toxic AS label"), labelled.where("doc_id >= 300")
+    truth = {r.doc_id: r.toxic for r in new.collect()}
+    found = toxicity.score_toxicity(new, known).collect()
+    assert all(r.predicted for r in found if truth[r.doc_id]) and not all(r.predicted for r in found)
+
+
 def test_empty_tables(spark, labelled):
     docs, none = frame(spark, []), labelled.where("false")
     assert language_id.train(none.selectExpr("doc_id", "text", "lang AS label")) is None
