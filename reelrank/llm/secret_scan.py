@@ -2,7 +2,8 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and then unwrapped:
 percent escapes and Unicode escapes are decoded in place, base64 runs are decoded and, where
-they hold gzip, zlib or bzip2 data, inflated. What comes out is a new layer unless the same
+they hold gzip, zlib or bzip2 data, inflated. A run may go on over line breaks, and the encoded
+data may begin after a slash, hyphen, underscore or line break in it. What comes out is a new layer unless the same
 layer was seen before, so escapes that reproduce themselves end the search. A secret found in
 a layer is reported at the characters of the original text that it was decoded from.
 """
@@ -10,11 +11,13 @@ a layer is reported at the characters of the original text that it was decoded f
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,10 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+SEPARATOR = re.compile(r"[/_-]")
+SHORTEST = 16  # characters of the shortest secret
 MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x9c", b"\x78\xda", b"\x78\x5e", b"BZh")
 
 SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
@@ -50,36 +56,62 @@ def plain_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _readable(raw: bytes) -> str | None:
+def _readable(raw: memoryview | bytes) -> tuple[str, int]:
+    """The text at the start of ``raw`` up to the first byte that is no UTF-8, and its bytes."""
     try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+        return str(raw, "utf-8"), len(raw)
+    except UnicodeDecodeError as e:
+        return str(raw[: e.start], "utf-8"), e.start
 
 
-def _inflated(raw: bytes) -> bytes | None:
+def _inflated(raw: memoryview | bytes) -> tuple[bytes, int] | None:
+    """The data compressed at the start of ``raw``, and how many bytes it took."""
     try:
-        return bz2.decompress(raw) if raw.startswith(b"BZh") else zlib.decompressobj(wbits=47).decompress(raw)
+        stream = bz2.BZ2Decompressor() if raw[:3] == b"BZh" else zlib.decompressobj(wbits=47)
+        return stream.decompress(raw), len(raw) - len(stream.unused_data)
     except (OSError, ValueError, EOFError, zlib.error):
         return None
 
 
-def _decoded(run: str) -> str | None:
-    """The text inside a base64 run, inflated as often as it is compressed; None if the run
-    is no encoded text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    seen = set()
-    while raw is not None and raw.startswith(MAGIC) and raw not in seen:
-        seen.add(raw)
-        raw = _inflated(raw)
-    return _readable(raw) if raw else None
+def _decoded(run: str) -> Iterator[tuple[str, int, int]]:
+    """The texts encoded in a base64 run, inflated as often as they are compressed, each with the
+    part of the run it was decoded from.
+
+    Starts that lie a multiple of four characters apart give the same bytes, so the run is
+    decoded at most four times."""
+    lines = [m.span() for m in BASE64_LINE.finditer(run)]
+    body = "".join(run[s:e] for s, e in lines)
+    first = [0, *accumulate(e - s for s, e in lines)]
+    starts = sorted({*first[:-1], *(m.end() for m in SEPARATOR.finditer(body))})
+    body = body.replace("-", "+").replace("_", "/")
+
+    def part(start: int, size: int) -> tuple[int, int]:
+        """From the start to the end of the line that holds the last of ``size`` bytes."""
+        line = bisect_right(first, start) - 1
+        last = min(bisect_right(first, start + (size * 4 - 1) // 3) - 1, len(lines) - 1)
+        return lines[line][0] + start - first[line], len(run) if last == len(lines) - 1 else lines[last][1]
+
+    for phase in sorted({s % 4 for s in starts}):
+        chars = body[phase : len(body) - ((len(body) - phase) % 4 == 1)]
+        raw = memoryview(base64.b64decode(chars + "=" * (-len(chars) % 4)))
+        read = 0
+        for start in starts:
+            at = (start - phase) // 4 * 3
+            if start % 4 != phase or len(raw) - at < SHORTEST // 2:
+                continue
+            inner = _inflated(raw[at:]) if bytes(raw[at : at + 3]).startswith(MAGIC) else None
+            if inner:
+                data, size = inner
+                seen = set()
+                while data.startswith(MAGIC) and data not in seen and (more := _inflated(data)):
+                    seen.add(data)
+                    data = more[0]
+                yield _readable(data)[0], *part(start, size)
+            elif at >= read:
+                text, size = _readable(raw[at:])
+                read = at + size
+                if len(text) >= SHORTEST:
+                    yield text, *part(start, size)
 
 
 def _unescaped(text: str, starts: list[int], ends: list[int]) -> tuple[str, list[int], list[int]] | None:
@@ -130,9 +162,9 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             if plain and plain[0] != layer:
                 add(*plain)
         for m in BASE64.finditer(layer):
-            inner = _decoded(m.group())
-            if inner:
-                s, e = (starts[m.start()], ends[m.end() - 1]) if starts else m.span()
+            for inner, s, e in _decoded(m.group()):
+                s, e = s + m.start(), e + m.start()
+                s, e = (starts[s], ends[e - 1]) if starts else (s, e)
                 add(inner, [s] * len(inner), [e] * len(inner))
     return base, sorted(found)
 

@@ -146,6 +146,20 @@ def test_secrets_in_plain_and_encoded_text(spark):
     assert secret_scan.masked(f"a {secret} b {packed}") == "a <SECRET> b <SECRET>"
 
 
+def test_secrets_in_wrapped_joined_and_odd_layers():
+    # The secrets are made up for the test.
+    secret = "password=abcdefghijkl99"
+    long = f"{prose(12)} {secret} {prose(12)}"
+    noise = random.Random(8).randbytes(300).hex(" ")
+    for inner in (long.encode(), gzip.compress(f"{noise} {secret}".encode()), f"\ufeff{secret}\u00a0\u3000".encode()):
+        flat = base64.b64encode(inner).decode()
+        for width, gap in ((76, "\n"), (64, "\r\n"), (len(flat), "")):
+            packed = gap.join(flat[i : i + width] for i in range(0, len(flat), width))
+            assert secret_scan.masked(f"see {packed}\nNext line") == "see <SECRET>\nNext line"
+        for path in ("/", "/a/", "/ab/", "/data/", "/x-y_"):
+            assert secret not in flat and flat not in secret_scan.masked(f"https://example.com{path}{flat} end")
+
+
 def test_segmentations_are_distinct_and_decode(spark):
     rows = segmentation.segment_texts(frame(spark, [*ODD, "Hé  日本龘\t😀 z"]), samples=3, with_ids=True).collect()
     pieces = segmentation.Pieces(segmentation.model_bytes())
