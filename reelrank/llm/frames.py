@@ -45,16 +45,18 @@ def record_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], type=f.type) for f in schema], schema=schema)
 
 
-def map_batches(df: DataFrame, make: Callable[[], Callable[..., dict]], ddl: str) -> DataFrame:
+def map_batches(df: DataFrame, make: Callable[[], Callable[..., dict]], ddl: str, rows: int | None = None) -> DataFrame:
     """Map Arrow batches to new columns. ``make()`` runs once per task and returns a function
-    that takes the batch's columns as lists, in order, and returns a dict of columns."""
+    that takes the batch's columns as lists, in order, and returns a dict of columns. It gets at most ``rows`` rows at a time."""
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
         for batch in batches:
             step = step or make()
-            yield record_batch(step(*[c.to_pylist() for c in batch.columns]), schema)
+            size = rows or max(batch.num_rows, 1)
+            for at in range(0, max(batch.num_rows, 1), size):
+                yield record_batch(step(*[c.to_pylist() for c in batch.slice(at, size).columns]), schema)
 
     return df.mapInArrow(run, ddl)
 

@@ -14,6 +14,7 @@ rank r is weighted by 1/r. Noise depends only on the row's key.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -21,8 +22,11 @@ from collections import defaultdict
 from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelrank.llm.frames import map_batches, table, texts
 from reelrank.llm.hashing import GOLDEN, mix, uniform
@@ -338,7 +342,8 @@ def segment_texts(
 ) -> DataFrame:
     """Up to ``samples`` distinct segmentations per row: their number in the order drawn, number
     of pieces, log probability, log inclusion probability and a checksum of the ids; with
-    ``with_ids`` also the ids, which ``Pieces.decode`` turns back into the text.
+    ``with_ids`` also the ids, which ``decode_segmentations`` turns back into the text, and the
+    text's SHA-256.
 
     The noise is seeded by the row's id: repeated rows get the same samples. A null or empty
     text has one segmentation, without pieces. An empty table gives an empty result."""
@@ -348,11 +353,12 @@ def segment_texts(
         lattice = Lattice(Pieces(shared.value))
 
         def step(ids, bodies):
-            out: dict[str, list] = {f.split(" ")[0]: [] for f in SCHEMA.split(", ")} | {"ids": []}
+            out: dict[str, list] = {f.split(" ")[0]: [] for f in SCHEMA.split(", ")} | {"ids": [], "text_sha256": []}
             for at in range(0, len(ids), BATCH):
                 some = ids[at : at + BATCH]
                 drawn = sample_segmentations(lattice, [t or "" for t in bodies[at : at + BATCH]], [i or 0 for i in some], samples)
-                for i, paths in zip(some, drawn):
+                for i, text, paths in zip(some, bodies[at : at + BATCH], drawn):
+                    digest = hashlib.sha256((text or "").encode()).hexdigest() if with_ids else None
                     for number, (edges, log_prob, log_inclusion) in enumerate(paths, 1):
                         found = piece_ids(lattice, edges)
                         values = (i, number, len(found), log_prob, log_inclusion, zlib.crc32(found.astype("<u4").tobytes()))
@@ -360,13 +366,34 @@ def segment_texts(
                             column.append(value)
                         if with_ids:
                             out["ids"].append(found)
+                            out["text_sha256"].append(digest)
             return out
 
         return step
 
-    return map_batches(texts(docs, id_col, text_col), make, SCHEMA + ", ids array<int>" if with_ids else SCHEMA)
+    return map_batches(texts(docs, id_col, text_col), make, SCHEMA + ", ids array<int>, text_sha256 string" if with_ids else SCHEMA, BATCH)
+
+
+def decode_segmentations(rows: DataFrame, ids_col: str = "ids", text_col: str = "text", model: str | None = None) -> DataFrame:
+    """``rows`` with the text that the ids of each row stand for, as ``text_col``; null ids give
+    a null text."""
+    rows = rows.drop(text_col)
+    shared = rows.sparkSession.sparkContext.broadcast(model_bytes(model))
+
+    def decode(batches):
+        pieces = None
+        for batch in batches:
+            pieces = pieces or Pieces(shared.value)
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
+                found = [None if i is None else pieces.decode(i) for i in part.column(ids_col).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, text_col])
+
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(text_col, StringType())]))
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return segment_texts(table(spark, folder, "documents"))
+    """Two sampled segmentations of every document with their ids, and whether these decode to
+    the whole text."""
+    found = decode_segmentations(segment_texts(table(spark, folder, "documents"), with_ids=True))
+    return found.withColumn("restored", F.sha2("text", 256) == F.col("text_sha256")).drop("text", "text_sha256")

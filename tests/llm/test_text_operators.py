@@ -172,6 +172,13 @@ def test_segmentations_are_distinct_and_decode(spark):
     assert set(seen) == set(range(len(bodies))) and len(seen[4]) == 3
 
 
+def test_documents_come_back_from_their_ids(spark, scratch_dir):
+    folder = f"{scratch_dir}/segmented"
+    frame(spark, ODD).write.parquet(f"{folder}/documents.parquet")
+    rows = segmentation.document_segmentations(spark, folder).collect()
+    assert {r.doc_id for r in rows} == set(range(len(ODD))) and all(r.restored and len(r.ids) == r.pieces for r in rows)
+
+
 def test_first_segmentations_follow_their_probabilities():
     lattice = segmentation.Lattice(segmentation.Pieces(segmentation.model_bytes()))
     drawn = segmentation.sample_segmentations(lattice, [" x"] * 4000, list(range(4000)), 1)
