@@ -27,6 +27,7 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 BLOCK_BYTES = 8 << 20
 
+WINDOWS = "high bigint, low int, place bigint, start int"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
 
 
@@ -47,14 +48,19 @@ class Block:
     """The texts of a block, in the order of their ids, and the windows inside them."""
 
     def __init__(self, docs: pa.Table, window: int):
-        docs = docs.select(["doc_id", "text"]).combine_chunks()
-        self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        docs = docs.select(["doc_id", "place", "text"]).combine_chunks()
+        self.docs = docs.sort_by([("place", "ascending"), ("text", "ascending")])
         self.words = Words(self.docs["text"].combine_chunks())
         self.window, self.reach = window, window - PERIOD + 1
         start, sizes = self.words.start, self.words.sizes
         self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.left = start[1:][self.text] - np.arange(start[-1])  # words from here to the end of the text
         self.hash = text_hashes(self.words.words)
+        self.places = self.docs["place"].to_numpy()
+
+    def first_word(self, places: np.ndarray) -> np.ndarray:
+        """Where the first text at each of ``places`` starts."""
+        return self.words.start[np.searchsorted(self.places, places)]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of the anchors and the hash of the words behind them."""
@@ -64,10 +70,11 @@ class Block:
         return at, _chained(self.hash, self.reach)[at] if len(at) else self.hash[:0]
 
     def windows(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the windows that start at ``at``."""
+        """Two independent hashes, of 64 and 32 bits, of the windows that start at ``at``."""
         if not len(at):
-            return self.hash[:0], self.hash[:0]
-        return _chained(self.hash, self.window)[at], _chained(text_hashes(self.words.words, 1), self.window)[at]
+            return self.hash[:0].view(np.int64), np.zeros(0, np.int32)
+        low = _chained(text_hashes(self.words.words, 1), self.window)[at]
+        return _chained(self.hash, self.window)[at].view(np.int64), (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _grouped(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +98,8 @@ def _anchor_rows(window: int):
 
 def _window_rows(window: int):
     """The windows around repeated anchors: for each distinct one, where the block has it first.
-    ``start`` counts from the first text with the same id."""
-    schema = arrow_schema("high bigint, low bigint, doc_id bigint, start bigint, block int, place int")
+    ``start`` counts from the first text at the same place."""
+    schema = arrow_schema(WINDOWS)
 
     def run(docs: pa.Table, repeated: pa.Table) -> pa.Table:
         if not (docs.num_rows and repeated.num_rows):
@@ -108,11 +115,8 @@ def _window_rows(window: int):
         high, low = block.windows(at)
         order, new = _grouped(high, low)
         one = order[new]
-        ids = block.docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        base = block.words.start[np.searchsorted(ids, ids)]
-        text = block.text[at[one]]
-        number = np.full(len(one), docs["block"][0].as_py(), np.int32)
-        return pa.table([high[one].view(np.int64), low[one].view(np.int64), ids[text], at[one] - base[text], number, at[one].astype(np.int32)], schema=schema)
+        places = block.places[block.text[at[one]]]
+        return pa.table([high[one], low[one], places, (at[one] - block.first_word(places)).astype(np.int32)], schema=schema)
 
     return run
 
@@ -133,7 +137,7 @@ def _without_repeats(window: int):
         order, new = _grouped(high[twice], low[twice])
         group = np.cumsum(new) - 1
         gone = np.zeros(len(block.text) + 1, bool)
-        gone[repeated["place"].to_numpy()] = True
+        gone[block.first_word(repeated["place"].to_numpy()) + repeated["start"].to_numpy()] = True
         places = at[twice][order]
         # A window goes if the block has it earlier, or if another block has the block's first one earlier.
         gone[places[~new]] = True
@@ -162,17 +166,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     own = texts(docs, id_col, text_col)
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
-    key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-    own = own.withColumn("block", F.pmod(key, F.lit(blocks)).cast("int"))
+    # Texts without an id stand behind the others, in an order of their own.
+    place = F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
+    block = F.pmod(F.xxhash64("place"), F.lit(blocks)).cast("int").alias("block")
+    own = own.withColumn("place", place).select("*", block)
 
     anchors = own.groupBy("block").applyInArrow(_anchor_rows(window), "anchor bigint, block int, several boolean")
     found = anchors.withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
     repeated = found.where("several OR blocks > 1").select("block", "anchor")
     windows = own.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
-        _window_rows(window), "high bigint, low bigint, doc_id bigint, start bigint, block int, place int"
+        _window_rows(window), WINDOWS
     )
-    order = Window.partitionBy("high", "low").orderBy("doc_id", "start")
-    later = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("block", "place")
+    order = Window.partitionBy("high", "low").orderBy("place", "start")
+    later = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1").select(block, "place", "start")
     return own.groupBy("block").cogroup(later.groupBy("block")).applyInArrow(_without_repeats(window), RESULT)
 
 
