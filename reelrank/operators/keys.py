@@ -102,3 +102,15 @@ def dense_index(
         index_col, (F.col("__offset") + F.col("__mid") - F.col("__first")).cast("int")
     )
     return indexed.drop("__part", "__mid", "__first", "__offset", "__key_text")
+
+
+def ordered_ids(rows: DataFrame, order: list[str], id_col: str, first: int = 0) -> DataFrame:
+    """Add ``id_col``: ``first``, ``first + 1`` and so on in the order of the ``order`` columns,
+    which tell all rows apart. Like ``dense_index``, a range sort with one offset per partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ranged = cut_lineage(ranged.withColumns({"__part": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()}))
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    offsets = _running_offsets(sizes, ["__part"], "__n").drop("__n")
+    place = F.lit(first) + F.col("__offset") + F.col("__mid") - F.col("__first")
+    return ranged.join(F.broadcast(offsets), "__part").withColumn(id_col, place.cast("int")).select(id_col, *rows.columns)

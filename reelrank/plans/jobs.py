@@ -20,6 +20,8 @@ from reelrank.operators import holdout as H
 from reelrank.operators import profile as P
 from reelrank.operators import selection as S
 from reelrank.operators import sketches as K
+from reelrank.operators import similarity as N
+from reelrank.plans import curation as C
 from reelrank.plans import ingest as I
 from reelrank.plans import model as M
 from reelrank.sources.sql import run_sql
@@ -131,6 +133,27 @@ def row_sample(spark: SparkSession, folder: str, sample_percent: float = 1.0) ->
     return S.row_sample(rows, sample_percent, ["__file", "__row", "user_id"]).drop("__file", "__row")
 
 
+POSITION = ["__file", "__row"]
+
+
+def placed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw list entries with their file and their place in it."""
+    entries = read_input(spark, folder, "list_entries")
+    return entries.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+
+
+def curated_ratings(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """One current, scored rating per member and title; all other entries are stored with the
+    reason why they were left out."""
+    titles = read_input(spark, folder, "titles")
+    return C.curate_ratings(store or TableStore(spark), placed_entries(spark, folder), members(spark, folder), titles, POSITION)
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For every popular title, the ten titles most alike in how the same members scored them."""
+    return N.similar_titles(default_filter(spark, folder).where(F.col("score") != 0))
+
+
 # ---------------------------------------------------------------- split and index
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
