@@ -24,6 +24,7 @@ from reelrank.operators import similarity as N
 from reelrank.plans import curation as C
 from reelrank.plans import ingest as I
 from reelrank.plans import model as M
+from reelrank.plans import serving as V
 from reelrank.sources.sql import run_sql
 from reelrank.sources.tables import TableStore, cut_lineage, input_path, read_input
 from reelrank.streaming import ratings as R
@@ -236,8 +237,12 @@ def train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(cvm, test: DataFrame, roles: M.Roles = M.Roles()) -> DataFrame:
-    rank, iters, reg = M.best_setting(cvm)
-    ev = M.evaluate(cvm.bestModel, test, roles)
+    return _setting_report(M.best_setting(cvm), cvm.bestModel, test, roles)
+
+
+def _setting_report(setting: tuple[int, int, float], model, test: DataFrame, roles: M.Roles) -> DataFrame:
+    rank, iters, reg = setting
+    ev = M.evaluate(model, test, roles)
     return ev.select(
         F.lit(rank).cast("int").alias("best_rank"),
         F.lit(iters).cast("int").alias("best_max_iter"),
@@ -260,7 +265,8 @@ def recommend_top_n(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def recommender_run(spark: SparkSession, folder: str, store: TableStore | None = None, settings: I.LoadSettings | None = None) -> DataFrame:
     """Configured end-to-end run: load stages that are on, the shipped sampled filter
-    (stored), then split, index, tune, refit and report test RMSE."""
+    (stored), then split, index, tune, refit and report test RMSE. Without train rows no setting
+    wins; where a small table leaves nothing to compare, the first one does."""
     store = store or TableStore(spark)
     s = settings or I.LoadSettings.from_conf(spark, user_table="run_member", item_table="run_title", rating_table="run_rating")
     roles = M.Roles(user_col=s.user_col, item_col=s.item_col, rating_col=s.rating_col)
@@ -270,18 +276,35 @@ def recommender_run(spark: SparkSession, folder: str, store: TableStore | None =
     split = cut_lineage(H.holdout_indexed(filtered, 0.2, s.user_col, s.item_col, s.rating_col))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    if M.usable_folds(M.with_folds(train, roles, 3))[1] < 2:  # nothing to tune on
-        counts = test.agg(F.count(F.lit(1)).alias("test_rows"))
-        return counts.select(
-            F.lit(None).cast("int").alias("best_rank"),
-            F.lit(None).cast("int").alias("best_max_iter"),
-            F.lit(None).cast("double").alias("best_reg_param"),
-            "test_rows",
-            F.lit(0).cast("bigint").alias("scored_rows"),
-            F.lit(None).cast("double").alias("test_rmse"),
-        )
-    cvm = M.cross_validate(train, roles)
-    return _report(cvm, test, roles)
+    folds = M.usable_folds(M.with_folds(train, roles, 3))[1]
+    if folds > 1:
+        return _report(M.cross_validate(train, roles), test, roles)
+    if folds == 1:
+        first = M.GRID_RANKS[0], M.GRID_MAX_ITER[0], M.GRID_REG[0]
+        return _setting_report(first, M.fit(train, roles, *first), test, roles)
+    return test.agg(F.count(F.lit(1)).alias("test_rows")).select(
+        F.lit(None).cast("int").alias("best_rank"),
+        F.lit(None).cast("int").alias("best_max_iter"),
+        F.lit(None).cast("double").alias("best_reg_param"),
+        "test_rows",
+        F.lit(0).cast("bigint").alias("scored_rows"),
+        F.lit(None).cast("double").alias("test_rmse"),
+    )
+
+
+def rank_watch_plans(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Train and store the factor model on the curated ratings, then rank every member's planned
+    titles from the stored model."""
+    store = store or TableStore(spark)
+    V.train_and_store(store, curated_ratings(spark, folder, store))
+    plans = V.planned_titles(store.read(C.REJECTS))
+    return V.rank_plans(V.StoredModel.read(store, "watch_model"), plans)
+
+
+def ranking_backtest(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Whether the model's ten-title lists find members' latest ratings better than popularity."""
+    store = store or TableStore(spark)
+    return V.ranking_backtest(store, curated_ratings(spark, folder, store))
 
 
 # ---------------------------------------------------------------- profiling
