@@ -18,15 +18,18 @@ from reelrank import schemas
 from reelrank.functions.columns import conformed, squared_error
 from reelrank.operators import holdout as H
 from reelrank.operators import profile as P
+from reelrank.operators import reports as B
 from reelrank.operators import selection as S
 from reelrank.operators import sketches as K
 from reelrank.operators import similarity as N
+from reelrank.operators import timelines as T
 from reelrank.plans import curation as C
 from reelrank.plans import ingest as I
 from reelrank.plans import model as M
 from reelrank.plans import serving as V
 from reelrank.sources.sql import run_sql
 from reelrank.sources.tables import TableStore, cut_lineage, input_path, read_input
+from reelrank.streaming import lists as L
 from reelrank.streaming import ratings as R
 
 DEFAULT_K = 500
@@ -403,6 +406,28 @@ def title_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     return P.title_score_summary(known_facts(spark, folder), read_input(spark, folder, "titles"))
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every list entry with what was known just before it, as training features."""
+    return T.point_in_time_features(read_input(spark, folder, "list_entries"))
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts in which a title is rated far faster than usual."""
+    return T.rating_bursts(read_input(spark, folder, "list_entries"))
+
+
+def rating_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, raters and mean score by media type, genre and month, with all subtotals."""
+    entries, titles, listing = (read_input(spark, folder, t) for t in ("list_entries", "titles", "title_listing"))
+    return B.rating_cube(entries, titles, listing)
+
+
+def active_members(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Daily, weekly and four-weekly active members, estimated from one stored summary per day."""
+    store = store or TableStore(spark)
+    return B.active_members(store.replace(B.daily_summaries(read_input(spark, folder, "list_entries")), "active_day"))
+
+
 def sorted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The rating rows ordered by member id (nulls first), then title id: a distributed
     range sort. A row-position tie-breaker spreads a heavily repeated (member, title) pair
@@ -544,3 +569,24 @@ def stream_daily_updates(spark: SparkSession, folder: str, store: TableStore | N
     """Updates per day and status by event time, tolerating rows up to three days late."""
     entries, run = _entries_stream(spark, folder, store or TableStore(spark), "daily_updates")
     return _run_counts(spark, R.daily_update_counts(entries), run, ["day", "status"], ["count"])
+
+
+def stream_member_sessions(
+    spark: SparkSession, folder: str, store: TableStore | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Each member's sessions of list editing, kept current as entries arrive, however late."""
+    store = store or TableStore(spark)
+    entries, run = _entries_stream(spark, folder, store, "member_sessions", files_per_trigger)
+    log = posixpath.join(run, "log")
+    R.run_to_end(L.session_stream(entries, log, posixpath.join(run, "checkpoint")))
+    return store.replace(L.current_sessions(spark, log), "member_session")
+
+
+def stream_unique_entries(
+    spark: SparkSession, folder: str, store: TableStore | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """List entries as they arrive, without re-delivered copies."""
+    entries, run = _entries_stream(spark, folder, store or TableStore(spark), "unique_entries", files_per_trigger)
+    unique, aside = posixpath.join(run, "unique"), posixpath.join(run, "aside")
+    R.run_to_end(L.unique_entry_stream(entries, unique, aside, posixpath.join(run, "checkpoint")))
+    return L.unique_entries(spark, unique)

@@ -46,7 +46,7 @@ def progress_folder(root: str, job: str, source: str) -> str:
     return posixpath.join(root, "_streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start_stream(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -58,7 +58,7 @@ def rating_facts_stream(
     rating table at ``sink``. ``members`` is the static member table."""
     rows = rating_facts(entries, members)
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def _log_batches(log: str):
@@ -74,7 +74,7 @@ def keyed_counts_stream(
     """Run a streaming keyed aggregation in update mode, appending each micro-batch's
     updated groups to the log at ``log``."""
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(log)).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def current_counts(spark: SparkSession, log: str, keys: list[str], values: list[str]) -> DataFrame:
