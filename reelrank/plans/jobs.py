@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelrank import schemas
-from reelrank.functions.columns import conformed, squared_error
+from reelrank.functions.columns import conformed, in_member_sample, squared_error
 from reelrank.operators import holdout as H
 from reelrank.operators import profile as P
 from reelrank.operators import reports as B
@@ -310,6 +310,26 @@ def ranking_backtest(spark: SparkSession, folder: str, store: TableStore | None
     return V.ranking_backtest(store, curated_ratings(spark, folder, store))
 
 
+def publish_recommendations(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Ten titles for every member that are not on their list, stored for publishing."""
+    store = store or TableStore(spark)
+    ratings = curated_ratings(spark, folder, store)
+    model = V.train_and_store(store, ratings)
+    lists = V.published_lists(model, ratings, members(spark, folder), read_input(spark, folder, "list_entries"))
+    return store.replace(lists, "published_list")
+
+
+def fold_in_newcomers(spark: SparkSession, folder: str, store: TableStore | None = None, sample_percent: float = 10.0) -> DataFrame:
+    """Factor vectors for a tenth of the members, whom the stored model has not been trained on."""
+    store = store or TableStore(spark)
+    ratings = curated_ratings(spark, folder, store)
+    new = in_member_sample("user_id", sample_percent)
+    model = V.train_and_store(store, ratings.where(~new), "established_model")
+    found = store.replace(V.fold_in(model, ratings.where(new)), "newcomer")
+    V.add_members(store, "established_model", found)
+    return found
+
+
 # ---------------------------------------------------------------- profiling
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime
 import math
 import random
 
+import numpy as np
 import pytest
 
 from reelrank.operators import similarity
@@ -119,3 +120,44 @@ def test_run_with_one_fold_takes_the_first_setting(spark, scratch_dir):
         store.replace(filtered, "r_filtered")
         found = jobs.recommender_run(spark, SMALL, store, settings).first()
         assert tuple(found)[:3] == want and found.test_rows is not None and found.scored_rows is not None
+
+
+def test_published_lists_leave_out_what_a_member_has(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/published")
+    rows = jobs.publish_recommendations(spark, SMALL, store).collect()
+    ratings = store.read(curation.RATINGS).collect()
+    names = {}
+    for r in sorted(jobs.members(spark, SMALL).collect(), reverse=True):
+        names[r.user_name] = r.user_id
+    listed = {(names.get(r.user_name), r.anime_id) for r in read_input(spark, SMALL, "list_entries").select("user_name", "anime_id").collect()}
+    counts = {}
+    for r in ratings:
+        counts[r.anime_id] = counts.get(r.anime_id, 0) + 1
+    popular = sorted(counts, key=lambda t: (-counts[t], t))[:500]
+    known = {r.user_id for r in ratings}
+    own = {}
+    for r in sorted(rows, key=lambda r: (r.user_id, r["rank"])):
+        own.setdefault(r.user_id, []).append(r)
+    for user in names.values():
+        free, mine = [t for t in popular if (user, t) not in listed], own.get(user, [])
+        assert [r["rank"] for r in mine] == list(range(1, min(10, len(free)) + 1)) and {r.anime_id for r in mine} <= set(free)
+        assert {r.source for r in mine} <= {"model" if user in known else "popular"}
+        if user in known:
+            assert mine == sorted(mine, key=lambda r: (-r.prediction, r.anime_id))
+        else:
+            assert [r.anime_id for r in mine] == free[:10] and all(r.prediction is None for r in mine)
+
+
+def test_newcomers_get_the_best_vector(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/newcomers")
+    found = jobs.fold_in_newcomers(spark, SMALL, store).collect()
+    model = serving.StoredModel.read(store, "established_model")
+    titles = {r.anime_id: np.array(r.features, float) for r in model.titles.collect()}
+    assert found and {r.user_id for r in found} <= {r.user_id for r in model.members.collect()}
+    ratings = store.read(curation.RATINGS).collect()
+    for r in found:
+        own = [(x.score, titles[x.anime_id]) for x in ratings if x.user_id == r.user_id and x.anime_id in titles]
+        v, s, u = np.array([t for _, t in own]), np.array([x for x, _ in own]), np.array(r.features, float)
+        assert r.ratings == len(own) and r.fit_rmse == pytest.approx(np.sqrt(np.mean((s - v @ u) ** 2)), rel=1e-3, abs=1e-3)
+        slope = v.T @ (v @ u - s) + 0.1 * len(own) * u  # zero where u is positive, never negative elsewhere
+        assert (u >= 0).all() and (slope > -1e-3 * len(own)).all() and (abs(slope[u > 1e-6]) < 1e-3 * len(own)).all()
