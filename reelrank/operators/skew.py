@@ -18,7 +18,8 @@ def key_salts(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """``(__key, __salts)`` of the keys with more rows than ``1 / partitions`` of ``df``: into
     how many parts of at most that size their rows split. Fewer than ``partitions`` rows."""
     counts = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
-    share = df.agg(F.count(F.lit(1)) / F.lit(float(partitions))).scalar()
+    # The total comes from the counts, whose shuffle Spark then reuses: one pass over ``df``.
+    share = counts.agg(F.sum("__rows") / F.lit(float(partitions))).scalar()
     return counts.where(F.col("__rows") > share).select("__key", F.ceil(F.col("__rows") / share).cast("int").alias("__salts"))
 
 
