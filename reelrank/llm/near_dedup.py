@@ -8,9 +8,10 @@ the document plus the length of the signature, not with their product. Long sign
 thus cheap, which allows bands so narrow that a shared passage brings few documents together.
 
 Documents with equal sets are one class from the start. Classes meet in buckets of equal
-bands. There each is compared with the bucket's smallest id; what still lies in different
-groups of a bucket afterwards is compared pair by pair, so no link is lost to the short cut.
-Every link is checked on the full sets.
+bands. There each is compared with the bucket's smallest id. Where a bucket still holds several
+groups afterwards, its documents meet once more by their rarest word runs: two sets of similarity
+0.8 always share one of the rarest fifth, while a passage that many texts have in common is not
+rare and brings none together. Every link is checked on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
@@ -163,6 +164,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return with_b.where(shared >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _sharing_rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different roots among ``sets (doc_id, elements, root)`` that may be so
+    similar. With elements ordered from rare to common, sets of n elements that similar share one
+    of the first ``n - ceil(similarity * n) + 1``."""
+    single = cut_lineage(sets.select("doc_id", "root", F.size("elements").alias("n"), F.explode("elements").alias("element")))
+    counts = single.groupBy("element").agg(F.count(F.lit(1)).alias("often"))
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "element"))
+    first = single.join(counts, "element").withColumn("nth", nth).where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1)
+    rare = cut_lineage(first.where("often > 1").select("element", "doc_id", "root"))
+    left, right = (rare.select("element", F.col("doc_id").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b"))
+    met = left.join(right, "element").where("root_a < root_b")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -197,19 +212,14 @@ def near_duplicates(
     links = cut_lineage(_linked(stars, sets, similarity))
     roots = components(links)
 
-    # Buckets that still hold several groups: compare across the groups, pair by pair.
-    grouped = members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+    # Documents of buckets that still hold several groups meet by their rarest elements.
+    grouped = cut_lineage(members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")
-    )
-    grouped = cut_lineage(grouped)
+    ))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_rows = cut_lineage(grouped.join(mixed.select("bucket"), "bucket"))
-    left = open_rows.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    right = open_rows.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    across = left.join(right, "bucket").where("root_a < root_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    late = cut_lineage(_linked(across.distinct().join(stars, ["a", "b"], "left_anti"), sets, similarity))
+    open_docs = grouped.join(mixed.select("bucket"), "bucket").select("doc_id", "root").distinct()
+    across = _sharing_rare_elements(sets.join(open_docs, "doc_id"), similarity)
+    late = cut_lineage(_linked(across.join(stars, ["a", "b"], "left_anti"), sets, similarity))
     roots = cut_lineage(components(links.union(late)))
 
     named = cut_lineage(classes.join(roots, F.col("class_id") == F.col("node"), "left").select(
