@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.frames import bounded_sample, fold, map_batches, table, texts
 from reelrank.sources.tables import cut_lineage
 
-EXAMPLES = 20_000
+EXAMPLES = 5000
 CALIBRATED = 3000
 LEAST_PHI = 1e-6  # terms that both classes use alike still count a little
 BEGINNINGS = (4, 5, 6, 7)
@@ -224,7 +224,8 @@ def score_toxicity(
     docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """One row per row of ``docs``: ``score`` (probability of being toxic), ``predicted``
-    (1 from 0.3 on) and ``evidence`` (ids of the nearest examples).
+    (1 from 0.3 on) and ``evidence`` (ids of the nearest examples). An example never counts for
+    itself: a row is scored without the example of the same id.
 
     ``examples (doc_id, text, label)`` must be bounded: their term vectors are sent to every
     task. Null and empty texts, and texts that share no term with an example, get the share of
@@ -275,7 +276,8 @@ def score_toxicity(
         def step(ids, bodies):
             out = {"doc_id": ids, "score": [], "predicted": [], "evidence": []}
             for s in range(0, len(ids), BATCH):
-                for rows, scores in shared.value.nearest_of([numbers.vector(t) for t in bodies[s : s + BATCH]], neighbours):
+                vectors = [numbers.vector(t) for t in bodies[s : s + BATCH]]
+                for rows, scores in shared.value.nearest_of(vectors, neighbours, ids[s : s + BATCH]):
                     p = float(1 / (1 + np.exp(-slope * shared.value.vote(rows, scores) - offset))) if len(rows) else base
                     out["score"].append(p)
                     out["predicted"].append(int(p >= THRESHOLD))
