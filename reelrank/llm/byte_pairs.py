@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Longer runs of blanks exhaust the stack of the library's pattern matcher.
+LONG_BLANKS = re.compile(r"(?<!\s)[ \t\r\n]{50000,}(?!\s)")
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
 
@@ -36,4 +39,13 @@ class Encoder:
             self.token_bytes[i] = len(token.encode())
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, allowed_special=self.allowed, disallowed_special=()), "<u4")
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # All but the last blank before a word are one piece; that one belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode(text[at : run.start()]) + self.model._encode_single_piece(text[run.start() : end])
+            at = end
+        return np.array(ids + self._encode(text[at:]), "<u4")
+
+    def _encode(self, text: str) -> list[int]:
+        return self.model.encode(text, allowed_special=self.allowed, disallowed_special=())

@@ -167,14 +167,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def _sharing_rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of different roots among ``sets (doc_id, elements, root)`` that may be so
     similar. With elements ordered from rare to common, sets of n elements that similar share one
-    of the first ``n - ceil(similarity * n) + 1``."""
+    of the first ``n - ceil(similarity * n) + 1``. Elements that the same documents hold, such as
+    all those of a shared passage, count as one, and so similar sets are about equally large."""
     single = cut_lineage(sets.select("doc_id", "root", F.size("elements").alias("n"), F.explode("elements").alias("element")))
-    counts = single.groupBy("element").agg(F.count(F.lit(1)).alias("often"))
+    counts = single.groupBy("element").agg(F.count(F.lit(1)).alias("often"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "element"))
     first = single.join(counts, "element").withColumn("nth", nth).where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1)
-    rare = cut_lineage(first.where("often > 1").select("element", "doc_id", "root"))
-    left, right = (rare.select("element", F.col("doc_id").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b"))
-    met = left.join(right, "element").where("root_a < root_b")
+    rare = cut_lineage(first.where("often > 1").select("holders", "doc_id", "root", "n").distinct())
+    left, right = (rare.select("holders", *[F.col(old).alias(new + c) for old, new in (("doc_id", ""), ("root", "root_"), ("n", "n_"))]) for c in ("a", "b"))
+    close = (F.least("n_a", "n_b") + 1e-9) >= F.greatest("n_a", "n_b") * similarity
+    met = left.join(right, "holders").where(close & (F.col("root_a") < F.col("root_b")))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -115,7 +115,8 @@ def test_token_ids_equal_the_other_library():
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = Encoder(vocabulary())
-    for text in ["", "it's  Ünï 12\n\n x ", "日本 語　x", "a<|endoftext|>b", prose(200)]:
+    blanks = [f"a{gap}{end}" for gap in (" " * 2_000_000, "\n" * 60_000, " \t" * 60_000) for end in ("b c", "", "!")]
+    for text in ["", "it's  Ünï 12\n\n x ", "日本 語　x", "a<|endoftext|>b", prose(200), *blanks]:
         assert encoder.encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
 
 
