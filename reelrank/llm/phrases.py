@@ -5,11 +5,11 @@ length, padded with nulls where its piece of text ends, and only distinct window
 A shorter phrase is the beginning of the windows that start with it, so a ROLLUP over the window's
 columns sums every length without listing shorter runs of words.
 
-Most windows cannot begin a frequent phrase. A phrase is never more frequent than any two
-neighbouring words in it, so pairs and words are first counted by hash bucket. A window ends before
-the first pair in a bucket below the threshold, which changes no count that matters. There is
-about one bucket per 32 bytes of text and at most 2**30, one bit each in the tasks; over more text
-than about 100 GB fewer windows are shortened, with the same result.
+Most windows cannot begin a frequent phrase. A phrase is never more frequent than any part of it,
+so words and pairs are first counted by hash bucket, then runs of three whose pairs are frequent. A
+window ends before the first run in a bucket below the threshold, which changes no count that
+matters. There is about one bucket per 32 bytes of text and at most 2**30, one bit each in the
+tasks; over more text than about 100 GB fewer windows are shortened, with the same result.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from importlib import resources
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +54,28 @@ class Pieces:
         self.follows = np.ones(len(self.lang), bool)
         self.follows[self.words.start[1:][self.words.sizes > 0] - 1] = False
 
-    def buckets(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash buckets of every word and of every word with the next one, within its language."""
+    def buckets(self, bits: int) -> list[np.ndarray]:
+        """Hash buckets of the runs of one, two and three words from each word on, by language."""
         word = text_hashes(self.words.words)
-        one = mix(text_hashes(self.langs)[self.lang] * GOLDEN + word)
-        two = mix(one[:-1] * GOLDEN + word[1:])
-        shift = np.uint64(64 - bits)
-        return (one >> shift).astype(np.int64), (two >> shift).astype(np.int64)
+        runs = [mix(text_hashes(self.langs)[self.lang] * GOLDEN + word)]
+        for size in (1, 2):
+            runs.append(mix(runs[-1][:-1] * GOLDEN + word[size:]))
+        return [(run >> np.uint64(64 - bits)).astype(np.int64) for run in runs]
+
+    def reach(self, buckets: list[np.ndarray], frequent: list[np.ndarray]) -> np.ndarray:
+        """How many words a frequent phrase can have that starts at each word. ``frequent`` has the
+        bitmap for runs of one and two words, then the one for three, as far as they are known."""
+        n = len(self.lang)
+        size, may = np.zeros(n, np.int8), np.ones(n, bool)
+        for k in range(1, LONGEST + 1):
+            if k > 1:
+                may[:-1] &= may[1:] & self.follows[:-1]
+                may[-1] = False
+            known = [*frequent[:1], *frequent[:1], *frequent[1:]][k - 1 : k] if k <= len(buckets) else []
+            for bitmap in known:
+                may[: len(buckets[k - 1])] &= _has(bitmap, buckets[k - 1])
+            size[may] = k
+        return size
 
 
 def _map(docs: DataFrame, step: Callable[[Pieces], pa.Table], ddl: str) -> DataFrame:
@@ -73,12 +89,15 @@ def _map(docs: DataFrame, step: Callable[[Pieces], pa.Table], ddl: str) -> DataF
     return docs.mapInArrow(run, ddl)
 
 
-def frequent_buckets(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bit for each bucket: whether its words and pairs occur ``least`` times altogether."""
+def frequent_buckets(docs: DataFrame, least: int, bits: int, known: Broadcast | None = None) -> np.ndarray:
+    """A bit for each bucket: whether its runs occur ``least`` times altogether. Counts words and
+    pairs, or with their bitmap ``known`` the runs of three words that can be frequent."""
 
     def count(pieces: Pieces) -> pa.Table:
-        one, two = pieces.buckets(bits)
-        bucket, n = np.unique(np.concatenate([one, two[pieces.follows[:-1]]]), return_counts=True)
+        buckets = pieces.buckets(bits)
+        reach = pieces.reach(buckets, [known.value] if known else [])
+        runs = [buckets[k - 1][reach[: len(buckets[k - 1])] >= k] for k in ((3,) if known else (1, 2))]
+        bucket, n = np.unique(np.concatenate(runs), return_counts=True)
         return pa.table({"bucket": bucket.astype(np.int32), "n": n})
 
     counts = _map(docs, count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
@@ -98,21 +117,21 @@ def window_counts(docs: DataFrame, least: int) -> DataFrame:
     before a word that cannot continue a phrase of ``least`` occurrences."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(int(size // BYTES_PER_BUCKET).bit_length(), 10), MOST_BUCKET_BITS)
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least, bits))
+    context = docs.sparkSession.sparkContext
+    pairs = context.broadcast(frequent_buckets(docs, least, bits))
+    triples = context.broadcast(frequent_buckets(docs, least, bits, pairs))
 
     def count(pieces: Pieces) -> pa.Table:
-        one, two = pieces.buckets(bits)
-        goes_on = np.zeros(len(one) + LONGEST, bool)
-        goes_on[: len(two)] = _has(bitmap.value, two) & pieces.follows[:-1]
-        inside = _has(bitmap.value, one)
+        reach = pieces.reach(pieces.buckets(bits), [pairs.value, triples.value])
+        inside = np.zeros(len(reach), bool)
+        for i in range(LONGEST):
+            inside[i:] |= reach[: len(reach) - i] > i
         # Only words that can be part of a phrase are numbered.
         coded = pc.if_else(pa.array(inside), pieces.words.words, None).dictionary_encode()
         codes = np.concatenate([pc.fill_null(coded.indices, 0).to_numpy(), np.zeros(LONGEST, np.int32)])
         columns = {"lang": pa.array(pieces.lang)}
         for i, name in enumerate(WINDOW):
-            if i:
-                inside = inside & goes_on[i - 1 : i - 1 + len(one)]
-            columns[name] = pa.array(codes[i : i + len(one)], mask=~inside)
+            columns[name] = pa.array(codes[i : i + len(reach)], mask=reach <= i)
         counted = pa.table(columns).group_by(["lang", *WINDOW], use_threads=False).aggregate([([], "count_all")])
         text = {name: coded.dictionary.take(counted[name].combine_chunks()).cast(pa.string()) for name in WINDOW}
         return pa.table({"lang": pieces.langs.take(counted["lang"].combine_chunks()), **text, "n": counted["count_all"]})
