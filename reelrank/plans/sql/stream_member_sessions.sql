@@ -5,7 +5,7 @@ WITH timed AS (
     FROM list_entries WHERE user_name IS NOT NULL AND updated_at IS NOT NULL
     WINDOW member AS (PARTITION BY user_name ORDER BY updated_at)
 ),
-placed AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY user_name ORDER BY updated_at ROWS UNBOUNDED PRECEDING) AS session FROM timed)
+placed AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY user_name ORDER BY updated_at) AS session FROM timed)
 SELECT user_name, min(updated_at) AS session_start, max(updated_at) AS session_end, count(*) AS entries,
        count(*) FILTER (status = 'completed') AS completed
 FROM placed GROUP BY user_name, session
