@@ -2,10 +2,12 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and then unwrapped:
 percent escapes and Unicode escapes are decoded in place, base64 runs are decoded and, where
-they hold gzip, zlib or bzip2 data, inflated. A run may go on over line breaks, and the encoded
-data may begin after a slash, hyphen, underscore or line break in it. What comes out is a new layer unless the same
-layer was seen before, so escapes that reproduce themselves end the search. A secret found in
-a layer is reported at the characters of the original text that it was decoded from.
+they hold gzip, zlib, deflate or bzip2 data, inflated. A run may go on over line breaks, and the
+encoded data may begin after a slash, hyphen, underscore or line break in it. All readable parts
+of the data count, in UTF-8 or UTF-16, whatever bytes lie between them. What comes out is a new
+layer unless the same layer was seen before, so escapes that reproduce themselves end the search.
+A secret found in a layer is reported at the characters of the original text that it was decoded
+from; all characters of a base64 layer share one such place.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 SEPARATOR = re.compile(r"[/_-]")
 SHORTEST = 16  # characters of the shortest secret
+ASCII = re.compile(rb"[\t\n\r\x20-\x7e]{%d,}" % SHORTEST)
+WIDE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){%d,}[\t\n\r\x20-\x7e]?" % (SHORTEST - 1))  # UTF-16, either byte order
 MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x9c", b"\x78\xda", b"\x78\x5e", b"BZh")
 
 SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
@@ -64,15 +68,23 @@ def _readable(raw: memoryview | bytes) -> tuple[str, int]:
         return str(raw[: e.start], "utf-8"), e.start
 
 
-def _inflated(raw: memoryview | bytes) -> tuple[bytes, int] | None:
-    """The data compressed at the start of ``raw``, and how many bytes it took."""
+def _inflated(raw: memoryview | bytes, headless: bool = False) -> tuple[bytes, int] | None:
+    """The data compressed at the start of ``raw``, and how many bytes it took; ``headless`` data
+    is plain deflate."""
     try:
-        stream = bz2.BZ2Decompressor() if raw[:3] == b"BZh" else zlib.decompressobj(wbits=47)
+        stream = bz2.BZ2Decompressor() if not headless and raw[:3] == b"BZh" else zlib.decompressobj(wbits=-15 if headless else 47)
         return stream.decompress(raw), len(raw) - len(stream.unused_data)
     except (OSError, ValueError, EOFError, zlib.error):
         return None
 
 
+def _wide_texts(raw: bytes) -> Iterator[tuple[str, int, int]]:
+    """The parts of ``raw`` that are UTF-16 text, with their first and last bytes."""
+    if b"\0" in raw:
+        for m in WIDE.finditer(raw):
+            yield m.group()[::2].decode("ascii"), m.start(), m.end()
+
+
 def _decoded(run: str) -> Iterator[tuple[str, int, int]]:
     """The texts encoded in a base64 run, inflated as often as they are compressed, each with the
     part of the run it was decoded from.
@@ -85,33 +97,53 @@ def _decoded(run: str) -> Iterator[tuple[str, int, int]]:
     starts = sorted({*first[:-1], *(m.end() for m in SEPARATOR.finditer(body))})
     body = body.replace("-", "+").replace("_", "/")
 
-    def part(start: int, size: int) -> tuple[int, int]:
-        """From the start to the end of the line that holds the last of ``size`` bytes."""
+    def part(start: int, end: int) -> tuple[int, int]:
+        """From character ``start`` of the body to the end of the line that holds ``end - 1``."""
         line = bisect_right(first, start) - 1
-        last = min(bisect_right(first, start + (size * 4 - 1) // 3) - 1, len(lines) - 1)
+        last = min(bisect_right(first, end - 1) - 1, len(lines) - 1)
         return lines[line][0] + start - first[line], len(run) if last == len(lines) - 1 else lines[last][1]
 
     for phase in sorted({s % 4 for s in starts}):
         chars = body[phase : len(body) - ((len(body) - phase) % 4 == 1)]
-        raw = memoryview(base64.b64decode(chars + "=" * (-len(chars) % 4)))
-        read = 0
+        data = base64.b64decode(chars + "=" * (-len(chars) % 4))
+        raw = memoryview(data)
+        place = lambda a, b: part(phase + a * 4 // 3, phase + -(-b * 4 // 3))
+        read = []
         for start in starts:
             at = (start - phase) // 4 * 3
             if start % 4 != phase or len(raw) - at < SHORTEST // 2:
                 continue
-            inner = _inflated(raw[at:]) if bytes(raw[at : at + 3]).startswith(MAGIC) else None
-            if inner:
-                data, size = inner
-                seen = set()
-                while data.startswith(MAGIC) and data not in seen and (more := _inflated(data)):
-                    seen.add(data)
-                    data = more[0]
-                yield _readable(data)[0], *part(start, size)
-            elif at >= read:
+            inner = _inflated(raw[at:]) if data.startswith(MAGIC, at) else None
+            if not inner and (not read or at >= read[-1][1]):
                 text, size = _readable(raw[at:])
-                read = at + size
                 if len(text) >= SHORTEST:
-                    yield text, *part(start, size)
+                    read.append((at, at + size))
+                    yield text, *place(at, at + size)
+                else:
+                    inner = _inflated(raw[at:], headless=True)
+            if inner:
+                plain, size = inner
+                seen = set()
+                while plain.startswith(MAGIC) and plain not in seen and (more := _inflated(plain)):
+                    seen.add(plain)
+                    plain = more[0]
+                for text in (plain.decode("utf-8", "replace"), *(t for t, _, _ in _wide_texts(plain))):
+                    if len(text) >= SHORTEST:
+                        yield text, *place(at, at + size)
+        # Text that begins in the middle of the data, after bytes that are none.
+        for m in ASCII.finditer(data):
+            near = bisect_right(read, (m.start(), len(data))) - 1
+            if near < 0 or read[near][1] < m.end():
+                yield m.group().decode("ascii"), *place(*m.span())
+        for text, a, b in _wide_texts(data):
+            yield text, *place(a, b)
+
+
+def _plain(run: str) -> str:
+    """The text that a run of escapes stands for."""
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
 def _unescaped(text: str, starts: list[int], ends: list[int]) -> tuple[str, list[int], list[int]] | None:
@@ -119,10 +151,7 @@ def _unescaped(text: str, starts: list[int], ends: list[int]) -> tuple[str, list
     out, first, last, at = [], [], [], 0
     for m in ESCAPES.finditer(text):
         run = m.group()
-        if run[0] == "%":
-            plain = bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-        else:
-            plain = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+        plain = _plain(run)
         out += [text[at : m.start()], plain]
         first += starts[at : m.start()]
         last += ends[at : m.start()]
@@ -145,27 +174,32 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets written openly, and those of all layers (the open ones included)."""
     base = plain_secrets(text)
     found = set(base)
-    todo: list[tuple[str, list[int] | None, list[int] | None]] = [(text, None, None)]
-    seen = {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    # Where the characters of a layer come from: a list of places, or one place for all of them.
+    todo: list[tuple[str, list[int] | int | None, list[int] | int | None]] = [(text, None, None)]
+    seen = {(hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), 0)}
 
-    def add(layer: str, starts: list[int], ends: list[int]) -> None:
-        key = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest() + starts[0].to_bytes(8, "big") if starts else b""
+    def add(layer: str, starts: list[int] | int, ends: list[int] | int) -> None:
+        whole = isinstance(starts, int)
+        key = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest(), starts if whole else starts[0] if starts else 0
         if layer and key not in seen:
             seen.add(key)
-            found.update((starts[s], kind, ends[e - 1]) for s, kind, e in plain_secrets(layer))
+            found.update((starts, kind, ends) if whole else (starts[s], kind, ends[e - 1]) for s, kind, e in plain_secrets(layer))
             todo.append((layer, starts, ends))
 
     while todo:
         layer, starts, ends = todo.pop()
+        whole = isinstance(starts, int)
         if ESCAPES.search(layer):
-            plain = _unescaped(layer, starts or list(range(len(layer))), ends or list(range(1, len(layer) + 1)))
-            if plain and plain[0] != layer:
-                add(*plain)
+            if whole:
+                add(ESCAPES.sub(lambda m: _plain(m.group()), layer), starts, ends)
+            else:
+                plain = _unescaped(layer, starts or list(range(len(layer))), ends or list(range(1, len(layer) + 1)))
+                if plain and plain[0] != layer:
+                    add(*plain)
         for m in BASE64.finditer(layer):
             for inner, s, e in _decoded(m.group()):
                 s, e = s + m.start(), e + m.start()
-                s, e = (starts[s], ends[e - 1]) if starts else (s, e)
-                add(inner, [s] * len(inner), [e] * len(inner))
+                add(inner, *((starts, ends) if whole else (starts[s], ends[e - 1]) if starts else (s, e)))
     return base, sorted(found)
 
 
