@@ -1,8 +1,9 @@
 """Text quality by random-indexing word vectors and a small neural network.
 
-Every word has a sparse random index vector. The vector of a word is the sum of the index
-vectors of the words found next to it in the training texts, plus one for how it is written
-(capitals, digits, signs). Words not met in training keep their own index vector. A document
+Every word has a sparse random index vector, chosen by a hash. The vector of a word is the sum of
+the index vectors of the words found next to it in all documents, plus one for how it is written
+(capitals, digits, signs). The sums are kept per hash, so the table of vectors has the same size
+for any number of documents. Rare words keep their own index vector. A document
 is pooled from stretches of 64 words: the mean of their vectors and, per dimension, the highest
 and lowest stretch, so that a few bad lines in a long text still show. A two-layer network
 trained in numpy reads the pooled vector; a temperature fitted on texts it has not seen makes
@@ -13,9 +14,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ SAMPLE = 4000
 DIMENSIONS = 32
 NONZERO = 4
 LEAST_COUNT = 5
-NEW_WORDS = 4096
+BUCKETS = 1 << 17  # hashes of words
 STRETCH = 64
 HIDDEN = 32
 STEPS = 1500
@@ -34,6 +35,7 @@ THRESHOLD = 0.3
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 SHAPES = ("lower", "Title", "UPPER", "mixed", "digits", "signs")
 
+SUMS = [f"d{i}" for i in range(DIMENSIONS)]
 SCHEMA = "doc_id bigint, score double, predicted int"
 
 
@@ -49,6 +51,10 @@ def shape(word: str) -> int:
     return 3 if word[0].isalnum() else 5
 
 
+def bucket(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % BUCKETS
+
+
 def index_vectors(n: int, dimensions: int = DIMENSIONS, seed: int = 11) -> np.ndarray:
     """Sparse random vectors of a few +1 and -1, scaled to length 1."""
     rng = np.random.default_rng(seed)
@@ -58,46 +64,65 @@ def index_vectors(n: int, dimensions: int = DIMENSIONS, seed: int = 11) -> np.nd
     return out
 
 
+class WordNumbers:
+    """Hash and shape of words, remembered between calls."""
+
+    def __init__(self):
+        self.known: dict[str, int] = {}
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        tokens = TOKEN.findall(text)
+        if len(self.known) > 500_000:
+            self.known.clear()
+        for w in set(tokens).difference(self.known):
+            self.known[w] = bucket(w) * len(SHAPES) + shape(w)
+        return np.divmod(np.array([self.known[w] for w in tokens], np.int64), len(SHAPES))
+
+
+def _neighbour_sums(batches):
+    """Per hash met in the task: its words, and the whole-number sums of their neighbours' index
+    vectors."""
+    own = np.sign(index_vectors(BUCKETS)).astype(np.int8)
+    place = np.nonzero(own)[1].reshape(BUCKETS, NONZERO)
+    sign = np.take_along_axis(own, place, axis=1).astype(np.int64)
+    counts, sums, numbers = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS * DIMENSIONS, np.int64), WordNumbers()
+    for batch in batches:
+        for text in batch.column("text"):
+            rows, _ = numbers(text.as_py() or "")
+            np.add.at(counts, rows, 1)
+            for word, near in ((rows[:-1], rows[1:]), (rows[1:], rows[:-1])):
+                np.add.at(sums, (word[:, None] * DIMENSIONS + place[near]).ravel(), sign[near].ravel())
+    met = np.flatnonzero(counts)
+    found = sums.reshape(BUCKETS, DIMENSIONS)[met]
+    yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met]), *map(pa.array, found.T)], ["bucket", "words", *SUMS])
+
+
+def learn_words(docs: DataFrame) -> WordVectors:
+    """Word vectors from the whole texts of all ``docs (doc_id, text)``. Each task sends one row
+    per hash at most, and so does the sum over all tasks."""
+    shape_of = ", ".join(f"{c} bigint" for c in ("bucket", "words", *SUMS))
+    parts = docs.select("text").mapInArrow(_neighbour_sums, shape_of)
+    found = parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("words", *SUMS)]).where(F.col("words") >= LEAST_COUNT).toArrow()
+    vectors = index_vectors(BUCKETS)
+    sums = np.column_stack([found[c].to_numpy() for c in SUMS]).astype(float)
+    length = np.linalg.norm(sums, axis=1)
+    vectors[found["bucket"].to_numpy()[length > 0]] = (sums[length > 0] / length[length > 0, None])
+    return WordVectors(vectors)
+
+
 class WordVectors:
-    """Vectors of known words, and of new ones by hash and shape."""
+    """A vector for each hash of words and for each shape."""
 
-    def __init__(self, words: dict[str, int], vectors: np.ndarray):
-        self.words, self.vectors = words, vectors
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, self.forms = vectors, index_vectors(len(SHAPES), seed=13)
 
-    @classmethod
-    def learned(cls, bodies: list[str]) -> WordVectors:
-        split = [TOKEN.findall(t) for t in bodies]
-        counts = Counter(w for words in split for w in words)
-        words = {w: i for i, w in enumerate(sorted(w for w, c in counts.items() if c >= LEAST_COUNT))}
-        own = index_vectors(len(words) + 1)
-        context = np.zeros_like(own)
-        for tokens in split:
-            ids = np.array([words.get(w, len(words)) for w in tokens])
-            if len(ids) > 1:
-                np.add.at(context, ids[:-1], own[ids[1:]])
-                np.add.at(context, ids[1:], own[ids[:-1]])
-        length = np.linalg.norm(context, axis=1, keepdims=True)
-        form = index_vectors(len(SHAPES), seed=13)
-        known = (context / np.maximum(length, 1e-9))[:-1] + form[[shape(w) for w in words]].reshape(-1, DIMENSIONS)
-        new = (index_vectors(NEW_WORDS, seed=17)[None] + form[:, None]).reshape(-1, DIMENSIONS)
-        return cls(words, np.concatenate([known, new]).astype(np.float32))
-
-    def rows(self, tokens: list[str], known: dict[str, int]) -> np.ndarray:
-        """Vector numbers of ``tokens``; ``known`` remembers them between calls."""
-        if len(known) > 500_000:
-            known.clear()
-        for w in set(tokens).difference(known):
-            i = self.words.get(w)
-            known[w] = len(self.words) + shape(w) * NEW_WORDS + zlib.crc32(w.encode("utf-8", "replace")) % NEW_WORDS if i is None else i
-        return np.array([known[w] for w in tokens], np.int64)
-
-    def pooled(self, text: str, known: dict[str, int]) -> np.ndarray:
-        rows = self.rows(TOKEN.findall(text), known)
+    def pooled(self, text: str, numbers: WordNumbers) -> np.ndarray:
+        rows, shapes = numbers(text)
         if not len(rows):
             return np.zeros(3 * DIMENSIONS + 2, np.float32)
         starts = np.arange(0, max(len(rows) - STRETCH // 2, 1), STRETCH)  # a short end joins the stretch before it
         sums = np.concatenate([
-            np.add.reduceat(self.vectors[rows[s : s + 4096 * STRETCH]], starts[(starts >= s) & (starts < s + 4096 * STRETCH)] - s, axis=0)
+            np.add.reduceat(self.vectors[rows[s : s + 4096 * STRETCH]] + self.forms[shapes[s : s + 4096 * STRETCH]], starts[(starts >= s) & (starts < s + 4096 * STRETCH)] - s, axis=0)
             for s in range(0, starts[-1] + 1, 4096 * STRETCH)
         ])
         sizes = np.diff(np.append(starts, len(rows)))[:, None]
@@ -114,9 +139,7 @@ class QualityNetwork:
         self.words, self.params, self.centre, self.spread, self.temperature = words, params, centre, spread, temperature
 
     @classmethod
-    def trained(cls, bodies: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 7) -> QualityNetwork:
-        words, known = WordVectors.learned(bodies), {}
-        x = np.array([words.pooled(t, known) for t in bodies])
+    def trained(cls, words: WordVectors, x: np.ndarray, labels: np.ndarray, weights: np.ndarray, seed: int = 7) -> QualityNetwork:
         centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
         x = (x - centre) / spread
         rng = np.random.default_rng(seed)
@@ -154,17 +177,30 @@ class QualityNetwork:
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> QualityNetwork | None:
     """A network fitted on at most about ``rows`` documents of each label in ``labels (doc_id,
-    label)``, weighted back to their true shares; None without labelled documents."""
+    label)``, weighted back to their true shares; None without labelled documents. The word
+    vectors come from all ``docs``, labelled or not. The sampled texts are pooled in Spark's
+    tasks, so the driver receives vectors only."""
     labels = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     known = bounded_sample(labels, "doc_id", rows, by="label")
-    found = texts(docs).join(F.broadcast(known), "doc_id").select("doc_id", "text", "label").toArrow().to_pydict()
+    if not sizes:
+        return None
+    words = learn_words(texts(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def make():
+        numbers = WordNumbers()
+        return lambda ids, labels, bodies: {
+            "doc_id": ids, "label": labels, "pooled": [shared.value.pooled(t or "", numbers) for t in bodies],
+        }
+
+    sample = texts(docs).join(F.broadcast(known), "doc_id").select("doc_id", F.col("label").cast("int"), "text")
+    found = map_batches(sample, make, "doc_id bigint, label int, pooled array<double>").toArrow().sort_by("doc_id").to_pydict()
     if not found["label"]:
         return None
-    order = np.argsort(found["doc_id"], kind="stable")
-    y = np.array(found["label"], float)[order]
+    y = np.array(found["label"], float)
     weights = np.array([sizes[int(v)] / max((y == v).sum(), 1) for v in y])
-    return QualityNetwork.trained([found["text"][i] or "" for i in order], y, weights)
+    return QualityNetwork.trained(words, np.array(found["pooled"]), y, weights)
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,13 +212,13 @@ def score_quality(docs: DataFrame, network: QualityNetwork | None, id_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def make():
-        known: dict[str, int] = {}
+        numbers = WordNumbers()
 
         def step(ids, bodies):
             if shared.value is None or not ids:
                 scores = np.zeros(len(ids))
             else:
-                scores = shared.value.scores(np.array([shared.value.words.pooled(t or "", known) for t in bodies]))
+                scores = shared.value.scores(np.array([shared.value.words.pooled(t or "", numbers) for t in bodies]))
             return {"doc_id": ids, "score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32)}
 
         return step

@@ -161,6 +161,28 @@ def test_secrets_in_wrapped_joined_and_odd_layers():
             assert secret not in flat and flat not in secret_scan.masked(f"https://example.com{path}{flat} end")
 
 
+def test_secrets_between_bytes_that_are_no_text():
+    # The secrets are made up for the test.
+    secret = "password=abcdefghijkl99"
+    deflate = zlib.compressobj(wbits=-15)
+    layers = [
+        b"\xff\xfe\xfd" + secret.encode(),
+        b"plain words at first \xff\xff" + secret.encode() + b"\xff",
+        secret.encode("utf-16"),
+        secret.encode("utf-16-be"),
+        deflate.compress(secret.encode()) + deflate.flush(),
+        gzip.compress(b"\xff\xff " + secret.encode()),
+        gzip.compress(secret.encode("utf-16")),
+        gzip.compress(b"p%61ssword%3Dabcdefghijkl99"),
+    ]
+    for layer in layers:
+        packed = base64.b64encode(layer).decode()
+        (start, kind, end), = secret_scan.find_secrets(f"see {packed} end")[1]
+        assert kind == 0 and 4 <= start < end == 4 + len(packed)
+    noise = base64.b64encode(random.Random(4).randbytes(30_000)).decode()
+    assert secret_scan.find_secrets(f"see {noise} end")[1] == []
+
+
 def test_segmentations_are_distinct_and_decode(spark):
     rows = segmentation.segment_texts(frame(spark, [*ODD, "Hé  日本龘\t😀 z"]), samples=3, with_ids=True).collect()
     pieces = segmentation.Pieces(segmentation.model_bytes())
@@ -226,7 +248,7 @@ def test_classifiers_on_rows_they_have_not_seen(spark, labelled):
     truth = {r.doc_id: r for r in new.collect()}
     found = toxicity.score_toxicity(new, known.selectExpr("doc_id", "text", "toxic AS label")).collect()
     assert all(r.predicted == truth[r.doc_id].toxic for r in found) and len(found) == len(truth)
-    network = quality.train(known, known.selectExpr("doc_id", "quality AS label"))
+    network = quality.train(labelled, known.selectExpr("doc_id", "quality AS label"))
     assert np.mean([r.predicted == truth[r.doc_id].quality for r in quality.score_quality(new, network).collect()]) > 0.95
     languages = language_id.train(known.selectExpr("doc_id", "text", "lang AS label"))
     assert np.mean([r.lang_pred == truth[r.doc_id].lang for r in language_id.predict_language(new, languages).collect()]) > 0.95
@@ -236,6 +258,20 @@ def test_classifiers_on_rows_they_have_not_seen(spark, labelled):
     assert toxicity.score_toxicity(frame(spark, ODD), known.selectExpr("doc_id", "text", "toxic AS label")).where("predicted = 0").count() == len(ODD)
 
 
+def test_word_vectors_sum_the_neighbours_in_all_texts(spark):
+    bodies = [*ODD, *(prose(30) for _ in range(40)), "rare words", "x" * 70 + " one"]
+    vectors = quality.learn_words(frame(spark, bodies).repartition(5))
+    own, sums, counts = quality.index_vectors(quality.BUCKETS), defaultdict(lambda: np.zeros(quality.DIMENSIONS)), defaultdict(int)
+    for text in bodies:
+        rows = [quality.bucket(w) for w in quality.TOKEN.findall(text or "")]
+        for i, r in enumerate(rows):
+            counts[r] += 1
+            sums[r] += sum(own[n] for n in rows[max(i - 1, 0) : i] + rows[i + 1 : i + 2])
+    for r, total in sums.items():
+        seen = counts[r] >= quality.LEAST_COUNT and total.any()
+        assert np.allclose(vectors.vectors[r], total / np.linalg.norm(total) if seen else own[r], atol=1e-6)
+
+
 def test_few_examples_are_enough_to_find_an_insult(spark, labelled):
     known, new = labelled.where("doc_id < 30").selectExpr("doc_id", "text", "toxic AS label"), labelled.where("doc_id >= 300")
     truth = {r.doc_id: r.toxic for r in new.collect()}
