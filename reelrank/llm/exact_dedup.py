@@ -13,7 +13,7 @@ Everything runs as DataFrame operations in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.frames import table, texts
@@ -24,8 +24,13 @@ SPACES = r"[\x20\x09-\x0D]+"
 TEXT_KEY = ["digest", "checksum", "bytes"]
 
 
+def _plain(text: str | Column) -> Column:
+    """The text with every run of blanks as one space; null as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
+
+
 def _digests(docs: DataFrame, runs: int) -> DataFrame:
-    plain = docs.select("doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ").alias("plain"))
+    plain = docs.select("doc_id", _plain("text").alias("plain"))
     return plain.select(
         "doc_id",
         F.pmod(F.xxhash64("doc_id"), F.lit(runs)).cast("int").alias("run"),
@@ -75,9 +80,15 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier id already holds; columns unchanged."""
-    gone = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, F.col(id_col) == F.col("__gone"), "left_anti")
+    """``docs`` without the rows whose text an earlier id already holds; columns unchanged.
+
+    Null and empty texts are equal, so one of them stays. Rows are matched by id and text: where an
+    id has several texts, only the repeated ones go. Rows that repeat both all stay or all go. An
+    empty table stays empty."""
+    gone = exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+    gone = gone.select(F.col("doc_id").alias("__gone"), F.col("text_sha256").alias("__text"))
+    same_text = F.sha2(_plain(F.col(text_col).cast("string")).cast("binary"), 256) == F.col("__text")
+    return docs.join(gone, (F.col(id_col) == F.col("__gone")) & same_text, "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Filters of several widths slide over windows of fixed length; each filter keeps its highest
 response in a window, and a softmax layer turns these into a probability per language. The
-network is trained in numpy on windows of labelled texts. A text is cut into windows from end
+network is trained in numpy on a bounded sample of the windows of all labelled texts. A text is cut into windows from end
 to end, and the windows' probabilities are averaged.
 
 A filter over bytes is a table lookup: for each place in the filter, the response to every pair
@@ -11,28 +11,29 @@ of bytes is known before the first text is read.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import bounded_sample, fold, map_batches, table, texts
+from reelrank.llm.frames import fold, map_batches, table, texts
+from reelrank.llm.hashing import GOLDEN, mix, uniform
 from reelrank.llm.networks import adam, softmax
 
 WINDOW = 128
 WIDTHS = (2, 4, 6)
 FILTERS = 16
 EMBEDDING = 8
-SAMPLE = 1500
-WINDOWS_PER_TEXT = 3
+SAMPLE = 4500  # windows of each language
 STEPS = 500
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 SCHEMA = "doc_id bigint, lang_pred string, score double"
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def windows(text: str, window: int = WINDOW) -> np.ndarray:
     """The bytes of a text in rows of ``window``, the last one filled up with spaces."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
@@ -41,15 +42,18 @@ def windows(text: str, window: int = WINDOW) -> np.ndarray:
     return out.reshape(-1, window)
 
 
-def _training_windows(window: int, most: int):
-    def step(labels, bodies):
+def _training_windows(shares: dict[str, float]):
+    """Windows of whole texts, each taken with the share of its label by a hash of its place."""
+
+    def step(ids, labels, bodies):
         out = {"label": [], "bytes": []}
-        for label, text in zip(labels, bodies):
-            if text and LETTER.search(text):
-                rows = windows(text, window)
-                for i in np.unique(np.linspace(0, len(rows) - 1, most).astype(int)):
-                    out["label"].append(label)
-                    out["bytes"].append(rows[i].tobytes())
+        for i, label, text in zip(ids, labels, bodies):
+            if has_letter(text):
+                rows = windows(text)
+                place = mix(np.full(1, i or 0, np.int64).view(np.uint64)) + np.arange(len(rows), dtype=np.uint64) * GOLDEN
+                taken = rows[uniform(place) < shares[label]]
+                out["label"] += [label] * len(taken)
+                out["bytes"] += [r.tobytes() for r in taken]
         return out
 
     return lambda: step
@@ -125,14 +129,18 @@ class ByteNetwork:
 
 
 def train(examples: DataFrame, rows: int = SAMPLE) -> ByteNetwork | None:
-    """A network for the languages of ``examples (doc_id, text, label)``, fitted on at most
-    about ``rows`` texts of each and a few windows of each text; None without any text."""
-    sample = bounded_sample(examples.where("label IS NOT NULL AND text IS NOT NULL"), "doc_id", rows, by="label")
-    got = map_batches(sample.select("label", "text"), _training_windows(WINDOW, WINDOWS_PER_TEXT), "label string, bytes binary")
-    found = got.toArrow().to_pydict()
-    if not found["label"]:
+    """A network for the languages of ``examples (doc_id, text, label)``, fitted on about ``rows``
+    windows of each, or on all of them where there are fewer; every window of every text has the
+    same chance. None without any text."""
+    known = examples.where("label IS NOT NULL AND text IS NOT NULL")
+    sizes = known.groupBy("label").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW)).alias("windows")).collect()
+    shares = {r["label"]: rows / max(r["windows"], 1) for r in sizes}
+    got = map_batches(known.select(F.col("doc_id").cast("bigint"), "label", "text"), _training_windows(shares), "label string, bytes binary")
+    found = sorted(zip(*got.toArrow().to_pydict().values()))
+    if not found:
         return None
-    return ByteNetwork.trained(found["label"], np.frombuffer(b"".join(found["bytes"]), np.uint8).reshape(-1, WINDOW))
+    labels, taken = zip(*found)
+    return ByteNetwork.trained(list(labels), np.frombuffer(b"".join(taken), np.uint8).reshape(-1, WINDOW))
 
 
 def predict_language(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,7 +157,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, id_col: str =
         def step(ids, bodies):
             out = {"doc_id": ids, "lang_pred": [UNKNOWN] * len(ids), "score": [0.0] * len(ids)}
             for i, text in enumerate(bodies):
-                if tables and text and LETTER.search(text):
+                if tables and has_letter(text):
                     rows = windows(text)
                     p = sum(
                         shared.value.probabilities(rows[k : k + 256], tables).sum(axis=0, dtype=float) for k in range(0, len(rows), 256)

@@ -143,8 +143,8 @@ def _sketch(bands: int, rows: int, words: int):
             for at in range(0, len(ids), 256):
                 sets = [shingles(t or "") for t in bodies[at : at + 256]]
                 keys = band_keys(dart_signatures(sets, bands * rows), bands, rows)
-                for s, k in zip(sets, keys):
-                    digest = xxhash.xxh3_128_digest(s.tobytes())
+                for s, k, text in zip(sets, keys, bodies[at : at + 256]):
+                    digest = xxhash.xxh3_128_digest(s.tobytes() or "".join((text or "").split()).encode("utf-8", "replace"))
                     out["set_key"].append(int.from_bytes(digest[:8], "big", signed=True))
                     out["set_check"].append(int.from_bytes(digest[8:], "big", signed=True))
                     out["elements"].append((s & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
@@ -194,7 +194,8 @@ def near_duplicates(
 
     Two documents are linked when the sets of their lower-case runs of ``words`` words have a
     Jaccard similarity of ``similarity`` or more; groups are what links connect. A shorter
-    text is one run of all its words. Texts without words, null ones too, form one group.
+    text is one run of all its words. Texts without words, such as rows of signs, are grouped when
+    they are equal but for blanks; null and empty ones form one group.
     Rows that repeat an id fall in one group. An empty table gives an empty result. With 48
     bands of 7 rows, a pair at similarity 0.8 is missed about once in 80,000 times."""
     shape = "doc_id bigint, set_key bigint, set_check bigint, elements array<int>, bands array<bigint>"
@@ -233,7 +234,9 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; columns unchanged."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id;
+    columns unchanged. Of null and empty texts one stays. Ids must be unique: rows that share an
+    id stay or go together. An empty table stays empty."""
     gone = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__gone"))
     return docs.join(gone, F.col(id_col) == F.col("__gone"), "left_anti")
 

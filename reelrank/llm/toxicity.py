@@ -297,7 +297,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, rows: int
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be toxic; columns unchanged."""
+    """``docs`` without those predicted to be toxic; columns unchanged.
+
+    ``labels (doc_id, toxic)`` holds 1, 0 or null. Null and empty texts stay unless most labelled
+    texts without words are toxic. Rows that share an id go together when one of them is toxic.
+    Without labels of both kinds nothing can be learned: all stay, or all go if every label is
+    toxic. An empty table stays empty."""
     found = score_toxicity(docs, labelled_examples(docs, labels, "toxic"))
     gone = found.where("predicted = 1").select(F.col("doc_id").alias("__gone"))
     return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")

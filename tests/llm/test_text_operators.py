@@ -49,9 +49,15 @@ def test_exact_duplicates_match_a_dictionary(spark):
     assert kept.columns == ["doc_id", "text", "keep_id", "score", "kept"]
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_text(spark):
+    docs = spark.createDataFrame([(1, "same"), (2, "same"), (2, "another text"), (3, None), (4, "")], "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted(tuple(r) for r in kept if r.text) == [(1, "same"), (2, "another text")] and len(kept) == 3
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(5)
-    bodies = [*ODD]
+    bodies = [*ODD, "!!! ???", "!!!???", "# #"]
     for _ in range(12):
         base = prose(60, rng).split()
         for changes in (0, 0, 1, 2, 3, 6):
@@ -63,7 +69,7 @@ def test_near_duplicates_match_all_pairs(spark):
     sets = []
     for t in bodies:
         w = re.findall(r"\w+", (t or "").lower())
-        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))})
+        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else {"".join((t or "").split())})
     root = list(range(len(bodies)))
     for i in range(len(bodies)):
         for j in range(i):
@@ -272,6 +278,10 @@ def test_word_vectors_sum_the_neighbours_in_all_texts(spark):
         assert np.allclose(vectors.vectors[r], total / np.linalg.norm(total) if seen else own[r], atol=1e-6)
 
 
+def test_digits_and_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, (None, "", "12 ² ½ Ⅷ _ !"))) and language_id.has_letter("12 語")
+
+
 def test_few_examples_are_enough_to_find_an_insult(spark, labelled):
     known, new = labelled.where("doc_id < 30").selectExpr("doc_id", "text", "toxic AS label"), labelled.where("doc_id >= 300")
     truth = {r.doc_id: r.toxic for r in new.collect()}
