@@ -3,7 +3,8 @@
 Each stage takes the session, the documents its predecessor kept and the folder of raw tables.
 ``run`` writes every stage's result to the shared checkpoint folder and reads it again, so a
 lost executor costs one stage at most. All stages but the last return documents with their
-columns unchanged.
+columns unchanged. Null and empty texts are documents like others: as copies of each other, one
+of them stays. Ids must be unique.
 """
 
 from __future__ import annotations
@@ -36,8 +37,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts by a mask; every document stays."""
+    """Replace secrets in the texts by a mask; every document stays, null texts as they are. A
+    column ``n_chars`` follows the new text."""
     clean = docs.withColumn("text", mask_secrets("text"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
