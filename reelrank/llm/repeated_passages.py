@@ -63,11 +63,12 @@ class Block:
         return self.words.start[np.searchsorted(self.places, places)]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the anchors and the hash of the words behind them."""
+        """Places of the anchors and a hash of the words behind them. It has 48 bits: equal hashes of
+        different words only cause a few more windows to be compared."""
         place = np.arange(len(self.text)) - self.words.start[self.text]
         chosen = np.isin(np.arange(PERIOD), COVER)[place % PERIOD] & (self.left >= self.reach)
         at = np.flatnonzero(chosen & (self.words.sizes >= self.window)[self.text])
-        return at, _chained(self.hash, self.reach)[at] if len(at) else self.hash[:0]
+        return at, _chained(self.hash, self.reach)[at] >> np.uint64(16) if len(at) else self.hash[:0]
 
     def windows(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two independent hashes, of 64 and 32 bits, of the windows that start at ``at``."""
@@ -114,7 +115,7 @@ def _window_rows(window: int):
         at = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (block.left >= window))
         high, low = block.windows(at)
         order, new = _grouped(high, low)
-        one = order[new]
+        one = np.sort(order[new])  # neighbours share their place, so the shuffle compresses well
         places = block.places[block.text[at[one]]]
         return pa.table([high[one], low[one], places, (at[one] - block.first_word(places)).astype(np.int32)], schema=schema)
 
