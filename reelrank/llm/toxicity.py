@@ -3,10 +3,9 @@
 Terms are words and, since insults are inflected and compounded, the beginnings of words. Every
 term of the examples counts; its document frequency is taken over the whole table, and its
 weight grows with how differently toxic and clean examples use it (the phi coefficient, which
-does not depend on the number of examples). A text is compared with every example: terms that
-many examples share are held as a dense matrix, the others as an inverted index. The nearest
-examples vote in proportion to their cosine, and the votes are calibrated on some thousand of
-the examples, each scored without itself.
+does not depend on the number of examples). The nearest examples are found exactly, by an inverted
+index in blocks with the largest weight of each common term. They vote in proportion to their
+cosine, and the votes are calibrated on some thousand of the examples, each scored without itself.
 """
 
 from __future__ import annotations
@@ -31,6 +30,9 @@ NEIGHBOURS = 15
 THRESHOLD = 0.3
 COMMON = 0.05
 BATCH = 64
+BLOCK = 32
+FIRST_BLOCKS = 16
+ROUNDING = 1e-5  # more than single precision can be off by
 WORD = re.compile(r"\w+")
 
 SCHEMA = "doc_id bigint, score double, predicted int, evidence array<bigint>"
@@ -139,20 +141,27 @@ def term_vectors(docs: DataFrame, keys) -> DataFrame:
 
 
 class ExampleIndex:
-    """Weighted vectors of labelled examples, by term."""
+    """Weighted vectors of labelled examples, by term, searched block by block.
+
+    Examples of one label and one leading term lie together, ``BLOCK`` to a block. The postings of
+    rare terms are added up for all examples. For terms that many examples share each block knows
+    the largest weight, which bounds the cosines inside it: blocks that cannot hold one of the
+    nearest are left out, all others are computed exactly."""
 
     def __init__(self, ids, labels, vectors, weights):
-        order = np.argsort(np.asarray(ids, np.int64), kind="stable")
-        self.ids, self.labels = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order]
         self.term_weights = np.asarray(weights, float)
+        weighed = [self.weigh(*v) for v in vectors]
+        leading = [terms[w.argmax()] if len(terms) else -1 for terms, w in weighed]
+        order = np.lexsort((ids, leading, labels))
+        self.ids, self.labels = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order]
         sizes = np.zeros(len(self.term_weights), np.int64)
-        for terms, _ in vectors:
+        for terms, _ in weighed:
             sizes[terms] += 1
         self.start = np.concatenate([[0], np.cumsum(sizes)])
         self.rows, self.values = np.zeros(self.start[-1], np.int32), np.zeros(self.start[-1], np.float32)
         free = self.start[:-1].copy()
         for row, i in enumerate(order):
-            terms, w = self.weigh(*vectors[i])
+            terms, w = weighed[i]
             self.rows[free[terms]], self.values[free[terms]] = row, w
             free[terms] += 1
 
@@ -162,42 +171,59 @@ class ExampleIndex:
         return terms, w / np.sqrt((w * w).sum()) if len(w) else w
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Row of each term in the matrix of common terms, or -1, and that matrix. It is built
-        where it is used, so it is never sent."""
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each common term, or -1; their weights by block, term and example; and the
+        largest weight by term and block. Built where it is used, so it is never sent."""
         terms = np.nonzero(np.diff(self.start) > COMMON * len(self.ids))[0]
-        place, matrix = np.full(len(self.term_weights), -1), np.zeros((len(terms), len(self.ids)), np.float32)
+        place, blocks = np.full(len(self.term_weights), -1), np.zeros((-(-len(self.ids) // BLOCK), len(terms), BLOCK), np.float32)
         place[terms] = np.arange(len(terms))
         for i, t in enumerate(terms):
             at = slice(self.start[t], self.start[t + 1])
-            matrix[i, self.rows[at]] = self.values[at]
-        return place, matrix
-
-    def cosines(self, vectors) -> np.ndarray:
-        """Cosines of each vector with every example, to six decimals."""
-        place, matrix = self.common
-        dense, rest = np.zeros((len(vectors), len(matrix)), np.float32), np.zeros((len(vectors), len(self.ids)), np.float32)
+            blocks[self.rows[at] // BLOCK, i, self.rows[at] % BLOCK] = self.values[at]
+        return place, blocks, blocks.max(axis=2).T
+
+    def cosines(self, vectors, k: int, without=None) -> np.ndarray:
+        """Cosines of each vector with the examples, to six decimals; 0 for examples in blocks that
+        hold none of its ``k`` nearest, and for the one in ``without``."""
+        if not len(self.ids):
+            return np.zeros((len(vectors), 0), np.float32)
+        place, blocks, most = self.common
+        n, first = len(self.ids), min(FIRST_BLOCKS, len(blocks)) - 1
+        shared, dots = np.zeros((len(vectors), len(most)), np.float32), np.zeros((len(vectors), len(blocks) * BLOCK), np.float32)
+        own, k = np.zeros(dots.shape, bool), min(k, dots.shape[1])
         for i, v in enumerate(vectors):
             terms, q = self.weigh(*v)
             often = place[terms] >= 0
-            dense[i, place[terms[often]]] = q[often]
+            shared[i, place[terms[often]]] = q[often]
             terms, q = terms[~often], q[~often].astype(np.float32)
             sizes = self.start[terms + 1] - self.start[terms]
             at = np.repeat(self.start[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            rest[i] = np.bincount(self.rows[at], self.values[at] * np.repeat(q, sizes), len(self.ids))
-        return np.round(dense @ matrix + rest, 6)
+            dots[i] = np.bincount(self.rows[at], self.values[at] * np.repeat(q, sizes), dots.shape[1])
+            if without is not None:
+                own[i, :n] = self.ids == without[i]
+        bound = dots.reshape(len(vectors), len(blocks), BLOCK).max(axis=2) + shared @ most
+        done = np.zeros(bound.shape, bool)
+        # The most promising blocks come first; their k-th best cosine decides on the others.
+        todo = bound >= -np.partition(-bound, first, axis=1)[:, [first]]
+        for _ in range(2):
+            for b in np.flatnonzero(todo.any(axis=0)):
+                some = np.flatnonzero(todo[:, b])
+                dots[some, b * BLOCK : (b + 1) * BLOCK] += shared[some] @ blocks[b]
+            done |= todo
+            exact = np.where(np.repeat(done, BLOCK, axis=1) & ~own, dots, 0)
+            least = -np.partition(-exact, k - 1, axis=1)[:, [k - 1]]
+            todo = ~done & (bound >= least - ROUNDING)
+        return np.round(exact[:, :n], 6)
 
     def nearest_of(self, vectors, k: int, without=None) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vector the rows and cosines of the ``k`` nearest examples that share a term,
         nearest first, ties by example id; ``without`` names an example to leave out for each."""
         out = []
         for s in range(0, len(vectors), BATCH):
-            for i, dots in enumerate(self.cosines(vectors[s : s + BATCH]), s):
-                if without is not None:
-                    dots[self.ids == without[i]] = 0
+            for dots in self.cosines(vectors[s : s + BATCH], k, None if without is None else without[s : s + BATCH]):
                 least = np.partition(dots, len(dots) - k)[len(dots) - k] if len(dots) > k else 0
                 rows = np.nonzero((dots >= least) & (dots > 0))[0]
-                rows = rows[np.lexsort((rows, -dots[rows]))[:k]]
+                rows = rows[np.lexsort((self.ids[rows], -dots[rows]))[:k]]
                 out.append((rows, dots[rows].astype(float)))
         return out
 

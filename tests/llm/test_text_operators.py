@@ -233,6 +233,25 @@ def test_index_finds_the_exact_nearest_examples():
         assert np.allclose(scores, np.sort(every)[::-1][: len(rows)])
 
 
+def test_index_leaves_out_blocks_without_near_examples(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 2)
+    rng = np.random.default_rng(8)
+    # Ten subjects with common terms of their own, a term that all share, and rare terms.
+    vectors = [(np.unique([0, *rng.integers(1 + 5 * (i % 10), 6 + 5 * (i % 10), 4), *rng.integers(51, 400, 3)]), i % 3 + 1) for i in range(500)]
+    vectors = [(t, np.full(len(t), n)) for t, n in vectors]
+    ids = rng.permutation(500)
+    index = toxicity.ExampleIndex(ids, ids % 2, vectors, np.where(np.arange(400) == 0, 0.2, 2.0))
+    dense = np.zeros((500, 400))
+    for i, v in zip(ids, vectors):
+        t, w = index.weigh(*v)
+        dense[i, t] = w
+    every = np.round(dense[ids[:80]] @ dense.T, 6)
+    for cosines, (rows, scores) in zip(every, index.nearest_of(vectors[:80], 12)):
+        assert np.allclose(scores, np.sort(cosines)[::-1][:12], atol=2e-6) and np.allclose(scores, cosines[index.ids[rows]], atol=2e-6)
+    assert (index.cosines(vectors[:80], 12) > 0).mean() < 0.6 < (every > 0).mean()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: an insult marks the toxic ones, signs the poor ones, endings the language."""
