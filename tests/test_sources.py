@@ -113,6 +113,12 @@ def test_a_preview_opens_only_the_first_part_files(spark, scratch_dir):
     assert len(preview.inputFiles()) == 3
 
 
+def test_a_shard_may_be_a_folder_of_part_files(spark, scratch_dir):
+    schema = T.StructType([T.StructField("note", T.StringType()), T.StructField("id", T.LongType())])
+    got = delimited.read_shards(spark, _part_folder(spark, scratch_dir), "notes.", schema, ",").collect()
+    assert sorted((r.id, r.note) for r in got) == [(i, f"line one\nline {i}") for i in range(25)]
+
+
 def test_sql_binds_parameters_and_types_empty_results(spark):
     spark.createDataFrame([("NA", 1), ("na", 2), (None, 3)], "user_name string, anime_id bigint").createOrReplaceTempView("entries_t")
     got = run_sql(spark, "SELECT * FROM entries_t WHERE user_name = :name", {"name": "NA"}).collect()
