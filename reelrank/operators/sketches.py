@@ -26,8 +26,13 @@ def approx_quartiles(df: DataFrame, col: str, accuracy: int = 10_000) -> DataFra
 
 def approx_distinct_raters(ratings: DataFrame, item_col: str = "anime_id", user_col: str = "user_id", rsd: float = 0.015) -> DataFrame:
     """Estimated distinct members per title (relative standard deviation ``rsd``). Each
-    title's sketch holds 2^13 registers at the default, a fixed few kilobytes per title."""
-    return ratings.groupBy(item_col).agg(F.approx_count_distinct(user_col, rsd).alias("est_raters"))
+    title's sketch holds 2^13 registers at the default, a fixed few kilobytes per title.
+
+    Titles are dealt out before they are sketched, so a task holds the sketches of its share of the
+    titles, not of the whole catalog; repeated pairs are dropped first, so that no title floods it."""
+    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = ratings.select(item_col, user_col).distinct().repartition(partitions, item_col)
+    return pairs.groupBy(item_col).agg(F.approx_count_distinct(user_col, rsd).alias("est_raters"))
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.05, buckets: int = 64) -> DataFrame:

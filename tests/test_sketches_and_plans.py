@@ -102,3 +102,12 @@ def test_member_sample_filters_before_any_shuffle(spark):
     assert any("Filter" in lines[i] for i in md5_lines)
     agg = [i for i, line in enumerate(lines) if "HashAggregate" in line and "count" in line]
     assert agg and max(md5_lines) > min(agg)
+
+
+def test_each_task_sketches_only_its_share_of_the_titles(spark):
+    """No sketch is begun before the titles have been dealt out, whatever order the rows come in."""
+    ratings = spark.range(3000).selectExpr("id % 7 AS anime_id", "id % 100 AS user_id")
+    found = K.approx_distinct_raters(ratings)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("partial_approx_count_distinct") < plan.index("hashpartitioning(anime_id")
+    assert {r.anime_id: abs(r.est_raters - 100) <= 5 for r in found.collect()} == {i: True for i in range(7)}
