@@ -24,23 +24,19 @@ def point_in_time_features(entries: DataFrame) -> DataFrame:
     then the higher score) and number of ratings, and the title's number and mean of ratings.
 
     Only strictly earlier times count, so rows added later change no earlier row."""
-    rows = cut_lineage(entries.select(*ENTRY).dropna(subset=["user_name", "anime_id", "updated_at"]).distinct())
-    rated = rows.withColumn("rating", _rating())
-    one = F.count("rating").alias("__n")
-    latest = F.max(F.when(F.col("rating").isNotNull(), F.struct("updated_at", "anime_id", "rating"))).alias("__latest")
-    members = running(
-        rated.groupBy("user_name", "updated_at").agg(one, latest), "user_name", "updated_at",
-        {"member_ratings": F.col("__n")}, {"last": F.col("__latest")},
-    )
-    titles = running(
-        rated.groupBy("anime_id", "updated_at").agg(one, F.sum("rating").alias("__sum")), "anime_id", "updated_at",
-        {"title_ratings": F.col("__n"), "total": F.coalesce("__sum", F.lit(0))},
-    )
-    both = rows.join(members, ["user_name", "updated_at"]).join(titles, ["anime_id", "updated_at"])
+    known = entries.select(*ENTRY).dropna(subset=["user_name", "anime_id", "updated_at"]).distinct()
+    rows = cut_lineage(known.withColumn("updated_at", F.unix_micros("updated_at")))
+    rating = _rating()
+    one = rating.isNotNull().cast("bigint")
+    latest = F.when(rating.isNotNull(), F.struct("updated_at", "anime_id", rating.alias("rating")))
+    members = running(rows, "user_name", "updated_at", {"member_ratings": one}, {"last": latest})
+    last = members.withColumns({"last_anime_id": F.col("last.anime_id"), "last_score": F.col("last.rating")}).drop("last")
+    both = running(last, "anime_id", "updated_at", {"title_ratings": one, "total": F.coalesce(rating, F.lit(0))}, stored=rows)
     return both.select(
-        *ENTRY,
-        F.col("last.anime_id").alias("last_anime_id"),
-        F.col("last.rating").alias("last_score"),
+        *ENTRY[:-1],
+        F.timestamp_micros("updated_at").alias("updated_at"),
+        "last_anime_id",
+        "last_score",
         "member_ratings",
         "title_ratings",
         F.try_divide(F.col("total").cast("double"), "title_ratings").alias("title_mean"),
@@ -68,7 +64,7 @@ def rating_bursts(entries: DataFrame, times: int = BURST_TIMES, pace: int = BURS
     previous = running(moments, "anime_id", "at", tops={"before": F.col("at")})
     # gap <= (last - first) / (n - 1) / pace, in whole numbers
     slow = (F.col("at") - F.col("before")) * (F.col("n") - 1) * pace > F.col("last") - F.col("first")
-    starts = previous.join(spans, "anime_id").select("anime_id", "at", F.when(F.col("before").isNull() | slow, F.col("at")).alias("start"))
+    starts = cut_lineage(previous.join(spans, "anime_id").select("anime_id", "at", F.when(F.col("before").isNull() | slow, F.col("at")).alias("start")))
     runs = running(starts, "anime_id", "at", tops={"run": F.col("start")}, own=True).groupBy("anime_id", "run").agg(
         F.max("at").alias("end"), F.count(F.lit(1)).alias("n")
     )
@@ -78,7 +74,7 @@ def rating_bursts(entries: DataFrame, times: int = BURST_TIMES, pace: int = BURS
         planned.select("anime_id", micros.alias("at"), "user_name"), allowMissingColumns=True
     )
     marks = bursts.unionByName(seen.select("anime_id", "at").distinct(), allowMissingColumns=True)
-    marks = marks.groupBy("anime_id", "at").agg(F.max("end").alias("end"))
+    marks = cut_lineage(marks.groupBy("anime_id", "at").agg(F.max("end").alias("end")))
     begun = F.when(F.col("end").isNotNull(), F.struct(F.col("at").alias("start"), "end"))
     placed = running(marks, "anime_id", "at", tops={"burst": begun}, own=True)
     inside = F.when(F.col("at") <= F.col("burst.end"), F.col("burst"))

@@ -33,6 +33,18 @@ def test_running_totals_over_a_key_with_most_rows(spark):
         assert bag(got) == bag(want)
 
 
+def test_features_send_entries_on_few_times(spark):
+    rows = [(f"m{i % 40}" if i % 3 else "bulk", i % 50, float(i % 11), "completed", 1, START + datetime.timedelta(minutes=i // 2), None) for i in range(2000)]
+    features = timelines.point_in_time_features(spark.createDataFrame(rows, schemas.LIST_ENTRIES))
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
+    seen = defaultdict(list)
+    for r in rows:
+        seen[r[0]].append((r[5], r[2] >= 1))
+    for r in features.collect():
+        assert r.member_ratings == sum(rated for at, rated in seen[r.user_name] if at < r.updated_at)
+
+
 def test_later_entries_change_no_earlier_feature(spark):
     entries = read_input(spark, SMALL, "list_entries")
     cut = datetime.datetime(2024, 3, 1)
