@@ -101,3 +101,16 @@ def test_redelivered_entries_pass_once(spark, scratch_dir):
         got = jobs.stream_unique_entries(spark, folder, store, 1).collect()
         want = [entry("a", 0), entry("b", 20 * day), entry(None, 20 * day), entry("c", 7 * day), entry("b", 20 * day, "dropped")]
         assert bag(got) == bag(want)
+
+
+def test_later_files_win_and_places_are_numbers(spark, scratch_dir):
+    folder = f"{scratch_dir}/places"
+    path = f"{folder}/list_entries.parquet"
+    for number, status in enumerate(["dropped", "completed", "on_hold"]):
+        rows = spark.createDataFrame([entry("b", 1, "watching"), entry("a", 0, status)], schemas.LIST_ENTRIES)
+        rows.coalesce(1).write.parquet(f"{path}/part={number}")
+    placed = jobs.placed_entries(spark, folder)
+    assert [placed.schema[c].dataType.typeName() for c in jobs.POSITION] == ["long"]
+    assert sorted(r["__place"] for r in placed.collect()) == list(range(6))
+    latest = {r.user_name: (r.status, r.versions) for r in jobs.latest_list_state(spark, folder).collect()}
+    assert latest == {"a": ("on_hold", 3), "b": ("watching", 3)}
