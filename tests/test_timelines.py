@@ -114,3 +114,25 @@ def test_later_files_win_and_places_are_numbers(spark, scratch_dir):
     assert sorted(r["__place"] for r in placed.collect()) == list(range(6))
     latest = {r.user_name: (r.status, r.versions) for r in jobs.latest_list_state(spark, folder).collect()}
     assert latest == {"a": ("on_hold", 3), "b": ("watching", 3)}
+
+
+def test_cube_groups_members_before_they_multiply(spark):
+    """One member with most of the ratings, against a count in plain Python."""
+    rows = [(f"m{i % 30}" if i % 3 == 0 else "bulk", i % 7, float(i % 11), "completed", 1, START + datetime.timedelta(days=i % 60), None) for i in range(900)]
+    titles = [(t, f"u{t}", f"t{t}", None, "tv" if t % 2 else None, 1, None) for t in range(6)]
+    genres = {0: "a, b", 1: "a", 2: None, 3: "b, c", 6: "a, c"}
+    listing = [(t, f"t{t}", None, None, None, 1, genre, None, None) for t, genre in genres.items()]
+    tables = [spark.createDataFrame(*t) for t in ((rows, schemas.LIST_ENTRIES), (titles, schemas.TITLES), (listing, schemas.TITLE_LISTING))]
+    cube = reports.rating_cube(*tables)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    want = defaultdict(list)
+    for name, title, score, _, _, at, _ in rows:
+        kind, month = "tv" if title in (1, 3, 5) else None, at.date().replace(day=1)
+        tags = [(True, tag) for tag in (genres[title] or "NONE").split(", ")] if title in genres else []
+        for by_tag, tag in [(False, None), *tags]:
+            for by_type in (False, True):
+                for by_month in (False, True):
+                    group = by_type, by_tag, by_month, kind if by_type else None, tag, month if by_month else None
+                    want[group].append((name, score))
+    scored = {g: [s for _, s in v if s] for g, v in want.items()}
+    assert bag(cube.collect()) == bag((*g, len(v), len({n for n, _ in v}), sum(scored[g]) / len(scored[g])) for g, v in want.items())
