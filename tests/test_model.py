@@ -36,6 +36,13 @@ def test_planted_scores_are_learned(planted):
     assert ev.test_rmse < base
 
 
+def test_members_are_not_sent_to_more_title_blocks_as_ratings_grow():
+    million = 1_000_000
+    assert [M.block_counts(rows, 12) for rows in (0, million, 3 * million, 30 * million)] == [(2, 2), (4, 2), (12, 2), (12, 2)]
+    for rows in (180 * million, 10_000 * million):
+        assert rows / min(M.block_counts(rows, 12)) <= M.MOST_ROWS_PER_BLOCK
+
+
 def test_factors_and_predictions(planted):
     train, test = planted
     model = M.fit(train, rank=3, max_iter=5, reg_param=0.1)

@@ -36,6 +36,22 @@ def test_outcomes_add_up_and_follow_their_order(spark, scratch_dir):
     assert store.read(curation.REJECTS).count() == 9
 
 
+def test_entries_are_shuffled_once_and_a_large_account_is_dealt_by_title(spark):
+    """A third of the entries belong to one account, and each entry is repeated with a later time."""
+    rows = [("bulk" if i % 3 == 0 else f"m{i % 50}", i % 90, 5.0, "completed", datetime.datetime(2024, 1, 1 + n), 2 * i + n) for i in range(900) for n in (0, 1)]
+    entries = spark.createDataFrame(rows, "user_name string, anime_id long, score double, status string, updated_at timestamp, row int")
+    members = spark.createDataFrame([(0, "bulk"), *((n + 1, f"m{n}") for n in range(50))], "user_id int, user_name string")
+    titles = spark.createDataFrame([(t,) for t in range(80)], "anime_id long")
+    routed = curation.entry_outcomes(entries, members, titles, ["row"])
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(user_name" in plan and "Exchange hashpartitioning(anime_id" not in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(user_name" in line and "anime_id" in line]
+    ids = {m.user_name: m.user_id for m in members.collect()}
+    last = {r[:2]: r[4:] for r in sorted(rows, key=lambda r: r[4:])}
+    want = [(ids[r[0]], r[1], "unknown_title" if r[1] >= 80 else "kept" if r[4:] == last[r[:2]] else "superseded") for r in rows]
+    assert bag(routed.select("user_id", "anime_id", "outcome").collect()) == bag(want)
+
+
 def test_member_ids_survive_any_sequence_of_exports(spark, scratch_dir):
     rng = random.Random(1)
     rows = [(f"m{rng.randrange(40)}", rng.choice([None, f"u{i}"]), f"d{i}", i) for i in range(120)]
