@@ -105,6 +105,20 @@ def test_stored_model_ranks_plans_as_the_fitted_one(spark, scratch_dir):
         assert own == sorted(own, key=lambda r: (-r.prediction, r.anime_id))
 
 
+@pytest.mark.parametrize("first,indexed", [(5, 0), (2**31 - 30, 1), (2**40, 1), (-(2**31), 0)])
+def test_only_title_ids_beyond_32_bits_are_indexed_for_training(spark, scratch_dir, monkeypatch, first, indexed):
+    calls, index = [], serving.with_indexes
+    monkeypatch.setattr(serving, "with_indexes", lambda ratings: calls.append(1) or index(ratings))
+    rows = [(7 * u, first + 3 * i, (u % 5 + 1) * (i % 2 + 1)) for u in range(30) for i in range(12)]
+    ratings = spark.createDataFrame(rows, "user_id int, anime_id bigint, score int")
+    model = serving.train_and_store(TableStore(spark, f"{scratch_dir}/ids{first}"), ratings)
+    assert len(calls) == indexed
+    assert (model.members.schema["user_id"].dataType, model.titles.schema["anime_id"].dataType) == (ratings.schema["user_id"].dataType, ratings.schema["anime_id"].dataType)
+    scored = model.score(ratings).collect()
+    assert sorted((r.user_id, r.anime_id, r.score) for r in scored) == sorted(rows)
+    assert all(abs(r.prediction - r.score) < 1 for r in scored)
+
+
 def test_lists_and_measures_on_a_worked_example(spark):
     train = [(1, 10), (1, 20), (2, 10), (3, 10), (3, 30), (4, 40), (5, 20)]
     train = spark.createDataFrame(train, "user_id int, anime_id long")
