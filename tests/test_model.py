@@ -66,6 +66,20 @@ def test_cv_report_marks_the_lowest(planted):
     assert M.best_setting(cvm) == (best.rank, best.max_iter, best.reg_param)
 
 
+def test_a_fold_is_scored_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(20).selectExpr("int(id) AS score", "float(id + 2) AS prediction").mapInPandas(counted, "score int, prediction float")
+    evaluator = M.FoldRmse(labelCol="score", predictionCol="prediction")
+    assert evaluator.evaluate(rows) == 2.0 and read.value == 20
+    assert evaluator.evaluate(rows.where("false")) == 0.0
+
+
 def test_top_n_excludes_rated_and_orders(planted):
     train, _ = planted
     sub = train.where("user_id < 20")
